@@ -47,11 +47,18 @@ def split_fields(record: Column, delimiter: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+    """The text that a sound field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def unquote_leniently(field: Column) -> Column:
+    """The text of a field that may lack its closing quote or go on after it."""
+    opened = F.regexp_extract(field, rf"\A{_OPEN_QUOTE}", 0)
+    rest = F.substr(field, F.length(opened) + 2)
+    return F.when(opened == "", field).otherwise(F.concat(unquote(F.concat(opened, F.lit('"'))), rest))
+
+
 def record_fault(record: Column, fields: Column, delimiter: Column, width: Column) -> Column:
     """Why a record can't be loaded, 'broken_quoting' or 'field_count'; null if it is sound."""
     sound = F.regexp_like(record, _pattern(_SOUND_RECORD, delimiter))

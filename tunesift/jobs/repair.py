@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift import catalogue
 from tunesift.operators.cleaning import apply_types, infer_types
-from tunesift.plans.repair import TRACKED_REPAIRS, repair_tracks
+from tunesift.plans.repair import count_changes, repair_tracks
 from tunesift.plans.swearing import collect_lexicons
-from tunesift.session import small_table
 from tunesift.sources import schemas
 from tunesift.sources.outputs import output_folder
 from tunesift.sources.tables import read_tracks
 
-logger = logging.getLogger(__name__)
-
 
 def tracks_repair_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,15 +24,8 @@ def tracks_repair_job(
     tracks = read_tracks(spark, data_dir)
     with output_folder(spark, output_dir, "tracks_repair_job").publish() as run:
         lexicons = run.write("lexicons", collect_lexicons(tracks))
-        # The changes are counted while the table is written, so the lyrics are read only once.
-        changes = Observation()
-        counters = [F.count_if(F.col("changed")[name]).alias(name) for name in TRACKED_REPAIRS]
-        observed = repair_tracks(tracks, lexicons).observe(changes, *counters)
-        repaired = run.write("tracks", observed.drop("changed"))
-        logger.info("tracks changed per column: %s", changes.get)
-        run.write(
-            "changes", small_table(spark, changes.get.items(), "column_name string, n_changed long")
-        )
+        repaired = run.write("tracks", repair_tracks(tracks, lexicons))
+        run.write("changes", count_changes(tracks, repaired))
     return repaired.select(
         "row_id",
         *catalogue.PUNCTUATED_COLUMNS,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 from tunesift.functions.casts import parse_as
 from tunesift.functions.delimited import DELIMITERS, detect_delimiter
 from tunesift.operators.ranking import number_across_files
-from tunesift.sources.schemas import Columns, require_columns
+from tunesift.sources.schemas import Columns, SchemaError, ddl, require_columns
 from tunesift.storage import stage
 
 # A header line, and quotes that are escaped by doubling them, so backslashes are ordinary.
@@ -23,6 +25,23 @@ def sniff_delimiter(spark: SparkSession, path: str) -> str:
     return first[0] if first else DELIMITERS[0]
 
 
+def _read_fields(spark: SparkSession, path: str, delimiter: str, header: Sequence[str]) -> DataFrame:
+    """Every non-empty record as text, header lines included, with its ``_file``."""
+    # Left to detect CRLF line ends, the reader would also rewrite those inside quoted fields.
+    records = spark.read.options(**_DIALECT).csv(
+        path,
+        ddl(dict.fromkeys(header, "string")),
+        sep=delimiter,
+        header=False,
+        multiLine=True,
+        lineSep="\n",
+    )
+    last = F.nullif(F.regexp_replace(header[-1], r"\r\z", ""), F.lit(""))
+    return records.where(~F.equal_null(header[0], F.lit("\r"))).withColumns(
+        {header[-1]: last, "_file": F.col("_metadata.file_path")}
+    )
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -33,27 +52,31 @@ def read_delimited(
 ) -> DataFrame:
     """Read files that share one header into the declared columns.
 
-    Fields may span lines, and cells that aren't of their column's type become null. A declared
-    ``row_id`` that the files lack numbers the rows from 0, by file name and then position.
+    Fields may span lines, and cells that aren't of their column's type become null. Such files
+    can't be split or pruned, so they are parsed once into a table in the shared folder. A declared
+    ``row_id`` that they lack numbers the rows from 0, by file name and then position.
     """
-    raw = spark.read.options(**_DIALECT).csv(
-        path, sep=delimiter or sniff_delimiter(spark, path), multiLine=True, enforceSchema=False
-    )
-    needs_row_id = "row_id" in columns and "row_id" not in raw.columns
+    delimiter = delimiter or sniff_delimiter(spark, path)
+    header = spark.read.options(**_DIALECT).csv(path, sep=delimiter, multiLine=True).columns
+    needs_row_id = "row_id" in columns and "row_id" not in header
     stored = [name for name in columns if not (needs_row_id and name == "row_id")]
-    require_columns(raw.columns, stored, exact=exact)
-    typed = [parse_as(F.col(name), columns[name]).alias(name) for name in stored]
-    if not needs_row_id:
-        return raw.select(*typed)
-    # A multi-line file is read by one task from start to end, so its rows get consecutive ids.
+    require_columns(header, stored, exact=exact)
+    # One task reads a file from start to end, so its records get consecutive ids.
     landed = stage(
-        raw.select(
-            *typed,
-            F.col("_metadata.file_path").alias("_file"),
+        _read_fields(spark, path, delimiter, header).select(
+            *[parse_as(F.col(name), columns[name]).alias(name) for name in stored],
+            (F.array(*header) == F.lit(header)).alias("_is_header"),
             F.monotonically_increasing_id().alias("_line"),
+            "_file",
         )
     )
-    return number_across_files(landed, "_file", "_line", "row_id").select(*columns)
+    headed = landed.groupBy("_file").agg(F.max("_is_header").alias("has_header"))
+    if stray := headed.where("NOT has_header").first():
+        raise SchemaError(f"{stray[0]} has another header than the other files")
+    rows = landed.where("NOT _is_header")
+    if needs_row_id:
+        rows = number_across_files(rows, "_file", "_line", "row_id")
+    return rows.select(*columns)
 
 
 def write_export(frame: DataFrame, path: str) -> None:

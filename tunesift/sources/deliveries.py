@@ -18,6 +18,7 @@ from tunesift.functions.delimited import (
     split_fields,
     split_records,
     unquote,
+    unquote_leniently,
 )
 from tunesift.sources import schemas
 
@@ -31,7 +32,7 @@ def _split_files(deliveries: DataFrame, keep: Sequence[str], delimiter: str | No
         .select(
             *keep,
             "delimiter",
-            F.transform(split_fields(F.get("lines", 0), mark), unquote).alias("header"),
+            F.transform(split_fields(F.get("lines", 0), mark), unquote_leniently).alias("header"),
             F.slice("lines", 2, F.array_size("lines")).alias("records"),
         )
     )
