@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ SPACE = f"[{_SPACE_CHARACTERS}]"
 NON_SPACE = f"[^{_SPACE_CHARACTERS}]"
 WORD = f"[{_WORD_CHARACTERS}]"
 NON_WORD = f"[^{_WORD_CHARACTERS}]"
+_ALL_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Java looks behind by whole code points only if the pattern holds one above U+FFFF. U+10000 is a
 # letter, so naming it leaves the class as it is.
@@ -22,14 +25,21 @@ _BOUNDARY = f"(?:(?<={_WORD_BEHIND})(?!{WORD})|(?<!{_WORD_BEHIND})(?={WORD}))"
 PLAIN_PUNCTUATION = {"\u00a0": " ", "\u2018": "'", "\u2019": "'", "\u201c": '"', "\u201d": '"'}
 
 
+def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Apply literal replacements in turn; for a few, that is much faster than ``translate``."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def plain_punctuation(text: Column) -> Column:
     """Replace no-break spaces and curly quotes by their plain forms."""
-    return F.translate(text, "".join(PLAIN_PUNCTUATION), "".join(PLAIN_PUNCTUATION.values()))
+    return replace_all(text, PLAIN_PUNCTUATION)
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_ALL_SPACES))
 
 
 def first_capture(text: Column, pattern: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
@@ -11,6 +13,28 @@ from pyspark.sql import functions as F
 _ROUNDING_RESIDUE = 1e-22
 
 
+def matrix_literal(rows: Sequence[Sequence[float | None] | None]) -> Column:
+    """Constant ``array<array<double>>``, handed to Spark in one call rather than one per number."""
+
+    def written(row: Sequence[float | None] | None) -> str:
+        if row is None:
+            return "NULL"
+        numbers = ("NULL" if number is None else f"double('{float(number)}')" for number in row)
+        return f"array({', '.join(numbers)})"
+
+    return F.expr(f"CAST(array({', '.join(map(written, rows))}) AS array<array<double>>)")
+
+
+def matrix_product(matrix: Sequence[Sequence[float]], vector: Column) -> Column:
+    """The dot product of ``vector`` with each row of a constant matrix."""
+
+    def dot(row: Column) -> Column:
+        products = F.zip_with(row, vector, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return F.transform(matrix_literal(matrix), dot)
+
+
 def squared_distance(left: Column, right: Column) -> Column:
     """Squared Euclidean distance, exactly 0 for vectors that differ only by rounding."""
     return F.aggregate(

@@ -6,15 +6,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
-    ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.functions.vectors import matrix_product
+from tunesift.operators.clustering.batches import map_batches
+from tunesift.operators.clustering.pca import Components
 from tunesift.session import small_table
 from tunesift.storage import materialize
 
@@ -22,11 +26,12 @@ MAX_CLASSES = 100
 ROWS_PER_PARTITION = 250_000
 
 _MIN_PARTITIONS = 4
+_NO_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed ``features`` vectors, with ``label`` as an index into the sorted classes."""
+    """Checkpointed ``features``, with ``label`` as an index into the sorted classes."""
 
     frame: DataFrame
     classes: tuple[str, ...]
@@ -48,69 +53,97 @@ class TrainingSet:
         classes = sorted(label for label, _, _ in tally)
         n_rows = sum(count for _, count, _ in tally)
         index = F.array_position(F.lit(classes).cast("array<string>"), F.col(target)) - 1
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         laid_out = (
             rows.repartition(max(math.ceil(n_rows / ROWS_PER_PARTITION), _MIN_PARTITIONS), key)
             .sortWithinPartitions(key)
-            .select(
-                array_to_vector("features").alias("features"),
-                index.cast("double").alias("label", metadata=nominal),
-            )
+            .select("features", index.cast("double").alias("label"))
         )
         return cls(materialize(laid_out), tuple(classes), n_rows)
 
 
+def _for_spark_ml(frame: DataFrame, classes: Sequence[str]) -> DataFrame:
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    return frame.withColumn("features", array_to_vector("features")).withMetadata("label", nominal)
+
+
+def _class_at(classes: Sequence[str], index: Column) -> Column:
+    return F.get(F.lit(list(classes)).cast("array<string>"), index.cast("int"))
+
+
 @dataclass(frozen=True)
-class Classifier:
-    """A fitted model with its class names. With fewer than two classes there is nothing to fit."""
+class Logistic:
+    """Multinomial logistic regression: per class, a row of its intercept and then its weights."""
 
     classes: tuple[str, ...]
-    model: ProbabilisticClassificationModel | None
+    coefficients: np.ndarray
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> Logistic:
+        """Minimise summed log loss plus half the summed squared weights; intercepts add up to 0.
+
+        The features are turned onto their principal axes first. A rotation changes neither loss
+        nor penalty, but without correlations the optimiser needs a fraction of the passes.
+        """
+        if len(training.classes) < 2:
+            return cls(training.classes, np.zeros((len(training.classes), 1)))
+        components = Components.fit(training.frame, count=None)
+        axes = components.loadings * (components.shares > _NO_VARIANCE)[:, None]
+        rotated = map_batches(
+            training.frame,
+            lambda batch: {**batch, "features": batch["features"] @ axes.T},
+            "features array<double>, label double",
+        )
+        # Spark averages the loss over the rows, so the penalty is divided by their number too.
+        model = LogisticRegression(
+            family="multinomial", regParam=1 / training.n_rows, standardization=False, maxIter=500
+        ).fit(_for_spark_ml(materialize(rotated), training.classes))
+        intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+        return cls(training.classes, np.column_stack([intercepts - intercepts.mean(), weights @ axes]))
+
+    def predict(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add the likeliest class as ``label``, and its ``probability``."""
+        scores, top = F.col("_scores"), F.array_max("_scores")
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
+        best = F.coalesce(F.array_position(scores, top) - 1, F.lit(0))
+        return (
+            rows.withColumn("_scores", matrix_product(self.coefficients, F.array_prepend("features", 1.0)))
+            .withColumns({label: _class_at(self.classes, best), "probability": 1 / odds})
+            .drop("_scores")
+        )
+
+    def table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The ``coefficient`` per ``label`` and ``term``; none with fewer than two classes."""
+        rows = [
+            (label, term, coefficient)
+            for label, own in zip(self.classes, self.coefficients)
+            for term, coefficient in zip(("intercept", *names), own)
+            if len(self.classes) > 1
+        ]
+        return small_table(spark, rows, "label string, term string, coefficient double")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest with its class names; with fewer than two there is nothing to fit."""
+
+    classes: tuple[str, ...]
+    model: RandomForestClassificationModel | None
+
+    @classmethod
+    def fit(cls, training: TrainingSet, *, seed: int, n_trees: int = 10, max_depth: int = 12) -> Forest:
+        """Learn from all rows; ``max_depth`` bounds the model's size however many they are."""
+        if len(training.classes) < 2:
+            return cls(training.classes, None)
+        estimator = RandomForestClassifier(
+            numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
+        )
+        return cls(training.classes, estimator.fit(_for_spark_ml(training.frame, training.classes)))
 
-    def predict(self, rows: DataFrame, label: str, probability: str | None = None) -> DataFrame:
-        """Add the likeliest class as ``label``, and its ``probability`` if that is named."""
+    def predict(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add the class that the trees favour as ``label``."""
         if self.model is None:
-            scored, index, chance = rows, F.lit(0), F.lit(1.0)
-        else:
-            vectors = rows.withColumn("_vector", array_to_vector("features"))
-            scored = self.model.transform(vectors, {self.model.featuresCol: "_vector"})
-            index = F.col("prediction").cast("int")
-            chance = F.array_max(vector_to_array("probability"))
-        added = [F.get(F.lit(list(self.classes)).cast("array<string>"), index).alias(label)]
-        if probability:
-            added.append(chance.alias(probability))
-        return scored.select(*rows.columns, *added)
-
-
-def fit_logistic(training: TrainingSet) -> Classifier:
-    """Multinomial logistic regression on summed log loss plus half the summed squared weights."""
-    if len(training.classes) < 2:
-        return Classifier(training.classes, None)
-    # Spark averages the loss over the rows, so the penalty is divided by their number too.
-    estimator = LogisticRegression(
-        family="multinomial", regParam=1 / training.n_rows, standardization=False, maxIter=500
-    )
-    return Classifier(training.classes, estimator.fit(training.frame))
-
-
-def fit_forest(
-    training: TrainingSet, *, seed: int, n_trees: int = 10, max_depth: int = 12
-) -> Classifier:
-    """A random forest whose size is bounded by ``max_depth`` however many rows it learns from."""
-    if len(training.classes) < 2:
-        return Classifier(training.classes, None)
-    estimator = RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
-    )
-    return Classifier(training.classes, estimator.fit(training.frame))
-
-
-def coefficient_table(spark: SparkSession, logistic: Classifier, names: Sequence[str]) -> DataFrame:
-    """Per ``label``, the ``coefficient`` of each ``term``; the intercepts add up to 0."""
-    rows = []
-    if logistic.model is not None:
-        intercepts = logistic.model.interceptVector.toArray()
-        weights = logistic.model.coefficientMatrix.toArray()
-        for label, intercept, own in zip(logistic.classes, intercepts - intercepts.mean(), weights):
-            rows += [(label, *term) for term in (("intercept", intercept), *zip(names, own))]
-    return small_table(spark, rows, "label string, term string, coefficient double")
+            return rows.withColumn(label, _class_at(self.classes, F.lit(0)))
+        vectors = rows.withColumn("_vector", array_to_vector("features"))
+        columns = {"featuresCol": "_vector", "predictionCol": "_index", "probabilityCol": ""}
+        scored = self.model.transform(vectors, {self.model.getParam(p): c for p, c in columns.items()})
+        return scored.select(*rows.columns, _class_at(self.classes, F.col("_index")).alias(label))

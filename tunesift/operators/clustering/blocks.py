@@ -41,7 +41,10 @@ def meet(
     rows = residents.withColumn("_visiting", F.lit(False))
     if visitors is not None:
         columns[True] = visitors.columns
-        visiting = visitors.withColumn("_visiting", F.lit(True))
+        # Spark's Arrow writer takes quadratic time over a run of null arrays, so they are empty.
+        arrays = {name for name, data_type in residents.dtypes if data_type.startswith("array")}
+        blanks = {name: F.array() for name in arrays - set(visitors.columns)}
+        visiting = visitors.withColumns({**blanks, "_visiting": F.lit(True)})
         rows = rows.unionByName(visiting, allowMissingColumns=True)
 
     def by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Batch]]:

@@ -9,7 +9,7 @@ import numpy as np
 # A matrix product misses a squared distance by less than this share of the two squared norms.
 ROUNDING = 5e-14
 
-_PIECE_CELLS = 1 << 19
+_PIECE_CELLS = 1 << 18
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:

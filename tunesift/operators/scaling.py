@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.functions.casts import finite
+from tunesift.functions.vectors import matrix_literal
 from tunesift.operators.statistics import Summary, summarise
 
 
@@ -63,5 +64,13 @@ def standardize(frame: DataFrame, scales: Sequence[Scale]) -> DataFrame:
 
 
 def scaled_vector(scales: Sequence[Scale]) -> Column:
-    """The z-scores of several columns as one array."""
-    return F.array(*[scale.z_score() for scale in scales])
+    """The z-scores of several columns as one array.
+
+    This loops over the array. Spelled out per column, it would be generated as one method that is
+    too long for the JVM to compile, and run ten times slower.
+    """
+    values = F.expr(f"array({', '.join(f'double(`{scale.column}`)' for scale in scales)})")
+    parameters = matrix_literal([(scale.fill, scale.mean, scale.deviation) for scale in scales])
+    return F.zip_with(
+        values, parameters, lambda value, own: (F.coalesce(finite(value), own[0]) - own[1]) / own[2]
+    )

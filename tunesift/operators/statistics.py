@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.functions.casts import finite, whole
+from tunesift.functions.vectors import matrix_literal
 from tunesift.session import small_table
 
 # A sketch places a quantile to within 1 / SKETCH_ACCURACY of the values it has seen.
@@ -99,11 +100,7 @@ def summarise(
 
 def _per_column(lists: Mapping[int, Sequence[float]]) -> Column:
     """The list of numbers that belongs to a long-form row's column, null if there is none."""
-    arrays = [
-        f"array({', '.join(f'{number!r}D' for number in lists[index])})" if index in lists else "NULL"
-        for index in range(max(lists) + 1)
-    ]
-    return F.expr(f"get(array({', '.join(arrays)}), index)")
+    return F.get(matrix_literal([lists.get(index) for index in range(max(lists) + 1)]), "index")
 
 
 def _bracket_ends(brackets: Mapping[int, _Bracket]) -> tuple[Column, Column]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.functions.casts import parse_number, present, to_number, to_whole
-from tunesift.operators.cells import over_cells
+from tunesift.operators.cells import over_cells, union_all
 from tunesift.session import small_table
 
 
@@ -33,18 +35,21 @@ def mistyped_cells(
 
     The reasons are 'missing', 'not_numeric' and 'not_whole'.
     """
-    expects_number = F.col("column_name").isin(*numbers, *whole_numbers)
-    expects_whole = F.col("column_name").isin(*whole_numbers)
-
-    def find(cells: DataFrame, value: Column, data_type: str) -> DataFrame:
-        reason = (
-            F.when(present(value, data_type).isNull(), "missing")
-            .when(expects_number & to_number(value, data_type).isNull(), "not_numeric")
-            .when(expects_whole & to_whole(value, data_type).isNull(), "not_whole")
-        )
-        return cells.select(key, "column_name", reason.alias("reason")).dropna(subset="reason")
-
-    return over_cells(frame, [*text, *numbers, *whole_numbers], find, keep=[key])
+    readings = {"missing": present, "not_numeric": to_number, "not_whole": to_whole}
+
+    def find(n_readings: int, cells: DataFrame, value: Column, data_type: str) -> DataFrame:
+        failures = [
+            F.when(read(value, data_type).isNull(), reason)
+            for reason, read in islice(readings.items(), n_readings)
+        ]
+        judged = cells.select(key, "column_name", F.coalesce(*failures).alias("reason"))
+        return judged.dropna(subset="reason")
+
+    return union_all(
+        over_cells(frame, columns, partial(find, n_readings), keep=[key])
+        for n_readings, columns in enumerate((text, numbers, whole_numbers), start=1)
+        if columns
+    )
 
 
 def cells_out_of_range(

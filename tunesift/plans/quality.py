@@ -16,7 +16,6 @@ from tunesift.operators.joins import lookup
 from tunesift.operators.partitioning import spread
 from tunesift.plans.credits import has_title_mismatch
 from tunesift.sources.tables import read_artists, read_tracks
-from tunesift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +150,7 @@ def artist_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = ["shared_id", "bad_year", "wrong_language", "title_mismatch"]
     listed = read_artists(spark, data_dir).select("id_author")
     return (
-        lookup(flagged, materialize(repeated_keys(tracks, "id")), ["id"], salt_by="row_id")
+        lookup(flagged, repeated_keys(tracks, ["id"]), ["id"], salt_by="row_id")
         .withColumn("shared_id", F.col("n_rows").isNotNull())
         .groupBy("id_artist")
         .agg(

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.catalogue import MODEL_FEATURES, SEED
-from tunesift.operators.classifiers import (
-    Classifier,
-    TrainingSet,
-    coefficient_table,
-    fit_forest,
-    fit_logistic,
-)
+from tunesift.operators.classifiers import Forest, Logistic, TrainingSet
 from tunesift.operators.cleaning import is_complete
 from tunesift.operators.evaluation import classification_report, confusion_matrix
 from tunesift.operators.sampling import with_split
@@ -43,9 +37,10 @@ def predict_zones(table: ModelTable) -> DataFrame:
     rows = split_and_scale(table)
     training = TrainingSet.of(rows.where(F.col("split") == "train"), "row_id", "zone")
     logistic, forest = concurrently(
-        rows.sparkSession, lambda: fit_logistic(training), lambda: fit_forest(training, seed=SEED)
+        rows.sparkSession, lambda: Logistic.fit(training), lambda: Forest.fit(training, seed=SEED)
     )
-    return forest.predict(logistic.predict(rows, "logistic_zone"), "forest_zone").drop("features")
+    predicted = forest.predict(logistic.predict(rows, "logistic_zone"), "forest_zone")
+    return predicted.drop("features", "probability")
 
 
 def tally_predictions(predictions: DataFrame) -> DataFrame:
@@ -69,17 +64,17 @@ def zone_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(tally_predictions(predict_zones(ModelTable.load(spark, data_dir))))
 
 
-def _final_model(table: ModelTable) -> tuple[Classifier, Column]:
+def _final_model(table: ModelTable) -> tuple[Logistic, Column]:
     """The logistic model of all usable rows, and the scaled vector that it takes."""
     features = scaled_vector(fit_scales(table.usable, MODEL_FEATURES)).alias("features")
     training = TrainingSet.of(table.usable.select("row_id", "zone", features), "row_id", "zone")
-    return fit_logistic(training), features
+    return Logistic.fit(training), features
 
 
 def zone_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each z-scored feature's weight for each zone, in the model fitted on all modelling rows."""
     model, _ = _final_model(ModelTable.load(spark, data_dir))
-    return coefficient_table(spark, model, MODEL_FEATURES).withColumnRenamed("label", "zone")
+    return model.table(spark, MODEL_FEATURES).withColumnRenamed("label", "zone")
 
 
 def predict_unknown_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +89,4 @@ def predict_unknown_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_finite_features() & F.lit(len(model.classes) > 1))
         .select("row_id", "id_artist", features)
     )
-    return model.predict(unknown, "predicted_zone", "probability").drop("features")
+    return model.predict(unknown, "predicted_zone").drop("features")

@@ -18,6 +18,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles longer methods, so wide stages run faster when generated in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A study runs hundreds of small stages, many of them alike. One session owns the application,
+    # so their generated classes can be kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Iterative operators checkpoint often; Spark drops each checkpoint once it is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes wide plans slow to build.
