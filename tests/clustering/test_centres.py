@@ -113,4 +113,4 @@ def test_components_equal_the_singular_vectors(spark):
 def test_fold_merges_many_partitions_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 3)
     numbers = spark.range(1000, numPartitions=20).where("id < 700")
-    assert batches.fold(numbers, 20, lambda batch: batch["id"].sum(), np.add) == sum(range(700))
+    assert batches.fold(numbers, lambda batch: batch["id"].sum(), np.add) == sum(range(700))

@@ -61,7 +61,8 @@ def test_slack_gives_a_result_between_two_exact_ones(spark):
     points = Points.from_rows(rows)
     labelled = dbscan(points, [1.2], 5, slack=0.4, number_by_cores=False, block_rows=25)
     labels = column_by_row(_per_row(points, rows, labelled.frame), "labels")[:, 0]
-    (tight, tight_core), (loose, loose_core) = brute.dbscan(vectors, 0.8), brute.dbscan(vectors, 1.2)
+    tight, tight_core = brute.dbscan(vectors, 0.8)
+    loose, loose_core = brute.dbscan(vectors, 1.2)
     for cluster in set(tight[tight_core]):
         (shared,) = set(labels[tight_core & (tight == cluster)])
         assert shared != -1

@@ -218,6 +218,11 @@ def forest(vectors: np.ndarray, labels: np.ndarray, n_trees: int) -> list[Tree]:
     return [Tree(vectors, labels, np.random.default_rng(seed)) for seed in range(n_trees)]
 
 
+def importances(vectors: np.ndarray, labels: np.ndarray, n_trees: int) -> np.ndarray:
+    """Each feature's share of the Gini gains, averaged over the trees of a forest."""
+    return np.mean([tree.gains / tree.gains.sum() for tree in forest(vectors, labels, n_trees)], 0)
+
+
 def softmax(vectors: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Class probabilities; each row of ``coefficients`` is an intercept and then the weights."""
     scores = coefficients[:, 0] + vectors @ coefficients[:, 1:].T

@@ -30,7 +30,10 @@ _ARROW_TYPES = {
 }
 
 # Deliberately awkward and corrupted cells, made up for the tests.
-_NAMES = ["Zox", "zox ", "Luma & Sera", "D\u2019Orz", "d_orz", "Zox AND Vek", "Sandor", "É", "", None]
+_NAMES = [
+    *["Zox", "zox ", "Luma & Sera", "D\u2019Orz", "d_orz"],
+    *["Zox AND Vek", "Sandor", "É", "", None],
+]
 _TITLES = ["Luma", "Luma ", "Stand by Me", "\u201cOro\u201d", "a\nb", "(Intro)", "", None]
 _FULL_TITLES = [
     "Luma by Zox",
@@ -73,7 +76,7 @@ _LYRICS = [
     "",
     None,
 ]
-_YEARS = [*"2016 2016.0 1972 2026 2001.5 2e3 +1999. 1e30 1e999 201x ? NaN 12d ٢٠٢٠".split(), " 1990 ", ""]
+_YEARS = "2016 2016.0 1972 2026 2001.5 2e3 +1999. 1e30 1e999 201x ? NaN 12d ٢٠٢٠".split()
 _NUMBERS = [0.0, -0.0, 1.0, 2.0, 4.0, 12.0, 13.0, 2.5, -7.0, math.nan, math.inf, -math.inf, None]
 _DATES = ["1991-02-28", "2017-01-01", "1991-02-30", "1991-2-3", " 1991-02-03", "unknown", None]
 _REGIONS = ["Lazio", "Veneto", "Sicilia", "Campania", "lazio", "Lazio ", "Molise", None]
@@ -90,7 +93,7 @@ _ODD_CELLS = {
     "album": ["Oro", "oro", "😀" * 60, "😀" * 61, "～", "", None],
     "swear_it_words": _LISTS,
     "swear_en_words": _LISTS,
-    "year": [*_YEARS, None],
+    "year": [*_YEARS, " 1990 ", "", None],
     "popularity": ["41", " 7", "3.0", "?41", "5 ", " ", None],
     "album_type": ["1", "2", None],
     "id_album": ["1.5", "2", "3", None],
@@ -128,11 +131,11 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def delivery(file_id: int, text: str, name: str | None = None, day: int = 1, hour: int = 12) -> dict:
+def delivery(file_id: int, text: str, day: int = 1, hour: int = 12) -> dict:
     """A row of a table of delivered files, exported in December 2025."""
     return {
         "file_id": file_id,
-        "file_name": name or f"export-{file_id}.csv",
+        "file_name": f"export-{file_id}.csv",
         "exported_at": datetime(2025, 12, day, hour, tzinfo=UTC),
         "csv_text": text,
     }
@@ -142,7 +145,8 @@ def odd_catalogue(n_tracks: int = 400) -> dict[str, list[dict]]:
     """Tables whose cells are drawn from lists of edge cases, with ids beyond 32 bits."""
     draw = random.Random(7)
 
-    def cell(name: str, data_type: str):
+    def cell(name: str):
+        data_type = schemas.TRACK_SOURCE[name]
         if name in _ODD_CELLS:
             return draw.choice(_ODD_CELLS[name])
         if data_type == "double":
@@ -153,7 +157,7 @@ def odd_catalogue(n_tracks: int = 400) -> dict[str, list[dict]]:
 
     row_ids = [number * 2**31 for number in draw.sample(range(-50, 5000), n_tracks)]
     tracks = [
-        {"row_id": row_id, **{name: cell(name, kind) for name, kind in schemas.TRACK_SOURCE.items()}}
+        {"row_id": row_id, **{name: cell(name) for name in schemas.TRACK_SOURCE}}
         for row_id in row_ids
     ]
     artists = [

@@ -27,7 +27,8 @@ def evaluate(spark, expression, values, data_type="string"):
     ("parse", "cases"),
     [
         (casts.parse_number, {" 7 ": 7.0, "-.5": -0.5, "1.": 1.0, "+1E2": 100.0}),
-        (casts.parse_number, dict.fromkeys(["", " ", ".", "1d", "NaN", "1e999", "1,5", "\t1", "1\n", "١"])),
+        (casts.parse_number, dict.fromkeys(["", " ", ".", "1d", "NaN", "1e999"])),
+        (casts.parse_number, dict.fromkeys(["1,5", "\t1", "1\n", "١"])),
         (casts.parse_whole, {"2016.0": 2016, "2e3": 2000, "-0": 0, "2001.5": None, None: None}),
         (casts.parse_whole, {str(2**63 - 1): 2**63 - 1, str(2**63): None, "1e19": None}),
         (casts.parse_flag, {"TRUE": True, "false": False, "t": None, "1": None, " true": None}),

@@ -41,7 +41,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_broadcast, how):
     assert_rows(joined, rows.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys_over_tasks(spark, nothing_is_broadcast, settings):
+def test_a_salted_lookup_spreads_hot_and_null_keys_over_tasks(
+    spark, nothing_is_broadcast, settings
+):
     settings({"spark.sql.adaptive.enabled": "false"})
     joined = joins.lookup(_skewed_rows(spark), spark.range(400).toDF("key"), ["key"], salt_by="id")
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
@@ -150,7 +152,9 @@ def test_lexicon_hits_agree_with_python(spark, monkeypatch, nothing_is_broadcast
 
 
 def test_a_column_with_too_many_levels_is_dropped_with_a_warning(spark, caplog):
-    frame = spark.range(51).selectExpr("id", "string(id) AS wide", "string(id % 50) AS narrow", "id > 0 AS flag")
+    frame = spark.range(51).selectExpr(
+        "id", "string(id) AS wide", "string(id % 50) AS narrow", "id > 0 AS flag"
+    )
     with caplog.at_level(logging.WARNING):
         encodings = fit_encodings(frame, ["wide", "narrow"], ["flag"])
     assert "dropping column wide" in caplog.text

@@ -63,9 +63,10 @@ def test_a_stream_survives_crashes_and_late_files(spark, monkeypatch, sample_dir
         for part in early:
             arrive(part)
         for after_publishing in (False, True):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            with monkeypatch.context() as patch:
                 _crash_in_second_batch(patch, after_publishing)
-                stream(spark, data_dir, output_dir)
+                with pytest.raises(StreamingQueryException, match="crash"):
+                    stream(spark, data_dir, output_dir)
         for part in late:
             arrive(part)
         resumed = stream(spark, data_dir, output_dir)

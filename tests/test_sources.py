@@ -1,4 +1,4 @@
-"""Reading tables and delimited files, publishing outputs, the shared folder and the command line."""
+"""Reading tables and text files, publishing outputs, the shared folder and the command line."""
 
 import csv
 import math
@@ -20,7 +20,8 @@ from tunesift.sources.tables import read_artists, read_tracks
 def _write_csv(path, names, rows, encoding="utf-8", **dialect):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding=encoding) as file:
-        csv.writer(file, **dialect).writerows([names, *([row[n.lower()] for n in names] for row in rows)])
+        records = [[row[name.lower()] for name in names] for row in rows]
+        csv.writer(file, **dialect).writerows([names, *records])
 
 
 def _as_text_keeps_it(value):

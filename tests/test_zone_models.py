@@ -73,7 +73,8 @@ def test_reports_tally_the_predictions_however_the_input_is_stored(spark, data_d
 def test_the_final_model_reaches_the_optimum(spark, data_dir):
     _, features, zones, labels = _usable_rows(data_dir)
     scaled = _scaled(features, by=features)
-    found = {tuple(row[:2]): row[2] for row in zone_models.zone_logistic_coefficients(spark, data_dir).collect()}
+    table = zone_models.zone_logistic_coefficients(spark, data_dir).collect()
+    found = {(zone, term): coefficient for zone, term, coefficient in table}
     terms = ("intercept", *MODEL_FEATURES)
     coefficients = np.array([[found.pop((zone, term)) for term in terms] for zone in zones])
     least = brute.logistic_loss(scaled, labels, brute.logistic(scaled, labels))
@@ -86,7 +87,8 @@ def test_tracks_without_a_zone_get_the_optimal_probabilities(spark, data_dir):
     coefficients = brute.logistic(_scaled(features, by=features), labels)
     median_year = np.median([row[3] for row in run_sql(MODEL_TABLE, data_dir)[1]])
     zoned = {artist for artist, _, zone in run_sql(ARTIST_ZONES, data_dir)[1] if zone}
-    found = {row.row_id: row for row in zone_models.predict_unknown_zones(spark, data_dir).collect()}
+    predictions = zone_models.predict_unknown_zones(spark, data_dir).collect()
+    found = {row.row_id: row for row in predictions}
     assert found
     for track in read_rows(data_dir, "tracks"):
         if track["year"] is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,16 @@ def group_of(value: Column, groups: Mapping[str, Collection[str]]) -> Column:
     return F.coalesce(*[F.when(value.isin(*members), name) for name, members in groups.items()])
 
 
+def position_in(values: Sequence, value: Column, data_type: str = "string") -> Column:
+    """The position of ``value`` in a short list, from 0; -1 if it isn't listed."""
+    return F.array_position(F.lit(list(values)).cast(f"array<{data_type}>"), value).cast("int") - 1
+
+
+def value_at(values: Sequence, position: Column, data_type: str = "string") -> Column:
+    """The item of a short list at ``position``, from 0; null beyond its ends."""
+    return F.get(F.lit(list(values)).cast(f"array<{data_type}>"), position.cast("int"))
+
+
 def as_text(value: Column, data_type: str) -> Column:
     """A cell as text, with booleans written 'True' and 'False'; null stays null."""
     if data_type == "boolean":

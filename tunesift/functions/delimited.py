@@ -55,8 +55,8 @@ def unquote(field: Column) -> Column:
 def unquote_leniently(field: Column) -> Column:
     """The text of a field that may lack its closing quote or go on after it."""
     opened = F.regexp_extract(field, rf"\A{_OPEN_QUOTE}", 0)
-    rest = F.substr(field, F.length(opened) + 2)
-    return F.when(opened == "", field).otherwise(F.concat(unquote(F.concat(opened, F.lit('"'))), rest))
+    quoted, rest = unquote(F.concat(opened, F.lit('"'))), F.substr(field, F.length(opened) + 2)
+    return F.when(opened == "", field).otherwise(F.concat(quoted, rest))
 
 
 def record_fault(record: Column, fields: Column, delimiter: Column, width: Column) -> Column:

@@ -35,6 +35,10 @@ class Checks:
         """One check, for which every offender counts."""
         return cls(family, [subject], F.lit(subject), offenders)
 
+    def check_name(self) -> Column:
+        """The check that an offender counts for."""
+        return F.concat(F.lit(f"{self.family}:"), self.subject)
+
 
 def _failing(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("passes")).drop("passes")
@@ -84,7 +88,7 @@ def _write_findings(run: Version, checks: dict[str, Checks]) -> DataFrame:
     """Write the offenders, then count what was written, so the two can't disagree."""
     written = run.write_all({table: group.offenders for table, group in checks.items()})
     hits = union_all(
-        written[table].select(F.concat(F.lit(f"{group.family}:"), group.subject).alias("check_name"))
+        written[table].select(group.check_name().alias("check_name"))
         for table, group in checks.items()
     )
     names = [(f"{group.family}:{name}",) for group in checks.values() for name in group.subjects]
@@ -94,7 +98,9 @@ def _write_findings(run: Version, checks: dict[str, Checks]) -> DataFrame:
     return run.write("report", report.fillna(0).repartition(1))
 
 
-def tracks_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tracks_audit_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit the raw catalogue and return the number of findings of each check.
 
     Publishes ``report``, the offenders behind it, four distributions and the artists' date ranges.

@@ -30,7 +30,9 @@ def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_track_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_track_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered track files into a typed table with stable, gapless row numbers.
 
     Publishes ``tracks`` and ``quarantine``.

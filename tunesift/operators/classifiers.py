@@ -13,9 +13,10 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.functions.codes import position_in, value_at
 from tunesift.functions.vectors import matrix_product
 from tunesift.operators.clustering.batches import map_batches
 from tunesift.operators.clustering.pca import Components
@@ -52,7 +53,7 @@ class TrainingSet:
             raise ValueError(f"the training rows have missing values in features or {target}")
         classes = sorted(label for label, _, _ in tally)
         n_rows = sum(count for _, count, _ in tally)
-        index = F.array_position(F.lit(classes).cast("array<string>"), F.col(target)) - 1
+        index = position_in(classes, F.col(target))
         laid_out = (
             rows.repartition(max(math.ceil(n_rows / ROWS_PER_PARTITION), _MIN_PARTITIONS), key)
             .sortWithinPartitions(key)
@@ -66,10 +67,6 @@ def _for_spark_ml(frame: DataFrame, classes: Sequence[str]) -> DataFrame:
     return frame.withColumn("features", array_to_vector("features")).withMetadata("label", nominal)
 
 
-def _class_at(classes: Sequence[str], index: Column) -> Column:
-    return F.get(F.lit(list(classes)).cast("array<string>"), index.cast("int"))
-
-
 @dataclass(frozen=True)
 class Logistic:
     """Multinomial logistic regression: per class, a row of its intercept and then its weights."""
@@ -98,16 +95,18 @@ class Logistic:
             family="multinomial", regParam=1 / training.n_rows, standardization=False, maxIter=500
         ).fit(_for_spark_ml(materialize(rotated), training.classes))
         intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-        return cls(training.classes, np.column_stack([intercepts - intercepts.mean(), weights @ axes]))
+        coefficients = np.column_stack([intercepts - intercepts.mean(), weights @ axes])
+        return cls(training.classes, coefficients)
 
     def predict(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the likeliest class as ``label``, and its ``probability``."""
         scores, top = F.col("_scores"), F.array_max("_scores")
         odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
         best = F.coalesce(F.array_position(scores, top) - 1, F.lit(0))
+        padded = F.array_prepend("features", 1.0)
         return (
-            rows.withColumn("_scores", matrix_product(self.coefficients, F.array_prepend("features", 1.0)))
-            .withColumns({label: _class_at(self.classes, best), "probability": 1 / odds})
+            rows.withColumn("_scores", matrix_product(self.coefficients, padded))
+            .withColumns({label: value_at(self.classes, best), "probability": 1 / odds})
             .drop("_scores")
         )
 
@@ -130,20 +129,23 @@ class Forest:
     model: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, training: TrainingSet, *, seed: int, n_trees: int = 10, max_depth: int = 12) -> Forest:
+    def fit(
+        cls, training: TrainingSet, *, seed: int, n_trees: int = 10, max_depth: int = 12
+    ) -> Forest:
         """Learn from all rows; ``max_depth`` bounds the model's size however many they are."""
         if len(training.classes) < 2:
             return cls(training.classes, None)
         estimator = RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
         )
-        return cls(training.classes, estimator.fit(_for_spark_ml(training.frame, training.classes)))
+        model = estimator.fit(_for_spark_ml(training.frame, training.classes))
+        model.setFeaturesCol("_vector").setPredictionCol("_index").setProbabilityCol("")
+        return cls(training.classes, model)
 
     def predict(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the class that the trees favour as ``label``."""
         if self.model is None:
-            return rows.withColumn(label, _class_at(self.classes, F.lit(0)))
+            return rows.withColumn(label, value_at(self.classes, F.lit(0)))
         vectors = rows.withColumn("_vector", array_to_vector("features"))
-        columns = {"featuresCol": "_vector", "predictionCol": "_index", "probabilityCol": ""}
-        scored = self.model.transform(vectors, {self.model.getParam(p): c for p, c in columns.items()})
-        return scored.select(*rows.columns, _class_at(self.classes, F.col("_index")).alias(label))
+        scored = self.model.transform(vectors)
+        return scored.select(*rows.columns, value_at(self.classes, F.col("_index")).alias(label))

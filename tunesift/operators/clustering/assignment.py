@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesift.operators.clustering.batches import Batch, concatenate, from_arrow, map_batches, take
+from tunesift.operators.clustering.batches import Batch, fetch, map_batches, take
 from tunesift.operators.clustering.blocks import BLOCK_ROWS, copied_to, meet
 from tunesift.operators.clustering.geometry import nearest_centres, squared_norms
 
@@ -27,7 +27,9 @@ def _assign_visitors(centres: Batch, visitors: Iterator[Batch]) -> Iterator[Batc
     return (_assign(centres, rows) for rows in visitors)
 
 
-def assign_to_centres(rows: DataFrame, centres: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def assign_to_centres(
+    rows: DataFrame, centres: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each ``row_id`` with its nearest ``cluster_no``, the smaller on a tie, and the ``distance``.
 
     Both are null if there are no centres. Centres that fit one block travel to the rows; with
@@ -38,7 +40,7 @@ def assign_to_centres(rows: DataFrame, centres: DataFrame, block_rows: int = BLO
     if n_blocks == 0:
         return rows.selectExpr("row_id", "int(NULL) AS cluster_no", "double(NULL) AS distance")
     if n_blocks == 1:
-        known = concatenate(from_arrow(part) for part in centres.toArrow().to_batches() if len(part))
+        known = fetch(centres)
         return map_batches(rows, lambda batch: _assign(known, batch), ASSIGNMENTS)
     blocks = centres.withColumn("block", F.pmod(F.hash("cluster_no"), n_blocks))
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunesift.operators.partitioning import split_count
 from tunesift.session import arrow_schema
 
 # Some rows of a table, column by column. A column of equally long arrays is a matrix.
@@ -45,7 +46,8 @@ def to_arrow(batch: Batch, schema: pa.Schema) -> pa.RecordBatch:
             return pa.array(column)
         return ragged(column.ravel(), np.full(len(column), column.shape[1]))
 
-    return pa.record_batch([convert(batch[field.name]).cast(field.type) for field in schema], schema)
+    columns = [convert(batch[field.name]).cast(field.type) for field in schema]
+    return pa.record_batch(columns, schema)
 
 
 def ragged(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -64,6 +66,11 @@ def concatenate(batches: Iterable[Batch]) -> Batch:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def fetch(frame: DataFrame) -> Batch:
+    """A non-empty table whose size the caller has bounded, as one batch."""
+    return concatenate(from_arrow(rows) for rows in frame.toArrow().to_batches() if len(rows))
+
+
 def extended(frame: DataFrame, added: str) -> StructType:
     """The schema of ``frame`` followed by the columns in the DDL text ``added``."""
     return StructType([*frame.schema, *StructType.fromDDL(added)])
@@ -82,12 +89,9 @@ def map_batches(
 
 
 def fold(
-    frame: DataFrame,
-    partitions: int,
-    summarise: Callable[[Batch], State],
-    merge: Callable[[State, State], State],
+    frame: DataFrame, summarise: Callable[[Batch], State], merge: Callable[[State, State], State]
 ) -> State | None:
-    """Reduce a table of ``partitions`` splits to one state of bounded size; None if it is empty.
+    """Reduce a stored table to one state of bounded size; None if it is empty.
 
     States, which must consist of built-in and NumPy values, are merged in a tree.
     """
@@ -102,7 +106,7 @@ def fold(
     def from_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merged(pickle.loads(cell.as_py()) for rows in batches for cell in rows["state"])
 
-    partial = frame.mapInArrow(from_rows, "state binary")
+    partial, partitions = frame.mapInArrow(from_rows, "state binary"), split_count(frame)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         gathered = partial.withColumn("origin", F.spark_partition_id())

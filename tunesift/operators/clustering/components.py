@@ -15,7 +15,7 @@ MAX_TASK_EDGES = 2_000_000
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join pairs of items. ``roots`` maps each item to the smallest of its set, before and after."""
+    """Join pairs of items. ``roots``, like the result, maps each to the smallest of its set."""
     roots = roots.copy()
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tunesift.operators.clustering.batches import Batch, State, extended, fold, map_batches
 from tunesift.operators.clustering.geometry import nearest_centres
 from tunesift.operators.joins import lookup
-from tunesift.operators.partitioning import spread
+from tunesift.operators.partitioning import split_count, spread
+from tunesift.session import task_slots
 from tunesift.storage import materialize
 
 
@@ -35,31 +36,26 @@ class Points:
     def of(cls, frame: DataFrame) -> Points:
         """Checkpoint a table that has the columns of points already."""
         stored = materialize(frame)
-        balanced = spread(stored, "point_id")
-        return cls(stored if balanced is stored else materialize(balanced))
+        leaves_cores_idle = 2 * split_count(stored) <= task_slots(frame.sparkSession)
+        return cls(materialize(spread(stored, "point_id")) if leaves_cores_idle else stored)
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Points:
         """Fold the rows that agree in every column but ``row_id``."""
         shared = [name for name in rows.columns if name != "row_id"]
-        return cls.of(
-            rows.groupBy(*shared).agg(F.min("row_id").alias("point_id"), F.count("*").alias("weight"))
-        )
+        first, count = F.min("row_id").alias("point_id"), F.count("*").alias("weight")
+        return cls.of(rows.groupBy(*shared).agg(first, count))
 
     @cached_property
     def count(self) -> int:
         """The number of points."""
         return self.frame.count()
 
-    @cached_property
-    def _partitions(self) -> int:
-        return self.frame.rdd.getNumPartitions()
-
     def fold(
         self, summarise: Callable[[Batch], State], merge: Callable[[State, State], State]
     ) -> State | None:
         """Reduce the points to one state of bounded size in one pass; None without points."""
-        return fold(self.frame, self._partitions, summarise, merge)
+        return fold(self.frame, summarise, merge)
 
     def row_owners(self, rows: DataFrame) -> DataFrame:
         """The ``point_id`` of each ``row_id`` in the table that ``from_rows`` was given."""

@@ -42,7 +42,9 @@ def xmeans(points: Points, *, seed: int, max_clusters: int = 10, starts: int = 2
     fit = single_cluster(points)
     if fit is None:
         return None
-    while (k := len(fit.centres)) < max_clusters:
+    k = 0
+    while k < len(fit.centres) < max_clusters:
+        k = len(fit.centres)
         trials = divide_clusters(points, fit, [2], starts, seed, _TRIAL_TOLERANCE)
         halves = {goal.parent: trial for goal, trial in trials.items() if len(trial.centres) == 2}
         gains = {

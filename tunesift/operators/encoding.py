@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunesift.functions.codes import level_of
+from tunesift.functions.codes import level_of, position_in
 from tunesift.functions.vectors import indicator_vector
 from tunesift.operators.joins import lookup
 from tunesift.operators.ranking import with_position
@@ -40,8 +40,7 @@ class Encoding:
 
     def code(self) -> Column:
         """The position of the row's level from 0, or -1 for a level not seen in fitting."""
-        levels = F.lit(list(self.levels)).cast("array<string>")
-        return F.array_position(levels, level_of(F.col(self.column), self.data_type)).cast("int") - 1
+        return position_in(self.levels, level_of(F.col(self.column), self.data_type))
 
     def vector(self, weight: float = 1.0) -> Column:
         """The column's part of a feature vector. An unseen level sets no indicator."""

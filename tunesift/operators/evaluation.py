@@ -12,6 +12,7 @@ from tunesift.operators.cells import union_all
 from tunesift.session import small_table
 
 _SCORES = ("precision", "recall", "f1")
+_REPORT_COLUMNS = ["model", "label", *_SCORES, "support", "accuracy"]
 
 
 def confusion_matrix(
@@ -55,6 +56,7 @@ def classification_report(matrix: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, n_rows).otherwise(0))
 
     whole_model = Window.partitionBy("model")
+    accuracy = _ratio(F.sum(correct).over(whole_model), F.sum(support).over(whole_model))
     per_class = (
         matrix.withColumn("label", F.explode(F.array_distinct(F.array("actual", "predicted"))))
         .groupBy("model", "label")
@@ -68,7 +70,7 @@ def classification_report(matrix: DataFrame) -> DataFrame:
                 "precision": _ratio(correct, claimed),
                 "recall": _ratio(correct, support),
                 "f1": _ratio(2 * correct, claimed + support),
-                "accuracy": _ratio(F.sum(correct).over(whole_model), F.sum(support).over(whole_model)),
+                "accuracy": accuracy,
             }
         )
     )
@@ -76,10 +78,10 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     def average(name: str, weight: Column) -> DataFrame:
         return per_class.groupBy("model", "accuracy").agg(
             F.lit(name).alias("label"),
-            *[_ratio(F.sum(weight * F.col(score)), F.sum(weight)).alias(score) for score in _SCORES],
+            *[_ratio(F.sum(weight * F.col(one)), F.sum(weight)).alias(one) for one in _SCORES],
             F.sum(support).alias("support"),
         )
 
     occurs = (support + claimed > 0).cast("int")
     parts = (per_class, average("macro avg", occurs), average("weighted avg", support))
-    return union_all(part.select("model", "label", *_SCORES, "support", "accuracy") for part in parts)
+    return union_all(part.select(_REPORT_COLUMNS) for part in parts)

@@ -8,9 +8,15 @@ from tunesift.session import task_slots
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Repartition a stored table by the unique ``key`` if it has fewer splits than half the cores.
+    """Deal a small stored table out to all cores by its unique ``key``.
 
-    A large table already has enough splits and is returned as it is, without a shuffle.
+    A table with no more splits than cores may be one row group, which only one task can read. A
+    larger one is returned as it is, without a shuffle.
     """
     slots = task_slots(frame.sparkSession)
-    return frame if 2 * frame.rdd.getNumPartitions() > slots else frame.repartition(slots, key)
+    return frame if split_count(frame) > slots else frame.repartition(slots, key)
+
+
+def split_count(frame: DataFrame) -> int:
+    """The number of tasks that read a stored table, or a projection of one."""
+    return frame.rdd.getNumPartitions()

@@ -61,11 +61,11 @@ def estimate_distinct(frame: DataFrame, columns: Collection[str]) -> DataFrame:
         filled = cells.where(present(value, data_type).isNotNull())
         return filled.select("column_name", F.xxhash64(value).alias("hash"))
 
-    sketch = F.hll_sketch_agg("hash", SKETCH_BUCKET_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BUCKET_BITS))
     figures = (
         over_cells(frame, columns, hashed)
         .groupBy("column_name")
-        .agg(F.count("*").alias("n_present"), F.hll_sketch_estimate(sketch).alias("approx_distinct"))
+        .agg(F.count("*").alias("n_present"), estimate.alias("approx_distinct"))
     )
     return for_every_column(frame, columns, figures).drop("data_type")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from tunesift.functions.casts import finite
 from tunesift.functions.vectors import matrix_literal
 from tunesift.operators.statistics import Summary, summarise
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -28,6 +31,9 @@ class Scale:
         """Scale by the population deviation of the filled column; a constant one divides by 1."""
         if fill is not None:
             summary = summary.filled_with(fill)
+        if not math.isfinite(summary.variance):
+            logger.warning("column %s is scaled to 0: its variance overflows", column)
+            return cls(column, 0.0, math.inf, fill)
         return cls(column, summary.mean, math.sqrt(summary.variance) or 1.0, fill)
 
     def z_score(self) -> Column:
@@ -50,7 +56,8 @@ def median_fill(summary: Summary, *, keep_whole: bool = True) -> float | None:
 def fill_with_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the null, NaN and infinite cells of ``columns`` by their column's exact median."""
     summaries = summarise(frame, columns, medians=True)
-    return frame.withColumns({name: _filled(name, median_fill(summaries[name])) for name in columns})
+    filled = {name: _filled(name, median_fill(summary)) for name, summary in summaries.items()}
+    return frame.withColumns(filled)
 
 
 def fit_scales(frame: DataFrame, columns: Sequence[str]) -> list[Scale]:

@@ -19,7 +19,6 @@ from tunesift.operators.scaling import fill_with_medians, fit_scales, standardiz
 from tunesift.session import small_table
 from tunesift.sources.schemas import require_columns
 from tunesift.sources.tables import read_tracks
-from tunesift.storage import materialize
 
 SAMPLE_SIZE = 500
 
@@ -45,8 +44,8 @@ class PreparedTracks:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """``row_id`` and ``features`` of every track, checkpointed."""
-        return materialize(self.model.vectors(self.tracks))
+        """``row_id`` and ``features`` of every track."""
+        return self.model.vectors(self.tracks)
 
     @cached_property
     def points(self) -> Points:
@@ -95,19 +94,18 @@ def track_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     The column's metadata lists the name of each position under 'names'.
     """
     prepared = PreparedTracks.load(spark, data_dir)
-    vectors = prepared.model.vectors(prepared.tracks)
-    return vectors.withMetadata("features", {"names": prepared.model.position_names})
+    return prepared.vectors.withMetadata("features", {"names": prepared.model.position_names})
 
 
 def describe_positions(spark: SparkSession, model: FeatureModel) -> DataFrame:
     """One row per vector position: its name, source column, and level or fill and scale."""
-    sources = [(scale.column, None, scale.fill, scale.mean, scale.deviation) for scale in model.scales]
+    sources = [(own.column, None, own.fill, own.mean, own.deviation) for own in model.scales]
     for encoding in model.encodings:
         levels = encoding.levels if encoding.expanded else [None]
         sources += [(encoding.column, level, None, None, None) for level in levels]
     return small_table(
         spark,
-        [(at, name, *source) for at, (name, source) in enumerate(zip(model.position_names, sources))],
+        [(at, name, *sources[at]) for at, name in enumerate(model.position_names)],
         "position int, feature string, column_name string, level string, "
         "fill_value double, mean_value double, deviation double",
     )

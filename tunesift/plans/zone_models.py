@@ -46,7 +46,8 @@ def predict_zones(table: ModelTable) -> DataFrame:
 def tally_predictions(predictions: DataFrame) -> DataFrame:
     """Both models' confusion matrices on the test rows, over all zones that occur."""
     zones = [row.zone for row in predictions.select("zone").distinct().collect()]
-    return confusion_matrix(predictions.where(F.col("split") == "test"), "zone", _PREDICTIONS, zones)
+    held_out = predictions.where(F.col("split") == "test")
+    return confusion_matrix(held_out, "zone", _PREDICTIONS, zones)
 
 
 def in_zone_terms(matrix: DataFrame) -> DataFrame:

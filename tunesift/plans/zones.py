@@ -28,19 +28,18 @@ def _zone() -> Column:
 
 def artist_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro-zone of every artist with a region; null if the region belongs to none."""
-    return read_artist_regions(spark, data_dir).dropna(subset="region").select("id_author", "region", _zone())
+    return read_artist_regions(spark, data_dir).dropna(subset="region").select("*", _zone())
 
 
 def with_artist_zone(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Add the artist's ``zone`` and ``has_region``, which is null for an unlisted artist."""
-    homes = artists.select(
-        F.col("id_author").alias("id_artist"), F.col("region").isNotNull().alias("has_region"), _zone()
-    )
+    has_region = F.col("region").isNotNull().alias("has_region")
+    homes = artists.select(F.col("id_author").alias("id_artist"), has_region, _zone())
     return lookup(tracks, homes, ["id_artist"], salt_by="row_id")
 
 
 def numeric_features(tracks: DataFrame, year_fill: float | None = None) -> DataFrame:
-    """Turn ``explicit`` into 1 or 0 and ``year`` into its number, or ``year_fill`` if it has none."""
+    """Turn ``explicit`` into 1 or 0 and ``year`` into its number, or else ``year_fill``."""
     year = F.coalesce(parse_number(F.col("year")), F.lit(year_fill))
     return tracks.withColumns({"year": year, "explicit": F.col("explicit").cast("int")})
 
@@ -79,7 +78,7 @@ class ModelTable:
 
 
 def count_attrition(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Tracks and their distinct artists per ``outcome``, the first loss that applies or 'usable'."""
+    """Tracks and distinct artists per ``outcome``: the first loss that applies, or 'usable'."""
     losses = {
         "incomplete": ~F.col("complete"),
         "unlisted_artist": F.col("has_region").isNull(),

@@ -25,7 +25,9 @@ def sniff_delimiter(spark: SparkSession, path: str) -> str:
     return first[0] if first else DELIMITERS[0]
 
 
-def _read_fields(spark: SparkSession, path: str, delimiter: str, header: Sequence[str]) -> DataFrame:
+def _read_fields(
+    spark: SparkSession, path: str, delimiter: str, header: Sequence[str]
+) -> DataFrame:
     """Every non-empty record as text, header lines included, with its ``_file``."""
     # Left to detect CRLF line ends, the reader would also rewrite those inside quoted fields.
     records = spark.read.options(**_DIALECT).csv(

@@ -57,8 +57,8 @@ def stream_track_file_ingest(
             .agg(F.min("file_id").alias("file_id"))
             .join(loaded.increments(before=version), ["file_name", "digest"], "left_anti")
         )
-        new_ids = new_files.select("file_id")
-        files = lookup(spread(batch, "file_id"), new_ids, ["file_id"], salt_by="file_id", how="inner")
+        arrived, new_ids = spread(batch, "file_id"), new_files.select("file_id")
+        files = lookup(arrived, new_ids, ["file_id"], salt_by="file_id", how="inner")
         records = materialize(deliveries.parse_track_records(files, _FILE))
         concurrently(
             spark,

@@ -18,7 +18,9 @@ MAX_BYTES_PER_BATCH = 512 * 1024**3
 BATCHES_PER_SNAPSHOT = 32
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, columns: schemas.Columns) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, columns: schemas.Columns
+) -> DataFrame:
     """The Parquet files of a table, present and future, as a stream."""
     # A file stream wants a folder or a pattern; this pattern also fits a table that is one file.
     pattern = f"{files.escape_glob(data_dir)}/{{{name}.parquet}}"
