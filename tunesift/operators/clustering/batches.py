@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,19 @@ def extended(frame: DataFrame, added: str) -> StructType:
     return StructType([*frame.schema, *StructType.fromDDL(added)])
 
 
+def batch_column(
+    compute: Callable[[Batch], np.ndarray | pa.Array], inputs: Sequence[str], data_type: str
+) -> Column:
+    """A column that is computed from batches of the ``inputs``; nothing else leaves the JVM."""
+    fields = arrow_schema(f"result {data_type}")
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = from_arrow(pa.record_batch(list(columns), names=list(inputs)))
+        return to_arrow({"result": compute(batch)}, fields)["result"]
+
+    return F.arrow_udf(run, data_type)(*inputs)
+
+
 def map_batches(
     frame: DataFrame, transform: Callable[[Batch], Batch], schema: str | StructType
 ) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesift.operators.clustering.batches import Batch, State, extended, fold, map_batches
+from tunesift.operators.clustering.batches import Batch, State, batch_column, fold
 from tunesift.operators.clustering.geometry import nearest_centres
 from tunesift.operators.joins import lookup
 from tunesift.operators.partitioning import split_count, spread
@@ -68,8 +68,8 @@ class Points:
 def with_nearest(frame: DataFrame, centre_sets: Sequence[np.ndarray]) -> DataFrame:
     """Add ``labels``: the index of the nearest centre in each set, the earlier one on a tie."""
 
-    def label(batch: Batch) -> Batch:
+    def label(batch: Batch) -> np.ndarray:
         labels = [nearest_centres(batch["features"], centres) for centres in centre_sets]
-        return {**batch, "labels": np.reshape(labels, (-1, len(batch["features"]))).T}
+        return np.reshape(labels, (-1, len(batch["features"]))).T
 
-    return map_batches(frame, label, extended(frame, "labels array<int>"))
+    return frame.withColumn("labels", batch_column(label, ["features"], "array<int>"))
