@@ -18,8 +18,7 @@ DELIMITERS = (";", ",", "\t", "|")
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+(?:[^@\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:[@]{_FIELD})*+)(?:\r?\n|\z)"
-_SOUND_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")[^@]*+)'
-_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:[@]{_SOUND_FIELD})*+\z"
+_SOUND_FIELD = rf'{_OPEN_QUOTE}"|(?!")[^@]*+'
 
 
 def _pattern(template: str, delimiter: Column) -> Column:
@@ -40,26 +39,37 @@ def split_records(file_text: Column, delimiter: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(body, _pattern(_RECORD, delimiter), 1), "")
 
 
-def split_fields(record: Column, delimiter: Column) -> Column:
-    """The record's fields, still in their quotes."""
-    pattern = _pattern(f"[@]({_FIELD})", delimiter)
+def _fields(record: Column, delimiter: Column, field: str) -> Column:
+    pattern = _pattern(rf"\G[@]({field})", delimiter)
     return F.regexp_extract_all(F.concat(delimiter, record), pattern, 1)
 
 
+def split_fields(record: Column, delimiter: Column) -> Column:
+    """The record's fields, still in their quotes, as far as its quoting is sound."""
+    return _fields(record, delimiter, _SOUND_FIELD)
+
+
 def unquote(field: Column) -> Column:
     """The text that a sound field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def unquote_leniently(field: Column) -> Column:
-    """The text of a field that may lack its closing quote or go on after it."""
-    opened = F.regexp_extract(field, rf"\A{_OPEN_QUOTE}", 0)
-    quoted, rest = unquote(F.concat(opened, F.lit('"'))), F.substr(field, F.length(opened) + 2)
-    return F.when(opened == "", field).otherwise(F.concat(quoted, rest))
+def header_names(header: Column, delimiter: Column) -> Column:
+    """The names in a header record. One may lack its closing quote or go on after it."""
+
+    def name(field: Column) -> Column:
+        opened = F.regexp_extract(field, rf"\A{_OPEN_QUOTE}", 0)
+        quoted, rest = unquote(F.concat(opened, F.lit('"'))), F.substr(field, F.length(opened) + 2)
+        return F.when(opened == "", field).otherwise(F.concat(quoted, rest))
+
+    return F.transform(_fields(header, delimiter, _FIELD), name)
+
 
+def record_fault(record: Column, fields: Column, width: Column) -> Column:
+    """Why a record with these ``split_fields`` can't be loaded; null if it can.
 
-def record_fault(record: Column, fields: Column, delimiter: Column, width: Column) -> Column:
-    """Why a record can't be loaded, 'broken_quoting' or 'field_count'; null if it is sound."""
-    sound = F.regexp_like(record, _pattern(_SOUND_RECORD, delimiter))
-    return F.when(~sound, "broken_quoting").when(F.size(fields) != width, "field_count")
+    The reason is 'broken_quoting' if the fields end before the record does, else 'field_count'.
+    """
+    cut_short = F.octet_length(F.array_join(fields, ",")) < F.octet_length(record)
+    return F.when(cut_short, "broken_quoting").when(F.array_size(fields) != width, "field_count")

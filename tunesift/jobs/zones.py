@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.operators.cells import union_all
-from tunesift.operators.cleaning import is_complete
+from tunesift.operators.cleaning import drop_incomplete
 from tunesift.operators.evaluation import classification_report
 from tunesift.operators.profiling import missing_counts
 from tunesift.plans.zone_models import in_zone_terms, predict_zones, tally_predictions
@@ -22,9 +22,9 @@ def _stage_counts(tracks: DataFrame, artists: DataFrame, table: ModelTable) -> D
     needed = tracks.select(*REQUIRED_COLUMNS)
     stages = {
         "artists": artists,
-        "artists with a region": artists.dropna(),
+        "artists with a region": drop_incomplete(artists),
         "tracks": needed,
-        "complete tracks": needed.where(is_complete(needed, REQUIRED_COLUMNS)),
+        "complete tracks": drop_incomplete(needed),
         "modelling table": table.rows,
     }
     return union_all(

@@ -31,6 +31,14 @@ def is_complete(frame: DataFrame, columns: Collection[str]) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def drop_incomplete(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The rows that are complete in ``columns``, or in all of them.
+
+    Unlike ``dropna``, this filter is pushed down to the scan.
+    """
+    return frame.where(is_complete(frame, frame.columns if columns is None else columns))
+
+
 def clear_placeholders(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn placeholder cells of ``columns`` into nulls and count them per row in ``n_cleared``."""
     cleared = sum(F.when(is_placeholder(F.col(name)), 1).otherwise(0) for name in columns)

@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift import catalogue
-from tunesift.functions.casts import parse_date, parse_whole
-from tunesift.functions.text import count_filled_lines, count_lines, count_tokens, count_words
+from tunesift.functions.casts import parse_date, parse_whole, whole
+from tunesift.functions.text import (
+    count_filled_lines,
+    count_lines,
+    count_tokens,
+    count_words,
+    plain_punctuation,
+    strip,
+)
 from tunesift.operators import validation
+from tunesift.operators.cleaning import drop_incomplete
 from tunesift.operators.duplicates import repeated_keys
 from tunesift.operators.joins import lookup
 from tunesift.operators.partitioning import spread
@@ -70,32 +78,55 @@ def tokens_per_sentence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(~passes).drop("passes")
 
 
-def lyrics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, words and tokens of every track, recounted from its whole lyrics."""
+def _with_lyrics_counts(tracks: DataFrame, *keep: str) -> DataFrame:
+    """``row_id``, ``keep`` and the five counts; Spark skips those that aren't used afterwards."""
     lyrics = F.col("lyrics")
-    tracks = spread(read_tracks(spark, data_dir).select("row_id", "lyrics"), "row_id")
-    return tracks.withColumns(
-        {"filled_lines": count_filled_lines(lyrics), "total_lines": count_lines(lyrics)}
-    ).select(
-        "row_id",
-        "filled_lines",
-        (F.col("total_lines") - F.col("filled_lines")).alias("empty_lines"),
-        "total_lines",
-        count_words(lyrics).alias("word_count"),
-        count_tokens(lyrics).alias("token_count"),
+    lines = {"filled_lines": count_filled_lines(lyrics), "total_lines": count_lines(lyrics)}
+    return (
+        spread(tracks.select("row_id", "lyrics", *keep), "row_id")
+        .withColumns(lines)
+        .select(
+            "row_id",
+            *keep,
+            "filled_lines",
+            (F.col("total_lines") - F.col("filled_lines")).alias("empty_lines"),
+            "total_lines",
+            count_words(lyrics).alias("word_count"),
+            count_tokens(lyrics).alias("token_count"),
+        )
     )
 
 
+def lyrics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, words and tokens of every track, recounted from its whole lyrics."""
+    return _with_lyrics_counts(read_tracks(spark, data_dir))
+
+
 def recount_lyrics(tracks: DataFrame) -> DataFrame:
     """Per track and ``recount``: the ``stored_count``, null unless whole, and the ``recounted``."""
-    lyrics = F.col("lyrics")
-    recounts = {
-        "lines": count_filled_lines(lyrics),
-        "words": count_words(lyrics),
-        "tokens": count_tokens(lyrics),
-    }
-    needed = spread(tracks.select("row_id", "lyrics", "n_sentences", "n_tokens"), "row_id")
-    return validation.pair_recounts(needed.withColumns(recounts), "row_id", RECOUNTED_COLUMNS)
+    counted = _with_lyrics_counts(tracks, "n_sentences", "n_tokens").withColumnsRenamed(
+        {"filled_lines": "lines", "word_count": "words", "token_count": "tokens"}
+    )
+    return validation.pair_recounts(counted, "row_id", RECOUNTED_COLUMNS)
+
+
+def stored_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track, the way of counting that reproduces each of its stored counts.
+
+    The source doesn't count consistently: with or without empty lines, with or without
+    punctuation. A rule is 'other' if no recount fits, and null if nothing whole is stored.
+    """
+
+    def rule(column: str, *recounts: str) -> Column:
+        stored = whole(F.col(column))
+        fitting = [F.when(stored == F.col(recount), recount) for recount in recounts]
+        return F.coalesce(*fitting, F.when(stored.isNotNull(), "other"))
+
+    return _with_lyrics_counts(read_tracks(spark, data_dir), "n_sentences", "n_tokens").select(
+        "row_id",
+        rule("n_sentences", "filled_lines", "total_lines").alias("sentence_rule"),
+        rule("n_tokens", "token_count", "word_count").alias("token_rule"),
+    )
 
 
 def stored_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +135,26 @@ def stored_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.summarise_recounts(pairs, RECOUNTED_COLUMNS)
 
 
+def overfull_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists' albums that list tracks which the store has on another release.
+
+    The lyrics source tends to file loose songs under an album; ``n_singles`` counts those of the
+    misfiled tracks that the store sells as singles.
+    """
+    album, release = (strip(plain_punctuation(F.col(name))) for name in ("album", "album_name"))
+    misfiled = album != release
+    return (
+        drop_incomplete(read_tracks(spark, data_dir), ["id_artist", "album"])
+        .groupBy("id_artist", "album")
+        .agg(
+            F.count("*").alias("n_tracks"),
+            F.count_if(misfiled).alias("n_misfiled"),
+            F.count_if(misfiled & (F.col("album_type") == "single")).alias("n_singles"),
+        )
+        .where(F.col("n_misfiled") > 0)
+    )
+
+
 def career_starts(artists: DataFrame) -> DataFrame:
     """``id_artist`` and ``active_start`` of the artists whose career has a readable start."""
     start = parse_date(F.col("active_start")).alias("active_start")
@@ -139,7 +190,7 @@ def artist_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's main findings per artist, to show whose catalogue needs repair first."""
     tracks = read_tracks(spark, data_dir)
     misdetected = F.col("language").isin(*catalogue.MISDETECTED_ITALIAN)
-    flagged = tracks.dropna(subset="id_artist").select(
+    flagged = drop_incomplete(tracks, ["id_artist"]).select(
         "row_id",
         "id",
         "id_artist",

@@ -91,6 +91,25 @@ STORED_COUNT_COMPARISON = f"""
 WITH counted AS (SELECT * FROM ({LYRICS_COUNTS}) JOIN tracks USING (row_id)) {_COMPARISONS}
 """
 
+STORED_COUNT_RULES = f"""
+SELECT row_id,
+       CASE WHEN n_sentences = filled_lines THEN 'filled_lines'
+            WHEN n_sentences = total_lines THEN 'total_lines'
+            WHEN {sql.whole("n_sentences")} IS NOT NULL THEN 'other' END AS sentence_rule,
+       CASE WHEN n_tokens = token_count THEN 'token_count'
+            WHEN n_tokens = word_count THEN 'word_count'
+            WHEN {sql.whole("n_tokens")} IS NOT NULL THEN 'other' END AS token_rule
+FROM ({LYRICS_COUNTS}) JOIN tracks USING (row_id)
+"""
+
+_MISFILED = f"{sql.stripped(sql.plain('album'))} <> {sql.stripped(sql.plain('album_name'))}"
+
+OVERFULL_ALBUMS = f"""
+SELECT id_artist, album, count(*) AS n_tracks, {sql.tally(_MISFILED)} AS n_misfiled,
+       {sql.tally(f"{_MISFILED} AND album_type = 'single'")} AS n_singles
+FROM tracks WHERE id_artist IS NOT NULL GROUP BY id_artist, album HAVING n_misfiled > 0
+"""
+
 TRACKS_BEFORE_CAREER_START = f"""
 WITH starts AS (SELECT id_author, year({sql.date("active_start")}) AS own FROM artists)
 SELECT row_id, id_artist, released AS year,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunesift.catalogue import MODEL_FEATURES, SEED
 from tunesift.operators.classifiers import Forest, Logistic, TrainingSet
-from tunesift.operators.cleaning import is_complete
+from tunesift.operators.cleaning import drop_incomplete
 from tunesift.operators.evaluation import classification_report, confusion_matrix
 from tunesift.operators.sampling import with_split
 from tunesift.operators.scaling import fit_scales, scaled_vector
@@ -83,7 +83,7 @@ def predict_unknown_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks, artists = read_tracks(spark, data_dir), read_artist_regions(spark, data_dir)
     table = ModelTable.of(tracks, artists)
     model, features = _final_model(table)
-    complete = tracks.where(is_complete(tracks, MODEL_FEATURES))
+    complete = drop_incomplete(tracks, MODEL_FEATURES)
     zoned = with_artist_zone(complete.select("row_id", "id_artist", *MODEL_FEATURES), artists)
     unknown = (
         numeric_features(zoned.where(F.col("zone").isNull()), table.median_year)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunesift.catalogue import MODEL_FEATURES, ZONE_REGIONS
 from tunesift.functions.casts import parse_number
 from tunesift.functions.codes import group_of
-from tunesift.operators.cleaning import is_complete
+from tunesift.operators.cleaning import drop_incomplete, is_complete
 from tunesift.operators.evaluation import classification_report
 from tunesift.operators.joins import lookup
 from tunesift.operators.statistics import summarise
@@ -28,7 +28,7 @@ def _zone() -> Column:
 
 def artist_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro-zone of every artist with a region; null if the region belongs to none."""
-    return read_artist_regions(spark, data_dir).dropna(subset="region").select("*", _zone())
+    return drop_incomplete(read_artist_regions(spark, data_dir)).select("*", _zone())
 
 
 def with_artist_zone(tracks: DataFrame, artists: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class ModelTable:
     @classmethod
     def of(cls, tracks: DataFrame, artists: DataFrame) -> ModelTable:
         """Build the table; a year that isn't a number takes the exact median of the others."""
-        complete = tracks.where(is_complete(tracks, REQUIRED_COLUMNS))
+        complete = drop_incomplete(tracks, REQUIRED_COLUMNS)
         zoned = with_artist_zone(complete.select("row_id", *REQUIRED_COLUMNS), artists)
         kept = numeric_features(zoned.where("has_region"))
         rows = materialize(kept.select("row_id", *MODEL_FEATURES, "zone"))

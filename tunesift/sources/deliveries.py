@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunesift.functions.binding import let
 from tunesift.functions.casts import parse_as
 from tunesift.functions.delimited import (
     detect_delimiter,
+    header_names,
     record_fault,
     split_fields,
     split_records,
     unquote,
-    unquote_leniently,
 )
 from tunesift.sources import schemas
 
@@ -32,7 +33,7 @@ def _split_files(deliveries: DataFrame, keep: Sequence[str], delimiter: str | No
         .select(
             *keep,
             "delimiter",
-            F.transform(split_fields(F.get("lines", 0), mark), unquote_leniently).alias("header"),
+            header_names(F.get("lines", 0), mark).alias("header"),
             F.slice("lines", 2, F.array_size("lines")).alias("records"),
         )
     )
@@ -43,7 +44,8 @@ def file_layouts(deliveries: DataFrame) -> DataFrame:
     mark, width = F.col("delimiter"), F.array_size("header")
 
     def is_broken(record: Column) -> Column:
-        return record_fault(record, split_fields(record, mark), mark, width).isNotNull()
+        fault = let(split_fields(record, mark), lambda fields: record_fault(record, fields, width))
+        return fault.isNotNull()
 
     return _split_files(deliveries, ["file_id"], None).select(
         "file_id",
@@ -95,7 +97,7 @@ def parse_records(
         .withColumns({"width": F.array_size("header"), **indexes})
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("fields", split_fields(record, mark))
-        .withColumn("reason", record_fault(record, F.col("fields"), mark, F.col("width")))
+        .withColumn("reason", record_fault(record, F.col("fields"), F.col("width")))
         .withColumns(values)
         .selectExpr(*keep, "position + 1L AS record_no", "record", "reason", *cells)
     )

@@ -23,7 +23,7 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files of a table, present and future, as a stream."""
     # A file stream wants a folder or a pattern; this pattern also fits a table that is one file.
-    pattern = f"{files.escape_glob(data_dir)}/{{{name}.parquet}}"
+    pattern = f"{files.escape_glob(str(data_dir))}/{{{name}.parquet}}"
     reader = spark.readStream.schema(schemas.ddl(columns))
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
 
