@@ -7,23 +7,36 @@ stream past them, and the task emits only what it learns: a count, a sum or a ne
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunesift.operators.clustering.batches import Batch, concatenate, from_arrow, to_arrow
-from tunesift.session import arrow_schema
+from tunesift.session import arrow_schema, task_slots
 
 # The usual number of residents. Larger blocks mean fewer copies of each visitor in the shuffle,
 # smaller ones fewer needless comparisons.
 BLOCK_ROWS = 4096
 
+# With more blocks than this per core, a task works through several of them in turn.
+_MAX_WAVES = 8
+
 Kernel = Callable[[Batch, Iterator[Batch]], Iterator[Batch]]
 
 
+class _Stretch(NamedTuple):
+    """Consecutive rows that have the same block and the same role."""
+
+    block: int
+    visiting: bool
+    rows: Batch
+
+
 def meet(
     residents: DataFrame,
     visitors: DataFrame | None,
@@ -47,27 +60,30 @@ def meet(
         visiting = visitors.withColumns({**blanks, "_visiting": F.lit(True)})
         rows = rows.unionByName(visiting, allowMissingColumns=True)
 
-    def by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, Batch]]:
-        for batch in batches:
-            staying = batch["_visiting"].false_count
-            for role, part in ((False, batch.slice(0, staying)), (True, batch.slice(staying))):
-                if len(part):
-                    yield role, from_arrow(part.select(columns[role]))
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
+        for batch in filter(len, batches):
+            block, visiting = from_arrow(batch.select(["block", "_visiting"])).values()
+            changes = np.flatnonzero(np.diff(block) | np.diff(visiting)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                own_columns = batch.select(columns[bool(visiting[start])])
+                yield _Stretch(block[start], visiting[start], from_arrow(own_columns[start:end]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roles = groupby(by_role(batches), key=lambda item: item[0])
-        only_visitors, first = next(roles, (True, None))
-        if not only_visitors:
-            block = concatenate(batch for _, batch in first)
-            passing = (batch for _, group in roles for _, batch in group)
-            yield from (to_arrow(result, fields) for result in kernel(block, passing))
+        for _, of_block in groupby(stretches(batches), key=lambda stretch: stretch.block):
+            roles = groupby(of_block, key=lambda stretch: stretch.visiting)
+            only_visitors, first = next(roles)
+            if not only_visitors:
+                staying = concatenate(stretch.rows for stretch in first)
+                passing = (stretch.rows for _, rest in roles for stretch in rest)
+                yield from (to_arrow(result, fields) for result in kernel(staying, passing))
 
-    gathered = rows.repartitionById(n_blocks, F.col("block").cast("int"))
-    return gathered.sortWithinPartitions("_visiting").mapInArrow(run, schema)
+    n_tasks = min(n_blocks, _MAX_WAVES * task_slots(residents.sparkSession))
+    gathered = rows.repartitionById(n_tasks, F.col("block").cast("int"))
+    return gathered.sortWithinPartitions("block", "_visiting").mapInArrow(run, schema)
 
 
-def copied_to(frame: DataFrame, first_block, count: int, stride: int = 1) -> DataFrame:
-    """One copy of each row for ``count`` blocks, starting at the column ``first_block``."""
-    first = F.lit(first_block).cast("int")
+def copied_to(frame: DataFrame, start: Column | int, count: int, stride: int = 1) -> DataFrame:
+    """One copy of each row for ``count`` blocks, ``stride`` apart from block ``start`` on."""
+    first = F.lit(start).cast("int")
     last = first + (count - 1) * stride
     return frame.withColumn("block", F.explode(F.sequence(first, last, F.lit(stride))))

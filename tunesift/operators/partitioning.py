@@ -1,4 +1,4 @@
-"""Keeping all cores busy when the input is small but the work per row is heavy."""
+"""Fitting the number of tasks to the cluster, for very small and for very large inputs."""
 
 from __future__ import annotations
 
@@ -17,6 +17,14 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame if split_count(frame) > slots else frame.repartition(slots, key)
 
 
+def in_few_waves(frame: DataFrame) -> DataFrame:
+    """Let each task read many splits of a large table, without a shuffle.
+
+    Every task sends one sketch per column to a single reducer; this bounds how many it merges.
+    """
+    return frame.coalesce(2 * task_slots(frame.sparkSession))
+
+
 def split_count(frame: DataFrame) -> int:
     """The number of tasks that read a stored table, or a projection of one."""
     return frame.rdd.getNumPartitions()

@@ -17,14 +17,20 @@ def ticket(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
 
 
-def sample_rows(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows drawn without replacement, or all if there are fewer."""
-    return frame.orderBy(ticket(key, seed)).limit(size)
+def sample_about(frame: DataFrame, key: str, chance: Column | float, seed: int) -> DataFrame:
+    """Keep each row with the given ``chance``: those whose tickets are lowest."""
+    return frame.where(ticket(key, seed) / 2.0**64 + 0.5 <= chance)
 
 
-def sample_about(frame: DataFrame, key: str, chance: Column | float, seed: int) -> DataFrame:
-    """Keep each row with the given ``chance``, the same rows however the table is split."""
-    return frame.where(F.shiftrightunsigned(ticket(key, seed), 11) / 2.0**53 < chance)
+def sample_rows(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Exactly ``size`` rows drawn without replacement, or all if there are fewer.
+
+    Only a shortlist is sorted, or every task would send ``size`` rows to the one that picks. Its
+    margin is over ten standard deviations, so the odds of it falling short are below 1e-20.
+    """
+    shortlist = size + 10 * math.sqrt(size) + 100
+    drawn = sample_about(frame, key, shortlist / max(frame.count(), 1), seed)
+    return drawn.orderBy(ticket(key, seed)).limit(size)
 
 
 def _ticket_at_share(tickets: DataFrame, share: Fraction) -> int | None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunesift.functions.casts import finite, whole
 from tunesift.functions.vectors import matrix_literal
+from tunesift.operators.partitioning import in_few_waves
 from tunesift.session import small_table
 
 # A sketch places a quantile to within 1 / SKETCH_ACCURACY of the values it has seen.
@@ -55,7 +56,7 @@ class _Bracket:
 def _values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long form: each cell's column ``index`` and its ``value``, null unless finite."""
     cells = ", ".join(f"{index}, double(`{name}`)" for index, name in enumerate(columns))
-    stacked = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (index, value)")
+    stacked = in_few_waves(frame).selectExpr(f"stack({len(columns)}, {cells}) AS (index, value)")
     return stacked.withColumn("value", finite(F.col("value")))
 
 

@@ -47,7 +47,7 @@ class Version:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back, so that it isn't computed again."""
-        rows.write.parquet(self.path(table))
+        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -27,13 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         current = context.getCheckpointDir()
-        if configured and not (current and urlparse(configured).path in current):
+        if configured and not _lies_in(current or "", configured):
             context.setCheckpointDir(configured)
         elif not current:
             context.setCheckpointDir(_temporary_folder(context.master))
         return context.getCheckpointDir()
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    """Whether a fully qualified ``path`` is in ``folder``, which may lack its scheme and host."""
+    parts = urlparse(folder)
+    return f"{parts.netloc}{parts.path.rstrip('/')}/" in path
+
+
 def _temporary_folder(master: str) -> str:
     if not _LOCAL_MASTER.fullmatch(master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

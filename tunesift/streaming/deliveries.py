@@ -52,13 +52,17 @@ def stream_track_file_ingest(
     loaded = _appended(folder, "loaded_files", "file_name string, digest string, file_id long")
 
     def load(batch: DataFrame, version: Version) -> None:
+        arrived, digest = spread(batch, "file_id"), F.sha2("csv_text", 256).alias("digest")
+        fingerprints = materialize(arrived.select(*_FILE, digest))
         new_files = materialize(
-            batch.groupBy("file_name", F.sha2("csv_text", 256).alias("digest"))
+            fingerprints.groupBy("file_name", "digest")
             .agg(F.min("file_id").alias("file_id"))
             .join(loaded.increments(before=version), ["file_name", "digest"], "left_anti")
         )
-        arrived, new_ids = spread(batch, "file_id"), new_files.select("file_id")
-        files = lookup(arrived, new_ids, ["file_id"], salt_by="file_id", how="inner")
+        # Repeats are the few, so as a rule they can be broadcast and the texts stay in place.
+        repeats = fingerprints.join(new_files, "file_id", "left_anti")
+        marks = repeats.select("file_id", F.lit(True).alias("is_repeat"))
+        files = lookup(arrived, marks, ["file_id"], salt_by="file_id").where("is_repeat IS NULL")
         records = materialize(deliveries.parse_track_records(files, _FILE))
         concurrently(
             spark,

@@ -12,7 +12,7 @@ from tunesift.session import small_table
 from tunesift.sources import files, schemas
 from tunesift.sources.outputs import OutputFolder, Version
 
-MAX_BYTES_PER_BATCH = 512 * 1024**3
+MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 # Every so many batches a keyed table is written in full, which bounds the increments to be read.
 BATCHES_PER_SNAPSHOT = 32
