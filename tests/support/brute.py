@@ -57,12 +57,12 @@ def sse(vectors: np.ndarray, labels: np.ndarray) -> float:
 
 def silhouette_values(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The silhouette of each row."""
+    _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     scores = []
     for row, own in zip(distances(vectors, vectors), labels):
-        companions = (labels == own).sum() - 1
-        inside = row[labels == own].sum() / max(companions, 1)
-        nearest = min(row[labels == other].mean() for other in set(labels) - {own})
-        undefined = companions == 0 or inside == nearest == 0
+        totals = np.bincount(labels, row)
+        inside, nearest = totals[own] / max(sizes[own] - 1, 1), np.delete(totals / sizes, own).min()
+        undefined = sizes[own] == 1 or inside == nearest == 0
         scores.append(0.0 if undefined else (nearest - inside) / max(inside, nearest))
     return np.array(scores)
 

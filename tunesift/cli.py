@@ -31,6 +31,13 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunesift", description=__doc__)
     actions = parser.add_subparsers(dest="action", required=True)
@@ -40,6 +47,14 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the catalogue's tables")
     run.add_argument("--output", help="folder in which to publish the results")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the library's default; may be repeated",
+    )
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 
@@ -55,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tunesift").setLevel(logging.INFO)
-    spark, function = build_session(options.master), available[options.name]
+    spark, function = build_session(options.master, dict(options.conf)), available[options.name]
     if "output_dir" in inspect.signature(function).parameters:
         result = function(spark, options.data, options.output)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunesift.functions.text import SPACE, first_capture, strip
+from tunesift.functions.text import SPACE, first_capture, replace_all, strip
 
 # The three parts of a full title, and the marks of a credit that names several artists.
 TITLE_PATTERN = rf"^(.+?){SPACE}+by{SPACE}+"
@@ -13,6 +13,9 @@ ARTIST_PATTERN = rf" by (.+?)(?:{SPACE}*\(|$)"
 FEATURED_PATTERN = rf"\(Ft\.{SPACE}*(.+?)\){SPACE}*$"
 SEVERAL_ARTISTS_PATTERN = "(?i)&|,| and "
 
+# What stands for an apostrophe in a name: curly quotes, and in the artist list an underscore.
+_APOSTROPHES = "\u2018\u2019_"
+
 
 def title_part(plain_title: Column) -> Column:
     """The text before the first 'by'."""
@@ -41,10 +44,11 @@ def ampersands_to_commas(credit: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """The spelling in which artist names are compared: stripped, lower case, one apostrophe."""
-    return F.translate(F.lower(strip(name)), "\u2018\u2019_", "'''")
+    return replace_all(F.lower(strip(name)), dict.fromkeys(_APOSTROPHES, "'"))
 
 
 def credited_names(credit: Column) -> Column:
     """The distinct name keys in a credit such as 'A, B & C'; empty for null."""
-    items = F.split(F.translate(F.coalesce(credit, F.lit("")), "\u00a0", " "), ",| & ")
+    spaced = replace_all(F.coalesce(credit, F.lit("")), {"\u00a0": " "})
+    items = F.split(spaced, ",| & ")
     return F.array_distinct(F.array_remove(F.transform(items, name_key), ""))

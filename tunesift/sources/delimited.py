@@ -54,9 +54,9 @@ def read_delimited(
 ) -> DataFrame:
     """Read files that share one header into the declared columns.
 
-    Fields may span lines, and cells that aren't of their column's type become null. Such files
-    can't be split or pruned, so they are parsed once into a table in the shared folder. A declared
-    ``row_id`` that they lack numbers the rows from 0, by file name and then position.
+    Fields may span lines. Cells that are absent or not of their column's type become null. Such
+    files can't be split or pruned, so they are parsed once into a table in the shared folder. A
+    declared ``row_id`` that they lack numbers the rows from 0, by file name and then position.
     """
     delimiter = delimiter or sniff_delimiter(spark, path)
     header = spark.read.options(**_DIALECT).csv(path, sep=delimiter, multiLine=True).columns
@@ -72,9 +72,9 @@ def read_delimited(
             "_file",
         )
     )
-    headed = landed.groupBy("_file").agg(F.max("_is_header").alias("has_header"))
-    if stray := headed.where("NOT has_header").first():
-        raise SchemaError(f"{stray[0]} has another header than the other files")
+    headers = landed.groupBy("_file").agg(F.count_if("_is_header").alias("n_headers"))
+    if stray := headers.where("n_headers <> 1").first():
+        raise SchemaError(f"{stray[0]} has another header than the other files, or repeats it")
     rows = landed.where("NOT _is_header")
     if needs_row_id:
         rows = number_across_files(rows, "_file", "_line", "row_id")
