@@ -45,11 +45,6 @@ def squared_distance(left: Column, right: Column) -> Column:
     )
 
 
-def weighted_mean(value: str, weight: str) -> Column:
-    """Aggregate: the mean of one column, weighted by another."""
-    return F.sum(F.col(value) * F.col(weight)) / F.sum(weight)
-
-
 def mean_vector(vector: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of a group's vectors."""
     return vector_to_array(Summarizer.mean(array_to_vector(vector), weight.cast("double")))

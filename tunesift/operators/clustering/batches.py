@@ -22,7 +22,7 @@ Batch = dict[str, np.ndarray]
 State = TypeVar("State")
 
 # No task, and not the application either, merges more partial results than this.
-FAN_IN = 64
+FAN_IN = 32
 
 
 def from_arrow(rows: pa.RecordBatch) -> Batch:
