@@ -103,6 +103,11 @@ def test_placeholders_start_with_a_question_mark_or_end_in_space(spark):
     assert evaluate(spark, text.clear_placeholder, cells) == [None] * 5 + cells[5:]
 
 
+def test_white_space_is_recognised_after_characters_of_any_width(spark):
+    texts = random_texts([*"aà…😀 \x85\u00a0\u2028\u3000\u200b"], longest=3)
+    assert evaluate(spark, text.is_placeholder, texts) == [value[-1:].isspace() for value in texts]
+
+
 def test_credits_are_split_into_comparable_names(spark):
     credits = ["Zox, D\u2019Orz & d_orz", "A&B", " , ", None]
     assert evaluate(spark, titles.credited_names, credits) == [["zox", "d'orz"], ["a&b"], [], []]

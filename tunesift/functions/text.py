@@ -52,7 +52,10 @@ def first_capture(text: Column, pattern: str) -> Column:
 
 def is_placeholder(text: Column) -> Column:
     """Whether a cell starts with '?' or ends in white space, the marks of an unusable value."""
-    return text.startswith("?") | F.substring(text, -1, 1).rlike(SPACE)
+    # Finding the last character walks through the whole text, while the last three bytes, which
+    # are enough for any white space, are at hand.
+    tail = F.substring(text.cast("binary"), -3, 3).cast("string")
+    return text.startswith("?") | tail.rlike(rf"{SPACE}\z")
 
 
 def clear_placeholder(text: Column) -> Column:

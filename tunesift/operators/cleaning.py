@@ -54,13 +54,13 @@ def _narrowest(value: Column, data_type: str) -> Column:
     """Aggregate: the name of the narrowest type that holds all non-null values."""
     if data_type != "string" and data_type not in FLOATING_TYPES:
         return F.lit(data_type)
-    all_whole = F.count(to_whole(value, data_type)) == F.count(value)
-    numeric_type = F.when(all_whole, "bigint").otherwise("double")
+    numeric = F.when(parse_number(value).isNotNull(), value) if data_type == "string" else value
+    whole = F.when(numeric.isNotNull(), to_whole(value, data_type))
+    numeric_type = F.when(F.count(whole) == F.count(value), "bigint").otherwise("double")
     if data_type != "string":
         return numeric_type
-    numeric_text = F.when(parse_number(value).isNotNull(), value)
-    all_numeric = F.count(numeric_text) == F.count(value)
-    varied = F.count_distinct(numeric_text) > MAX_FLAG_VALUES
+    all_numeric = F.count(numeric) == F.count(value)
+    varied = F.count_distinct(numeric) > MAX_FLAG_VALUES
     return F.when(all_numeric & varied, numeric_type).otherwise("string")
 
 
