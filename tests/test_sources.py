@@ -17,6 +17,10 @@ from tunesift.sources.outputs import OutputFolder
 from tunesift.sources.tables import read_artists, read_tracks
 
 
+def _text_table(folder, name):
+    return folder / f"{name}.csv"
+
+
 def _write_csv(path, names, rows, encoding="utf-8", **dialect):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding=encoding) as file:
@@ -31,8 +35,9 @@ def _as_text_keeps_it(value):
 def test_tracks_from_text_files_equal_the_table(spark, data_dir, tmp_path):
     tracks = read_rows(data_dir, "tracks")
     names = [name.replace("_it", "_IT") for name in reversed(schemas.TRACK_SOURCE)]
-    _write_csv(tmp_path / "tracks.csv/b.csv", names, tracks[50:], lineterminator="\r\n")
-    _write_csv(tmp_path / "tracks.csv/a.csv", names, tracks[:50], "utf-8-sig", lineterminator="\n")
+    parts = _text_table(tmp_path, "tracks")
+    _write_csv(parts / "b.csv", names, tracks[50:], lineterminator="\r\n")
+    _write_csv(parts / "a.csv", names, tracks[:50], "utf-8-sig", lineterminator="\n")
     found = read_tracks(spark, str(tmp_path))
     assert dict(found.dtypes) == schemas.TRACKS
     assert_rows(
@@ -47,7 +52,8 @@ def test_tracks_from_text_files_equal_the_table(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("delimiter", [";", ",", "\t", "|"])
 def test_the_delimiter_of_a_text_file_is_detected(spark, sample_dir, tmp_path, delimiter):
     artists = read_rows(sample_dir, "artists")
-    _write_csv(tmp_path / "artists.csv", list(schemas.ARTISTS), artists, delimiter=delimiter)
+    path = _text_table(tmp_path, "artists")
+    _write_csv(path, list(schemas.ARTISTS), artists, delimiter=delimiter)
     assert_rows(read_artists(spark, str(tmp_path)), [artist.values() for artist in artists])
 
 
@@ -63,7 +69,7 @@ def test_blank_lines_are_skipped_and_a_file_with_another_header_is_refused(spark
 def test_a_job_stops_if_a_source_column_is_absent(spark, tmp_path):
     without_bpm = {name: kind for name, kind in schemas.TRACKS.items() if name != "bpm"}
     write_rows(tmp_path / "table/tracks.parquet", without_bpm, [])
-    _write_csv(tmp_path / "text/tracks.csv", list(without_bpm), [])
+    _write_csv(_text_table(tmp_path / "text", "tracks"), list(without_bpm), [])
     for folder in ("table", "text"):
         with pytest.raises(schemas.SchemaError, match="absent columns: bpm"):
             tracks_audit_job(spark, str(tmp_path / folder))
