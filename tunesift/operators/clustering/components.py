@@ -40,10 +40,11 @@ def connected_components(edges: DataFrame, _depth: int = 0) -> DataFrame:
     randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour that
     draws the lowest hash, which removes a steady share of the nodes whatever the graph's shape.
     """
-    largest = edges.groupBy("layer").count().agg(F.max("count")).first()[0] or 0
-    if largest <= MAX_TASK_EDGES:
-        schema = "layer int, node long, root long"
-        return edges.groupBy("layer").applyInArrow(_solve_layer, schema)
+    layers, largest = edges.groupBy("layer").count().agg(F.count("*"), F.max("count")).first()
+    if (largest or 0) <= MAX_TASK_EDGES:
+        # The task that finishes a single small graph can read it without a shuffle.
+        graphs = edges.coalesce(1) if layers == 1 else edges
+        return graphs.groupBy("layer").applyInArrow(_solve_layer, "layer int, node long, root long")
 
     ends = F.array("node", "other")
     hubs = stage(

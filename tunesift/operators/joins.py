@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunesift.storage import stage
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 500_000
-MAX_HOT_KEYS = 500
 
 
 def fits_in(table: DataFrame, max_bytes: int) -> bool:
@@ -38,23 +38,21 @@ def lookup(
     keys = list(keys)
     if fits_in(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
-    salts = _salts_per_key(rows, keys)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression over ``keys`` for the number of parts into which a key's rows are split."""
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_HOT_KEYS)
+    hot = _hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows.join(table.hint("merge"), keys, how)
+    if fits_in(hot, BROADCAST_BYTES):
+        hot = F.broadcast(hot)
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    salted_table = table.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    if not hot:
-        return F.lit(1)
-    entries = ", ".join(f"{key}L, {math.ceil(count / ROWS_PER_SALT)}" for key, count in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
+    joined = salted_rows.join(salted_table.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt", "_salts")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Every key with more rows than one task should join, and the ``_salts`` to split them by."""
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    return stage(rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import re
 import shutil
 import tempfile
@@ -12,6 +13,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunesift.sources.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
@@ -60,11 +63,49 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder.
+    """Compute ``frame`` once into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table has its true size as statistics, which loops of joins need, and
     lets later steps read only some of its columns.
     """
-    path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Workspace(frame.sparkSession).stage(frame)
+
+
+class Workspace:
+    """Staged tables that only one operator needs. Leaving the ``with`` block removes them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.discard(*self._paths)
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once into a new Parquet table in the shared folder."""
+        path = scratch_path(self._spark, "stage")
+        frame.write.parquet(path, compression="zstd")
+        file_system, location = resolve(self._spark, path)
+        file_system.deleteOnExit(location)
+        table = self._spark.read.schema(frame.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that this workspace staged and that nothing will read again."""
+        for table in tables:
+            file_system, location = resolve(self._spark, self._paths.pop(table))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, before the next large one starts.
+
+    Spark does so whenever the application collects its garbage, which can be half an hour away.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
