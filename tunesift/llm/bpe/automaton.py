@@ -16,15 +16,19 @@ get their columns in such an order that these form one interval.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 
 START = 0
 
+_WORD_END = 1
+
 
 class Merge(NamedTuple):
     """The ids of two tokens and of the token that they merge into."""
@@ -43,30 +47,32 @@ class _Refusal(NamedTuple):
 
 
 class TokenAutomaton:
-    """Encodes words whose characters stand for the base symbols in ``symbols``."""
+    """The automaton of a vocabulary's base ``symbols`` and its ``merges``, all as token ids."""
 
-    def __init__(self, symbols: Mapping[str, int], merges: Sequence[Merge]) -> None:
-        spellings = {token: symbol for symbol, token in symbols.items()}
+    def __init__(self, symbols: Sequence[int], merges: Sequence[Merge]) -> None:
+        spellings = {token: chr(place) for place, token in enumerate(symbols, _WORD_END + 1)}
         for left, right, merged in merges:
             if merged in spellings or left not in spellings or right not in spellings:
                 raise ValueError("each merge must make a new token out of two earlier ones")
             spellings[merged] = spellings[left] + spellings[right]
-
-        self._targets = dict.fromkeys(symbols.values(), START)
-        self._columns: dict[int, int] = {}
-        self._rows: list[tuple] = [()] * (len(merges) + 1)
-        middles = self._add_gadgets(merges)
+        self._letters, self._lengths, self._columns, self._targets = np.zeros(
+            (4, max(spellings) + 1), np.int64
+        )
+        self._letters[symbols] = [ord(spellings[symbol]) for symbol in symbols]
+        self._lengths[list(spellings)] = list(map(len, spellings.values()))
+        middles = self._add_gadgets(symbols, merges)
 
         # A merge whose two parts can never stand side by side adds no arc.
-        for (left, right, merged), middle in zip(merges, middles):
-            if left not in spellings or right not in spellings or self.step(middle, right) is None:
+        usable = self.has_arcs(middles, np.array([merge.right for merge in merges], np.int64))
+        for (left, right, merged), applies in zip(merges, usable):
+            if not (applies and left in spellings and right in spellings):
                 del spellings[merged]
-        self._labels = ahocorasick.Automaton()
+        self._labels = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, spelling in spellings.items():
-            self._labels.add_word(spelling, (token, len(spelling)))
+            self._labels.add_word(spelling, token)
         self._labels.make_automaton()
 
-    def _add_gadgets(self, merges: Sequence[Merge]) -> list[int]:
+    def _add_gadgets(self, symbols: Sequence[int], merges: Sequence[Merge]) -> np.ndarray:
         """Apply each merge's gadget, and return the state between its two parts at that time."""
         widths = defaultdict(lambda: 1)
         for left, _, merged in reversed(merges):
@@ -74,63 +80,79 @@ class TokenAutomaton:
 
         # A token's column comes last, after those of the tokens that grow out of it, oldest first.
         free, used = {}, 0
-        for symbol in self._targets:
+        for symbol in symbols:
             free[symbol], used = used, used + widths[symbol]
             self._columns[symbol] = used - 1
 
-        first_targets, refusals, middles = dict(self._targets), defaultdict(list), []
-        for state, (left, right, merged) in enumerate(merges, 1):
-            middles.append(self._targets[left])
-            refusals[left].append(_Refusal(state, free[right], self._columns[right] + 1))
+        chains, middles = defaultdict(list), np.zeros(len(merges) + 1, np.int64)
+        for state, (left, right, merged) in enumerate(merges, START + 1):
+            middles[state] = self._targets[left]
+            chains[left].append(_Refusal(state, free[right], int(self._columns[right]) + 1))
             free[merged], free[left] = free[left], free[left] + widths[merged]
             self._columns[merged] = free[left] - 1
-            self._targets[merged] = first_targets[merged] = self._targets[right]
+            self._targets[merged] = self._targets[right]
             self._targets[left] = state
+        self._tabulate(list(chains.values()), middles, used + 1)
+        return middles[1:]
 
-        for token, chain in refusals.items():
-            row = (*_earliest_refusals(chain, never=len(self._rows)), first_targets[token])
-            for refusal in chain:
-                self._rows[refusal.state] = row
-        return middles
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state that the arc ``token`` leads to from ``state``; None if there is no arc."""
-        column = self._columns[token]
-        while state != START:
-            edges, refused_since, original = self._rows[state]
-            if refused_since[bisect_right(edges, column)] <= state:
-                return None
-            state = original
-        return self._targets[token]
-
-    def encode(self, word: str) -> list[int]:
-        """The labels of the one path that spells ``word``, in time linear in its length.
-
-        Every prefix has one path too, so one state and one last arc per position are enough.
+    def _tabulate(self, chains: list[list[_Refusal]], copied: np.ndarray, width: int) -> None:
+        """Give each chain of states, every one a copy of the last, one row of the table.
+
+        A cell is a run of columns and holds the first state of the chain that lacks them. What the
+        chain's first state inherited is found in the row of its original.
+        """
+        self._rows, self._originals = np.zeros((2, len(copied)), np.int64)
+        cells, refused_since = [], []
+        for row, refusals in enumerate(chains):
+            states = [refusal.state for refusal in refusals]
+            self._rows[states], self._originals[states] = row * width, copied[states[0]]
+            edges = sorted({0, *(edge for _, *interval in refusals for edge in interval)})
+            since = [len(copied)] * len(edges)
+            for state, first, stop in reversed(refusals):
+                low, high = bisect_left(edges, first), bisect_left(edges, stop)
+                since[low:high] = [state] * (high - low)
+            cells += [row * width + edge for edge in edges]
+            refused_since += since
+        self._cells, self._refused_since = np.array(cells), np.array(refused_since)
+
+    def has_arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each state has an arc for its token."""
+        present = np.ones(len(states), bool)
+        asking = np.flatnonzero(states != START)
+        states = states[asking]
+        while len(asking):
+            places = self._rows[states] + self._columns[tokens[asking]]
+            kept = self._refused_since[self._cells.searchsorted(places, "right") - 1] > states
+            present[asking], states = kept, self._originals[states]
+            inherits = kept & (states != START)
+            asking, states = asking[inherits], states[inherits]
+        return present
+
+    def encode(self, symbols: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenize words, given as their symbols in a row and where each stops; returned likewise.
+
+        Every prefix of a word has one path too, so a position needs one state and one last arc.
+        All words advance together, and the work is linear in their length.
         """
-        states, arcs = [START], []
-        for last, arc in self._labels.iter(word):
-            if last == len(arcs):
-                token, length = arc
-                if (target := self.step(states[-length], token)) is not None:
-                    states.append(target)
-                    arcs.append(arc)
-        tokens, end = [], len(word)
-        while end:
-            token, length = arcs[end - 1]
-            tokens.append(token)
-            end -= length
-        return tokens[::-1]
-
-
-def _earliest_refusals(chain: Sequence[_Refusal], never: int) -> tuple[list[int], list[int]]:
-    """One table row for a chain of states, each a copy of the one before.
-
-    Returns column edges and, for each run of columns between them, the first state that lacks it.
-    """
-    edges = sorted({edge for refusal in chain for edge in (refusal.first, refusal.stop)})
-    since = [never] * (len(edges) + 1)
-    for state, first, stop in reversed(chain):
-        low, high = bisect_right(edges, first), bisect_right(edges, stop)
-        since[low:high] = [state] * (high - low)
-    return edges, since
+        starts = stops - np.diff(stops, prepend=0)
+        letters = np.insert(self._letters[symbols], stops, _WORD_END).astype("<u4")
+        found = self._labels.iter(letters.tobytes().decode("utf-32-le"))
+        lasts, labels = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
+        words = np.cumsum(letters == _WORD_END)[lasts]
+        ends = lasts + 1 - words
+        depths = ends - starts[words]
+        origins = np.where(depths == self._lengths[labels], 0, ends - self._lengths[labels])
+
+        states, last_arcs = np.full((2, len(symbols) + 1), START)
+        by_depth = np.argsort(depths)
+        for low, high in pairwise(np.cumsum(np.bincount(depths))):
+            arcs = by_depth[low:high]
+            arcs = arcs[self.has_arcs(states[origins[arcs]], labels[arcs])]
+            states[ends[arcs]], last_arcs[ends[arcs]] = self._targets[labels[arcs]], labels[arcs]
+
+        on_path, places = np.zeros(len(states), bool), stops
+        while (unfinished := places > starts).any():
+            places, starts = places[unfinished], starts[unfinished]
+            on_path[places] = True
+            places = places - self._lengths[last_arcs[places]]
+        return last_arcs[on_path], np.cumsum(on_path)[stops]

@@ -1,6 +1,6 @@
-"""Encoding text columns to token ids and back, for a BPE tokenizer in ``tokenizer.json`` form.
+"""Encoding text columns to token ids and back, for a byte-level BPE ``tokenizer.json``.
 
-The file's own normaliser and pre-tokenizer cut a text into words; the automaton encodes them.
+Texts are cut into words, and the automaton encodes those that a task has not seen lately.
 Both directions are projections without a shuffle.
 """
 
@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import json
 import re
-import struct
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Sequence
 from hashlib import sha256
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.llm.bpe.automaton import Merge, TokenAutomaton
+from tunesift.llm.bpe.splitting import WordSplitter, byte_labels
 from tunesift.llm.rows import PerTask, named, text_of, with_computed
 
-# How many stretches of text, and how many words, a task remembers the tokens of.
-REMEMBERED = 200_000
-
-# A stretch ends only where a plain space follows a visible character, which always ends a word.
-_STRETCH = re.compile(r"\s*+\S*+(?:[^\S ]\s*+\S*+)*+")
+# How many words a task remembers the tokens of, and how many it runs through the automaton at once.
+REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
 
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
@@ -45,51 +43,52 @@ class BpeCodec:
 
     def __init__(self, path: str | Path) -> None:
         source = Path(path).read_text(encoding="utf-8")
-        settings, stages = json.loads(source), tokenizers.Tokenizer.from_str(source)
-        _require_plain_bpe(settings, stages)
-        self._normalizer, self._splitter = stages.normalizer, stages.pre_tokenizer
-        self._decoder = stages.decoder
+        settings, loaded = json.loads(source), tokenizers.Tokenizer.from_str(source)
+        _require_plain_bpe(settings)
+        self._splitter, self._decoder = WordSplitter(settings, loaded), loaded.decoder
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
 
         model = settings["model"]
-        ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         merges = [Merge(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        base = [label for label in ids if len(label.removesuffix(self._suffix)) == 1]
-        self._symbols = {label: chr(place) for place, label in enumerate(base, 1)}
-        self.automaton = TokenAutomaton({self._symbols[x]: ids[x] for x in base}, merges)
+        self._inner_symbols = np.array([ids[label] for label in byte_labels()])
+        self._final_symbols = np.array([ids[label + suffix] for label in byte_labels()])
+        symbols = np.union1d(self._inner_symbols, self._final_symbols)
+        self._automaton = TokenAutomaton(symbols.tolist(), merges)
 
         labels = {token: label for label, token in (ids | self._special).items()}
         self._labels = pa.array([labels.get(token) for token in range(max(labels) + 1)])
 
-    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to their token ids, which remembers the words it saw last."""
+    def encode(self, texts: pa.Array, remembered: dict[str | int, bytes]) -> pa.ListArray:
+        """The token ids of each text. ``remembered`` keeps those of recent words between calls."""
         by_length = sorted(self._special, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-        encode_word = lru_cache(REMEMBERED)(self._encode_word)
-
-        @lru_cache(REMEMBERED)
-        def encode_stretch(stretch: str) -> bytes:
-            if self._normalizer is not None:
-                stretch = self._normalizer.normalize_str(stretch)
-            words = self._splitter.pre_tokenize_str(stretch)
-            return b"".join([encode_word(word) for word, _ in words])
-
-        def encode_text(text: str) -> np.ndarray:
-            packed = [
-                struct.pack("<i", self._special[part])
-                if part in self._special
-                else b"".join(map(encode_stretch, _STRETCH.findall(part)))
-                for part in special.split(text)
-            ]
-            return np.frombuffer(b"".join(packed), "<i4")
-
-        return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.list_(pa.int32()))
-
-    def _encode_word(self, word: str) -> bytes:
-        labels = [*word[:-1], word[-1:] + self._suffix]
-        tokens = self.automaton.encode("".join([self._symbols.get(x, "") for x in labels]))
-        return struct.pack(f"<{len(tokens)}i", *tokens)
+        split_texts = [self._split(special.split(text)) for text in texts.to_pylist()]
+
+        if len(remembered) > REMEMBERED_WORDS:
+            remembered.clear()
+        remembered.update({token: np.int32(token).tobytes() for token in self._special.values()})
+        for words in batched(set().union(*split_texts).difference(remembered), WORDS_AT_ONCE):
+            remembered.update(zip(words, self._encode_words(words)))
+        packed = (b"".join(map(remembered.__getitem__, words)) for words in split_texts)
+        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+
+    def _split(self, parts: list[str]) -> list[str | int]:
+        """Words, and ids for special tokens, from plain text that alternates with such tokens."""
+        words = self._splitter.words(parts[0])
+        for special, plain in batched(parts[1:], 2):
+            words += [self._special[special], *self._splitter.words(plain)]
+        return words
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        spellings = [word.encode() for word in words]
+        data, stops = np.frombuffer(b"".join(spellings), np.uint8), np.cumsum([*map(len, spellings)])
+        symbols = self._inner_symbols[data]
+        symbols[stops - 1] = self._final_symbols[data[stops - 1]]
+        tokens, stops = self._automaton.encode(symbols, stops)
+        packed = tokens.astype(np.int32).tobytes()
+        return [packed[start:stop] for start, stop in pairwise([0, *(4 * stops).tolist()])]
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Emit each id's arc label and join them as the file says. Unknown ids have no label."""
@@ -100,17 +99,16 @@ class BpeCodec:
         rows = pa.ListArray.from_arrays(offsets - missing.searchsorted(offsets), labels.drop_null())
         if self._decoder is None:
             return pc.binary_join(rows, " ")
-        return pa.array([self._decoder.decode(row.as_py()) for row in rows], pa.string())
+        lists = (row.values.to_numpy(zero_copy_only=False).tolist() for row in rows)
+        return pa.array(list(map(self._decoder.decode, lists)), pa.string())
 
 
-def _require_plain_bpe(settings: dict, stages: tokenizers.Tokenizer) -> None:
+def _require_plain_bpe(settings: dict) -> None:
     model, added = settings["model"], settings["added_tokens"]
     used = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
     used += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if any(x[option] for x in added)]
     if model["type"] != "BPE" or used:
         raise ValueError(f"expected a plain BPE tokenizer, not {model['type']} with {used}")
-    if stages.pre_tokenizer is None or len(stages.pre_tokenizer.pre_tokenize_str("a b")) < 2:
-        raise ValueError("the tokenizer must end its words at spaces")
 
 
 def encode(documents: DataFrame, codec: BpeCodec, text_column: str = "text") -> DataFrame:
@@ -118,10 +116,10 @@ def encode(documents: DataFrame, codec: BpeCodec, text_column: str = "text") ->
 
     The text of a special token is encoded as that token; none is added.
     """
-    encoder = PerTask(codec.encoder)
+    remembered = PerTask(dict)
 
     def token_ids(texts: pa.Array) -> list:
-        return [encoder.get()(texts)]
+        return [codec.encode(texts, remembered.get())]
 
     source = text_of(text_column)
     return with_computed(documents, source, "token_ids array<int>", token_ids, drop=[text_column])
@@ -141,10 +139,10 @@ def round_trip(
     Adds ``n_tokens``, ``ids_sha256`` over the ids as little-endian 32-bit integers,
     ``decoded_sha256`` over the decoded text in UTF-8, and with ``keep_ids`` the ``token_ids``.
     """
-    encoder = PerTask(codec.encoder)
+    remembered = PerTask(dict)
 
     def digests(texts: pa.Array) -> list:
-        ids = encoder.get()(texts)
+        ids = codec.encode(texts, remembered.get())
         columns = [
             ids.value_lengths(),
             [sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],
