@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tunesift.llm.bpe.codec import BpeCodec, round_trip
 from tunesift.llm.extraction.main_text import TokenWeights, extract_main_text, self_labelled_pages
+from tunesift.llm.jaccard.join import near_duplicate_classes
+from tunesift.llm.language_model.model import LanguageModel
 from tunesift.llm.mixing import allocate, cyclic_weights, word_count
+from tunesift.llm.rows import text_of
 from tunesift.llm.search.maxscore import quantized, top_k
 from tunesift.llm.search.neighbours import nearest_neighbours
 from tunesift.llm.search.vectors import usable_vectors
+from tunesift.llm.suffixes.dedup import kept_bytes, with_repeated_spans
 from tunesift.llm.toxicity.model import ToxicityModel
 from tunesift.llm.toxicity.training import fit_toxicity, labelled_texts
 from tunesift.llm.urls.model import UrlModel
@@ -95,3 +99,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
     scored = model.score(documents, keep_text=False)
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of six sevenths of the corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(2, 7).alias("held_out")
+    model = LanguageModel.fit(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "perplexity")
+    return model.score(documents).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, *scores)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(documents).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    lengths = F.zip_with("span_starts", "span_stops", lambda start, stop: stop - start)
+    return with_repeated_spans(documents).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_removed"),
+        F.size("span_starts").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )

@@ -103,14 +103,14 @@ class KeyedTexts:
     def __init__(self, documents: DataFrame, id_column: str, text_column: str) -> None:
         ids, text = named(id_column), text_of(text_column)
         self._documents = documents
-        self._unique = documents.agg(F.count("*") == F.count_distinct(ids)).first()[0]
-        self.key = ids.cast("long") if self._unique else F.xxhash64(ids.isNull(), ids, text)
+        self.unique_ids = documents.agg(F.count("*") == F.count_distinct(ids)).first()[0]
+        self.key = ids.cast("long") if self.unique_ids else F.xxhash64(ids.isNull(), ids, text)
         self.rows = documents.select(self.key.alias("key"), text.alias("text"))
 
     @property
     def distinct_rows(self) -> DataFrame:
         """One row of ``key`` and ``text`` per key."""
-        return self.rows if self._unique else self.rows.distinct()
+        return self.rows if self.unique_ids else self.rows.distinct()
 
     def attach(self, results: DataFrame) -> DataFrame:
         """The documents with the other columns of a stored table that has at most a row per key."""

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunesift.llm.arrays import mix
 from tunesift.llm.rows import PerTask, slices, text_of, with_computed
 from tunesift.llm.sampling import bounded_sample
 from tunesift.llm.toxicity.mentions import AIMED, QUOTED, REPORTED, WORD, MentionFinder
 from tunesift.llm.toxicity.model import ToxicityModel
-from tunesift.llm.words import mix, shingle_sets
+from tunesift.llm.words import shingle_sets
 from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, stage
 

@@ -12,20 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, by the finaliser of SplitMix64."""
-    mixed = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
-
-
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order; for hashes, sorting is several times faster than np.unique."""
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+from tunesift.llm.arrays import mix, sorted_distinct
 
 
 class Words(NamedTuple):
