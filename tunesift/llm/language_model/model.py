@@ -27,7 +27,7 @@ from tunesift.llm.rows import KeyedTexts, slices, text_of
 from tunesift.storage import Workspace, release_shuffles, stage
 
 # The unigram restaurant and the restaurants of one-word contexts. A third makes it a trigram model.
-BIGRAM_PRIORS = (Prior(0.7, 100.0), Prior(0.85, 30.0))
+BIGRAM_PRIORS = (Prior(0.7, 100.0), Prior(0.85, 5.0))
 
 # A shard's blocks are told apart by their kind, and those of one kind are ordered by their sender.
 _KINDED_BLOCKS = f"{BLOCKS}, kind string"
@@ -36,11 +36,12 @@ _SCORES = "key long, n_tokens long, n_known long, base_score double, score doubl
 
 @dataclass(frozen=True)
 class Sampling:
-    """The sampler's schedule: ``samples`` rounds of ``sweeps`` sweeps each."""
+    """The sampler's schedule: ``burn_in`` sweeps, then ``samples`` rounds of ``sweeps`` each."""
 
     priors: Sequence[Prior] = BIGRAM_PRIORS
-    samples: int = 2
-    sweeps: int = 4
+    burn_in: int = 2
+    samples: int = 3
+    sweeps: int = 2
     seed: int = 0
 
 
@@ -91,7 +92,7 @@ class LanguageModel:
         def advance(part: int, hierarchy: Hierarchy, totals: np.ndarray, seatings) -> pa.Table:
             rng = np.random.default_rng([sampling.seed, sample, part])
             elsewhere = totals - hierarchy.tally_seatings(seatings)
-            for _ in range(sampling.sweeps):
+            for _ in range(sampling.sweeps + (0 if sample else sampling.burn_in)):
                 seatings = hierarchy.sweep(seatings, elsewhere, sampling.priors, base, rng)
             return pa.concat_tables(
                 _stored(part, kind, number, values[None])

@@ -2,7 +2,7 @@
 
 No machine holds a suffix array of the whole corpus. Texts are cut into pieces that are sharded by
 their anchors, so equal strings always meet in one shard's suffix array. Only descriptions of pieces
-are shuffled at first. A piece whose anchor occurs nowhere else cannot hold a repeat and stays
+are shuffled at first. A piece whose anchor occurs only once cannot hold a repeat and stays
 behind, and equal pieces, which repeat each other in full, are folded into one. An anchor with more
 distinct pieces than a shard should hold has them cut again, by longer anchors.
 """
@@ -22,8 +22,9 @@ from tunesift.functions.binding import let
 from tunesift.llm.rows import KeyedTexts, named, slices, text_of
 from tunesift.llm.suffixes.external import PriorityQueue, SpillStore, Tape
 from tunesift.llm.suffixes.induced import SEPARATOR, sorted_suffixes
-from tunesift.llm.suffixes.pieces import cut_pieces
+from tunesift.llm.suffixes.pieces import cut_pieces, may_repeat_itself
 from tunesift.operators.joins import lookup
+from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, release_shuffles, scratch_path, stage
 
 MIN_REPEAT_BYTES = 400
@@ -34,7 +35,9 @@ SORTER_MEMORY_BYTES = 64 * 1024 * 1024
 
 _BLOCK_BYTES = 128 * 1024
 _SPANS = "key long, start long, stop long"
-_PIECES = "key long, offset long, start long, length long, anchor long, digest long"
+_PIECES = (
+    "key long, offset long, start long, length long, anchor long, digest long, periodic boolean"
+)
 
 
 def with_repeated_spans(
@@ -138,22 +141,25 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
 
 
 def _shared_pieces(texts: DataFrame, window: int, anchor: int, workspace: Workspace) -> DataFrame:
-    """Descriptions of the pieces whose anchor is that of another piece too."""
+    """Descriptions of the pieces that share their anchor with another or may repeat themselves."""
+    schema = arrow_schema(_PIECES)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data", _BLOCK_BYTES):
             data, sizes = _joined(batch["data"])
             starts, lengths, anchors = cut_pieces(data, sizes, window, anchor)
-            extents = zip(starts.tolist(), (starts + lengths).tolist())
-            digests = np.array([xxh3_64_intdigest(data[a:b]) for a, b in extents], np.uint64)
+            contents = [data[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]
+            digests = np.array(list(map(xxh3_64_intdigest, contents)), np.uint64).view(np.int64)
+            periodic = [may_repeat_itself(content, window) for content in contents]
             owners = np.cumsum(sizes).searchsorted(starts, "right")
             keys, offsets = (batch[name].to_numpy()[owners] for name in ("key", "offset"))
             starts = offsets + starts - (np.cumsum(sizes) - sizes)[owners]
-            columns = [keys, offsets, starts, lengths, anchors, digests.view(np.int64)]
-            yield pa.record_batch(columns, ["key", "offset", "start", "length", "anchor", "digest"])
+            columns = [keys, offsets, starts, lengths, anchors, digests, periodic]
+            yield pa.record_batch(columns, schema)
 
     pieces = workspace.stage(texts.where(F.length("data") >= window).mapInArrow(describe, _PIECES))
-    anchors = workspace.stage(pieces.groupBy("anchor").count().where("count > 1").select("anchor"))
+    recurs = ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs")
+    anchors = workspace.stage(pieces.groupBy("anchor").agg(recurs).where("recurs").select("anchor"))
     shared = workspace.stage(lookup(pieces, anchors, ["anchor"], salt_by="key", how="inner"))
     workspace.discard(pieces, anchors)
     return shared

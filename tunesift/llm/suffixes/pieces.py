@@ -57,3 +57,9 @@ def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Piec
     starts = np.repeat(firsts, parts) + numbers * most
     windows = np.minimum(np.repeat(stops, parts) - starts, most)
     return Pieces(starts, windows + window - 1, anchors[starts])
+
+
+def may_repeat_itself(piece: bytes, window: int) -> bool:
+    """Whether two of a piece's windows can be equal: the bytes that all share then occur earlier."""
+    last_window = len(piece) - window
+    return piece.find(piece[last_window:window]) < last_window
