@@ -90,7 +90,9 @@ def test_encoding_and_decoding_match_the_library_and_keep_other_columns(spark, t
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
     codec, library = tokenizer
     lists = [None, [], [None, 500, -1, 10**6, 600]]
-    rows = by_id(decode(small_table(spark, enumerate(lists), "doc_id long, token_ids array<int>"), codec))
+    rows = by_id(
+        decode(small_table(spark, enumerate(lists), "doc_id long, token_ids array<int>"), codec)
+    )
     assert [rows[place]["decoded"] for place in range(3)] == ["", "", library.decode([500, 600])]
 
 

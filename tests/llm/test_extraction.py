@@ -28,17 +28,19 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<aside><p>{CHATTER}</p></aside></main><footer>(c) us</footer>",
     "class names": f"<div id='topMenu'>{LINKS}</div><div class='cookie-bar'><p>We bake.</p></div>"
-    f"<div class='post tag-social'>{BODY}</div><div class='side-col sidebar'><p>{CHATTER}</p></div>",
-    "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div><div>(c) us</div>",
+    f"<div class='post tag-social'>{BODY}</div><div class='col sidebar'><p>{CHATTER}</p></div>",
+    "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div><div>(c) us",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table><center>All rights ours</center>",
     "long comments": f"<article>{BODY}<section id='comments'><article><p>{CHATTER}</p></article>"
     "<form><label>Name</label><textarea><p>Type</p></textarea></form></section></article>",
-    "unnamed comments": f"<article>{BODY}</article><section><h2>3 replies</h2><p>{CHATTER}</section>",
+    "unnamed comments": f"<article>{BODY}</article><section><h2>Talk</h2><p>{CHATTER}</section>",
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{prose(4, 25)}</p></article>",
     "advert inside": "<article>"
     + BODY.replace("</p><p>", "</p><div class='ad-slot'><p>Buy now</p></div><p hidden>No<p>", 1),
-    "own header": "<article>" + BODY.replace("<h1>Big news</h1>", "<header><h1>Big news</h1></header>"),
-    "form around all": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div>{BODY}</div></form>",
+    "own header": "<article>" + BODY.replace(
+        "<h1>Big news</h1>", "<header><h1>Big news</h1></header>"
+    ),
+    "form around all": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div>{BODY}</form>",
     "scripts": f"<TITLE>T</TITLE><script>x = '<p>{CHATTER}</p>'</script><!-- <p>{CHATTER} -->"
     f"<STYLE>p {{}}</STYLE><ARTICLE data-x='a > b'>{BODY}<script>never closed",
 }
@@ -64,7 +66,8 @@ def test_only_the_article_is_left(layout, learned):
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    html = "<article><p> a&amp;lt;b &#233;&#x41;\n\t<b>c</b><i>d</i>&nbsp;e<br>f < g<ul><li>h<li>i</ul>"
+    html = "<article><p> a&amp;lt;b &#233;&#x41;\n\t<b>c</b><i>d</i>&nbsp;e<br>f < g"
+    html += "<ul><li>h<li>i</ul>"
     assert main_text(html, TokenWeights()) == "a&lt;b éA cd e f < g\n\nh\n\ni"
 
 
@@ -86,7 +89,9 @@ def test_labels_teach_which_elements_hold_the_article(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     htmls = [None, "", "<nav>menu</nav>", "plain words", "<p>x</p>", "<p>x</p>"]
-    pages = small_table(spark, [(None, x, "old") for x in htmls], "id long, html string, text string")
+    pages = small_table(
+        spark, [(None, x, "old") for x in htmls], "id long, html string, text string"
+    )
     for table, texts in ((pages, ["", "", "", "plain words", "x", "x"]), (pages.limit(0), [])):
         extracted = extract_main_text(table, TokenWeights.fit(self_labelled_pages(table)))
         assert sorted(row.text for row in extracted.collect()) == texts

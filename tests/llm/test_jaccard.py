@@ -90,7 +90,9 @@ def test_pairs_lose_no_link_between_different_texts(spark, small_tiles):
 
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A B"), (5, "c"), (None, "c"), (None, "d"), (3, None)]
-    table = with_clashing_columns(small_table(spark, rows, DOCUMENTS)).selectExpr("*", "0 n_shingles")
+    table = with_clashing_columns(small_table(spark, rows, DOCUMENTS)).selectExpr(
+        "*", "0 n_shingles"
+    )
     classes = near_duplicate_classes(table).collect()
     assert len(classes) == 7 and all(row[name] == "mine" for row in classes for name in CLASHING)
     expected = {("a b", 1, 5), ("A B", 1, 5), ("c", 1, 5), ("d", 1, None), (None, 0, 3)}

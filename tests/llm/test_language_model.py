@@ -73,7 +73,9 @@ def test_without_sweeps_the_sharded_model_is_interpolated_kneser_ney(spark, monk
     monkeypatch.setattr(grams, "MAX_SHORT_CODES", 20)
     texts = [*ODD_TEXTS, *(prose(seed, 50, 80) for seed in range(60))]
     training, sampling = texts[:50], Sampling(TRIGRAM_PRIORS, burn_in=0, samples=1, sweeps=0)
-    rows = by_id(LanguageModel.fit(documents(spark, training), sampling).score(documents(spark, texts)))
+    rows = by_id(
+        LanguageModel.fit(documents(spark, training), sampling).score(documents(spark, texts))
+    )
 
     levels = [Counter(gram for text in training for gram in _grams(text, 3))]
     for _ in range(2):
@@ -107,7 +109,9 @@ def test_sampled_probabilities_add_up_when_frequent_grams_are_split(spark, monke
 
 def test_odd_rows_are_each_scored(spark):
     texts = [(1, "a b"), (1, "a b"), (1, "c"), (None, "a b"), (None, None), (2, "a b " * 100_000)]
-    table = with_clashing_columns(small_table(spark, texts, DOCUMENTS)).selectExpr("*", "0 AS score")
+    table = with_clashing_columns(small_table(spark, texts, DOCUMENTS)).selectExpr(
+        "*", "0 AS score"
+    )
     rows = LanguageModel.fit(table, Sampling(samples=1)).score(table).collect()
     assert sorted(row.n_tokens for row in rows) == [1, 2, 3, 3, 3, 200_001]
     assert len({round(row.score, 9) for row in rows if row.text == "a b"}) == 1
@@ -128,5 +132,9 @@ def test_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, small_
     rows = by_id(language_model_scores(spark, small_dir))
     _assert_counts(rows, texts, training)
     assert {doc_id for doc_id, row in rows.items() if row["held_out"]} == held_out
-    assert {row["train_tokens"] for row in rows.values()} == {sum(len(_tokens(x)) for x in training)}
-    assert sum(rows[x]["score"] for x in held_out) > 0.97 * sum(rows[x]["base_score"] for x in held_out)
+    assert {row["train_tokens"] for row in rows.values()} == {
+        sum(len(_tokens(x)) for x in training)
+    }
+    assert sum(rows[x]["score"] for x in held_out) > 0.97 * sum(
+        rows[x]["base_score"] for x in held_out
+    )

@@ -15,7 +15,9 @@ SCHEMA = "doc_id long, source string, text string"
 
 
 def _allocated(table, **options):
-    return allocate(table, cyclic_weights(table, SOURCE_WEIGHTS), word_count(F.col("text")), **options)
+    return allocate(
+        table, cyclic_weights(table, SOURCE_WEIGHTS), word_count(F.col("text")), **options
+    )
 
 
 def _assert_exact_budgets(rows):
@@ -34,12 +36,16 @@ def _assert_exact_budgets(rows):
 def test_the_excess_of_small_sources_is_shared_out_until_none_is_left(spark):
     sizes = {"B": 10, "a": 70, "b": 400, "c": 0, "é": 420, None: 100}
     rows = [(place, source, "w " * size) for place, (source, size) in enumerate(sizes.items())]
-    targets = {row.source: row.target for row in _allocated(small_table(spark, rows, SCHEMA)).collect()}
+    targets = {
+        row.source: row.target for row in _allocated(small_table(spark, rows, SCHEMA)).collect()
+    }
     assert targets == pytest.approx({"B": 30, "a": 210, "b": 190, "c": 0, "é": 380, None: 190})
 
 
 def test_budgets_are_met_to_the_word_whatever_the_layout(spark, monkeypatch):
-    rows = [(n, ["hot", "hot", "b", None, f"s{n % 4}"][n % 5], prose(n, n % 40)) for n in range(400)]
+    rows = [
+        (n, ["hot", "hot", "b", None, f"s{n % 4}"][n % 5], prose(n, n % 40)) for n in range(400)
+    ]
     rows += [(None, "b", text) for text in ODD_TEXTS] + rows[:9] + [(999, "hot", "long " * 30_000)]
     table = with_clashing_columns(small_table(spark, rows, SCHEMA)).selectExpr("*", "1 AS taken")
     first = _allocated(table).collect()
@@ -50,12 +56,16 @@ def test_budgets_are_met_to_the_word_whatever_the_layout(spark, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 10)
     again = _allocated(table.repartition(5))
     assert sorted(again.collect(), key=str) == sorted(first, key=str)
-    mixed = take_texts(again).groupBy("source").agg(F.sum(word_count(F.col("text"))), F.max("target"))
+    mixed = take_texts(again).groupBy("source").agg(
+        F.sum(word_count(F.col("text"))), F.max("target")
+    )
     assert all(abs(words - target) <= 0.5 for _, words, target in mixed.collect())
 
 
 def test_the_last_use_of_a_text_is_cut_after_a_word(spark):
-    allocated = _allocated(small_table(spark, [(1, "a", " one\ttwo \n three four ")], SCHEMA), share=1.5)
+    allocated = _allocated(
+        small_table(spark, [(1, "a", " one\ttwo \n three four ")], SCHEMA), share=1.5
+    )
     texts = take_texts(allocated).orderBy("epoch").select("text").collect()
     assert texts == [(" one\ttwo \n three four ",), (" one\ttwo",)]
 
@@ -68,7 +78,11 @@ def test_tables_without_words(spark, rows):
 
 def test_query_mixes_as_many_words_as_the_corpus_has(spark, sample_dir):
     rows = source_mix(spark, sample_dir).collect()
-    sizes = {n: len(words_of(text)) for n, text in stored(sample_dir, "documents", ["doc_id", "text"])}
+    sizes = {
+        n: len(words_of(text)) for n, text in stored(sample_dir, "documents", ["doc_id", "text"])
+    }
     assert {row.doc_id: row.size for row in rows} == sizes
-    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(sizes.values()))
+    assert sum(
+        {row.source: row.target for row in rows}.values()
+    ) == pytest.approx(sum(sizes.values()))
     _assert_exact_budgets(rows)

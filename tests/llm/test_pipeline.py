@@ -16,8 +16,12 @@ PASSAGE = prose(100, 120)
 def _folder(spark, folder, texts):
     rows = [(n, x, None, [None, "a", "b"][n % 3], x and len(x) or 0) for n, x in enumerate(texts)]
     extras = [f"'mine' AS {name}" for name in ("score", "size", "others", "span_starts", "epoch")]
-    small_table(spark, rows, SCHEMA).selectExpr("*", *extras).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, [(1, 0), (None, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    small_table(spark, rows, SCHEMA).selectExpr("*", *extras).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    small_table(
+        spark, [(1, 0), (None, 1)], "doc_id long, toxic int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -44,7 +48,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
         words[row.source] += len(words_of(row.text))
     total = sum(len(words_of(text)) for text in texts.values())
-    assert words == pytest.approx({"a": total * 5 / 8, "b": total * 2 / 8, None: total / 8}, abs=0.5)
+    assert words == pytest.approx(
+        {"a": total * 5 / 8, "b": total * 2 / 8, None: total / 8}, abs=0.5
+    )
     assert sorted(row.doc_id for row in tokenized) == sorted(row.doc_id for row in mixed)
     assert all(row.n_tokens == len(row.token_ids) > 0 and row.size == "mine" for row in tokenized)
 

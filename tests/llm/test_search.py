@@ -44,7 +44,9 @@ def _lists(hits):
 
 
 def _recall(found, truth):
-    return np.mean([len(set(found[query]) & set(best)) / len(best) for query, best in truth.items()])
+    return np.mean(
+        [len(set(found[query]) & set(best)) / len(best) for query, best in truth.items()]
+    )
 
 
 def test_the_hadamard_transform_is_sylvesters_matrix():

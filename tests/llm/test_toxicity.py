@@ -8,7 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING, ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tunesift.llm.queries import read_corpus_table, toxicity_model, toxicity_scores
 from tunesift.llm.toxicity.levenshtein import FuzzyLexicon
 from tunesift.llm.toxicity.mentions import AIMED, QUOTED, REPORTED, MentionFinder
@@ -67,11 +75,19 @@ def test_seed_terms_alone_tell_abuse_from_quotation(spark):
 
 def test_labels_add_terms_and_clear_innocent_neighbours(spark):
     rng = random.Random(0)
-    toxic = [(f"{prose(n, 30)} {rng.choice(['zorblax', 'grumpkin'])} {prose(-n, 9)}", 1) for n in range(60)]
-    clean = [(f"{prose(n, 40)} {rng.choice(['pumpkin', 'closer', 'rumpkin'])}", 0) for n in range(60, 600)]
+    toxic = [
+        (f"{prose(n, 30)} {rng.choice(['zorblax', 'grumpkin'])} {prose(-n, 9)}", 1)
+        for n in range(60)
+    ]
+    clean = [
+        (f"{prose(n, 40)} {rng.choice(['pumpkin', 'closer', 'rumpkin'])}", 0)
+        for n in range(60, 600)
+    ]
     copies = [(f"zorblax {prose(0, 200)} bystander {n}", 1) for n in range(30)]
     model = fit_toxicity(small_table(spark, [*toxic, *clean, *copies, (None, 0)], LABELLED))
-    texts = ["a Zorblax!", "a z0rblax", "fine " * 200_000 + "grumpkin", "rumpkin closer", "bystander"]
+    texts = [
+        "a Zorblax!", "a z0rblax", "fine " * 200_000 + "grumpkin", "rumpkin closer", "bystander"
+    ]
     assert _predictions(spark, model, texts) == [1, 1, 1, 0, 0]
 
     odd = with_clashing_columns(documents(spark, ODD_TEXTS * 2)).selectExpr("*", "9 AS score")
@@ -90,4 +106,6 @@ def test_query_is_accurate_on_held_out_labels(spark, large_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, small_dir):
     texts, labels = (read_corpus_table(spark, small_dir, x) for x in ("documents", "labels"))
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    assert toxicity_model(texts, labels) == toxicity_model(texts, labels.withColumn("toxic", flipped))
+    assert toxicity_model(texts, labels) == toxicity_model(
+        texts, labels.withColumn("toxic", flipped)
+    )

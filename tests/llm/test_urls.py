@@ -62,14 +62,18 @@ def test_lexical_features(spark):
         return spark.range(1).withColumns(lexical_features(F.lit(url).cast("string"))).first()
 
     row = features("http://a-1.aa/b/c/?x=%20&y")
-    assert (row.length, row.host_depth, row.path_depth, row.parameters, row.escapes) == (26, 2, 2, 2, 1)
+    assert (
+        row.length, row.host_depth, row.path_depth, row.parameters, row.escapes
+    ) == (26, 2, 2, 2, 1)
     assert (row.host_digit_ratio, row.host_entropy) == pytest.approx((1 / 6, 1.792481))
     assert not any(features(None))
     assert features("http://" + "ab" * 50_000).host_entropy == 1.0
 
 
 def test_trees_learn_shapes_and_suffixes_and_score_without_python(spark):
-    judged = judge_urls(_labelled(spark, range(1000, 1500)), [], UrlModel.fit(_labelled(spark, range(800))))
+    judged = judge_urls(
+        _labelled(spark, range(1000, 1500)), [], UrlModel.fit(_labelled(spark, range(800)))
+    )
     right = (F.col("verdict") == "block") == F.col("blocked")
     assert judged.agg(F.avg(right.cast("int"))).first()[0] >= 0.98
     plan = judged._jdf.queryExecution().executedPlan().toString()

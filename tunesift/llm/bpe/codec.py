@@ -83,7 +83,9 @@ class BpeCodec:
 
     def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         spellings = [word.encode() for word in words]
-        data, stops = np.frombuffer(b"".join(spellings), np.uint8), np.cumsum([*map(len, spellings)])
+        data, stops = np.frombuffer(b"".join(spellings), np.uint8), np.cumsum(
+            [*map(len, spellings)]
+        )
         symbols = self._inner_symbols[data]
         symbols[stops - 1] = self._final_symbols[data[stops - 1]]
         tokens, stops = self._automaton.encode(symbols, stops)

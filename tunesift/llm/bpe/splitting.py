@@ -66,14 +66,18 @@ class WordSplitter:
         self._library = loaded.normalizer, loaded.pre_tokenizer
         self._bytes = {ord(label): byte for byte, label in enumerate(byte_labels())}
         basic_plane = map(chr, range(0x10000))
-        old = "".join(x for x in basic_plane if unicodedata.ucd_3_2_0.category(x) not in ("Cn", "Cs"))
+        old = "".join(
+            x for x in basic_plane if unicodedata.ucd_3_2_0.category(x) not in ("Cn", "Cs")
+        )
         self._recent = re.compile(f"[^{re.escape(old)}]")
 
     def words(self, text: str) -> list[str]:
         """The normalised words of a text."""
         if self._recent.search(text):
             normalizer, splitter = self._library
-            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            pieces = splitter.pre_tokenize_str(
+                normalizer.normalize_str(text) if normalizer else text
+            )
             return [word.translate(self._bytes).encode("latin-1").decode() for word, _ in pieces]
         for normalize in self._normalizers:
             text = normalize(text)

@@ -37,7 +37,9 @@ def pack(columns: np.ndarray) -> bytes:
     output = [struct.pack("<II", count, length), widths]
     for column, width in zip(values.view(np.uint8).reshape(count, length, 8), widths):
         for plane in column.T[:width]:
-            output += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            output += [
+                stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            ]
     return b"".join([*output, stream.flush()])
 
 
@@ -45,7 +47,9 @@ def unpack(block: bytes) -> np.ndarray:
     """The matrix that ``pack`` compressed."""
     count, length = struct.unpack_from("<II", block)
     widths, payload = block[8 : 8 + count], block[8 + count :]
-    planes = iter(np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(sum(widths), length))
+    planes = iter(
+        np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(sum(widths), length)
+    )
     columns = np.zeros((count, length, 8), np.uint8)
     for column, width in zip(columns, widths):
         for position in range(width):
@@ -88,7 +92,7 @@ class Exchange:
         return mix(keys) % self.parts
 
     def _routes(self, sender: int, destinations: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Each part that a sender must write to on this hop, in order, and which entries go there."""
+        """Each part that a sender writes to on this hop, in order, with its entries."""
         digits = (destinations // self.stride % self.fan_out).astype(np.uint16)
         shares = np.split(np.argsort(digits, kind="stable"), np.cumsum(np.bincount(digits)))
         first = sender - sender // self.stride % self.fan_out * self.stride
@@ -118,7 +122,7 @@ class Exchange:
         return onward.deliver(gathered.mapInArrow(forward, BLOCKS), key_of)
 
     def ask_totals(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Inside a task: contribute ``counts`` for sorted distinct ``keys`` and ask for their sums."""
+        """Inside a task: add ``counts`` to sorted distinct ``keys`` and ask for their sums."""
         return as_blocks(
             sender,
             (

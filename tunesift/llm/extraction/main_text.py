@@ -7,6 +7,7 @@ region with the highest sum is the main text.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -48,7 +49,7 @@ def _feature(token: Token, marked: bool) -> Feature:
 def _expected_share(zone: str, kind: str, name: str) -> float:
     """The share of such tokens that are taken to be article text before any label is seen."""
     if zone != "unmarked":
-        return 0.99 if zone == "article" else 0.0001
+        return 0.999 if zone == "article" else 0.0001
     if kind == "link":
         return 0.9 if name == "h1" else 0.05
     if name in _PROSE_TAGS:
@@ -104,9 +105,14 @@ def _count_sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _labelled_region(page: Page, article_blocks: set[str]) -> tuple[int, int]:
-    """The range of tokens that agrees best with the blocks of a label."""
+    """The range of tokens that agrees best with the blocks of a label, with those blocks' tags."""
     wanted = {block for block, text in page.blocks().items() if text in article_blocks}
-    return best_region(x.words if x.block in wanted else -x.words for x in page.tokens)
+    start, stop = best_region(x.words if x.block in wanted else -x.words for x in page.tokens)
+    if not stop:
+        return 0, 0
+    blocks, last = [token.block for token in page.tokens], page.tokens[stop - 1]
+    start, stop = bisect_left(blocks, blocks[start]), bisect_right(blocks, last.block)
+    return start, stop + any(x.tag == last.element.block for x in page.tokens[stop : stop + 1])
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:

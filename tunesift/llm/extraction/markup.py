@@ -190,7 +190,9 @@ def _marked_article(
 
     def qualifies(element: Element) -> bool:
         share = 0.1 if element.landmark > 1 and element.has_headline else 0.5
-        return bool(element.landmark) and not element.in_furniture and words[element] > share * total
+        return (
+            bool(element.landmark) and not element.in_furniture and words[element] > share * total
+        )
 
     def merit(element: Element) -> tuple:
         return element.landmark, element.has_headline, words[element]

@@ -80,4 +80,6 @@ def cell_members(prefixed: DataFrame, workspace: Workspace) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    return lookup(holders, cells, ["shingle"], salt_by="key", how="inner").drop("shingle").distinct()
+    return (
+        lookup(holders, cells, ["shingle"], salt_by="key", how="inner").drop("shingle").distinct()
+    )

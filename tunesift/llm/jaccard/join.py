@@ -38,7 +38,9 @@ class Similarity:
     threshold: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
+        if self.width < 1 or not isinstance(
+            self.threshold, Fraction
+        ) or not 0 < self.threshold <= 1:
             raise ValueError("expected a positive width and a Fraction above 0, at most 1")
 
 
@@ -56,7 +58,9 @@ def near_duplicate_classes(
     with Workspace(documents.sparkSession) as workspace:
         join = _Join(documents, similarity, id_column, text_column, workspace)
         classed = workspace.stage(join.classes())
-        shared = classed.join(classed.where("key != root").select("root").distinct(), "root", "semi")
+        shared = classed.join(
+            classed.where("key != root").select("root").distinct(), "root", "semi"
+        )
         firsts = workspace.stage(shared.groupBy("root").agg(F.min("id").alias("first")))
         classes = lookup(classed, firsts, ["root"], salt_by="key")
         component = F.coalesce("first", "id").alias("component_id")
@@ -69,7 +73,7 @@ def without_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One document of each class: that with the smallest id, or any one if ids are null or repeat."""
+    """One document of each class: that with the smallest id, or any if ids aren't unique."""
     with Workspace(documents.sparkSession) as workspace:
         join = _Join(documents, similarity, id_column, text_column, workspace)
         mark = unused_name(documents, "_duplicate")
@@ -124,7 +128,9 @@ class _Join:
         texts = lookup(self.keyed.distinct_rows, self._copies, ["key"], salt_by="key")
         originals = texts.where(F.col("original").isNull()).drop("original")
         total = self._digests.agg(F.sum("bytes")).first()[0] or 0
-        self._sets = self._stage(with_prefixes(originals, total, similarity.width, similarity.threshold))
+        self._sets = self._stage(
+            with_prefixes(originals, total, similarity.width, similarity.threshold)
+        )
         release_shuffles(documents.sparkSession)
         self.members = self._stage(cell_members(self._sets, workspace))
 
@@ -139,7 +145,7 @@ class _Join:
         return equals.where("key != original").select("key", "original")
 
     def membership(self) -> DataFrame:
-        """Each ``key`` with its ``id``, its ``n_shingles`` and the ``original`` that stands for it."""
+        """Each ``key`` with ``id``, ``n_shingles`` and the ``original`` that stands for it."""
         rows = lookup(self._digests.select("key", "id"), self._copies, ["key"], salt_by="key")
         rows = rows.withColumn("original", F.coalesce("original", "key"))
         sizes = self._sets.select(F.col("key").alias("original"), "n_shingles")
@@ -181,8 +187,12 @@ class _Join:
 
     def all_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which every two members of a cell meet once, unless both are ``settled``."""
-        settled, open_blocks, all_blocks = F.col("settled"), F.col("open"), F.col("open") + F.col("shut")
-        counts = members.groupBy("cell").agg(_blocks(~settled).alias("open"), _blocks(settled).alias("shut"))
+        settled, open_blocks, all_blocks = (
+            F.col("settled"), F.col("open"), F.col("open") + F.col("shut")
+        )
+        counts = members.groupBy("cell").agg(
+            _blocks(~settled).alias("open"), _blocks(settled).alias("shut")
+        )
         counts = self._stage(counts.where(open_blocks > 0))
         draw = F.xxhash64("key")
         block = F.when(settled, open_blocks + F.pmod(draw, "shut")).otherwise(F.pmod(draw, "open"))
@@ -191,11 +201,13 @@ class _Join:
             lookup(members, counts, ["cell"], salt_by="key", how="inner")
             .withColumn("block", block)
             .withColumn("partner", F.explode(partners))
-            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            .withColumns(
+                {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+            )
         )
 
     def links(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
-        """Join each tile's ``low`` block with its ``high`` one; ``spanning`` skips known classes."""
+        """Join each tile's ``low`` block with its ``high`` one: fully, or just ``spanning``."""
         similarity, names = self._similarity, ["left", "right", "shared", "union"]
 
         def join(tile: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ class Link(NamedTuple):
 
 
 def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The sets' points. The bound is only sharp with few tokens per group, so groups follow size."""
+    """The sets' points. A sharp bound needs few tokens per group, so groups follow size."""
     groups = int(np.clip(np.median([len(tokens) for tokens in sets]), MIN_GROUPS, MAX_GROUPS))
     points = np.array([np.bincount(tokens % groups, minlength=groups) for tokens in sets])
     return points.astype(np.min_scalar_type(points.max()))
@@ -38,13 +38,15 @@ def _packing_order(points: np.ndarray, sizes: np.ndarray, members: np.ndarray) -
     if len(members) <= FAN_OUT:
         return members
     coordinates = np.column_stack([sizes[members] // 8, points[members]])
-    members = members[np.argsort(coordinates[:, np.ptp(coordinates, axis=0).argmax()], kind="stable")]
+    members = members[
+        np.argsort(coordinates[:, np.ptp(coordinates, axis=0).argmax()], kind="stable")
+    ]
     half = 1 << ((len(members) - 1).bit_length() - 1)
     return np.concatenate([_packing_order(points, sizes, x) for x in np.split(members, [half])])
 
 
 class CountTree:
-    """A packed R-tree over the ``members`` of some points. Each node also knows its smallest set."""
+    """A packed R-tree over the ``members`` of some points. Each node knows its smallest set."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> None:
         self.members = _packing_order(points, sizes, members)
@@ -56,7 +58,7 @@ class CountTree:
             self._levels.insert(0, level)
 
     def search(self, point: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
-        """The members, among those that the mask ``wanted`` admits, that the bound can't rule out."""
+        """The members that the mask ``wanted`` admits and the bound can't rule out."""
         size, nodes = point.sum(dtype=np.int64), np.zeros(1, np.int64)
         for corners, smallest in self._levels:
             nodes = (nodes[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()

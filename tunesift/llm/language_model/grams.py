@@ -74,7 +74,7 @@ class Layout:
     exchange: Exchange
 
     def shard_keys(self, entries: np.ndarray) -> np.ndarray:
-        """What decides the shard of n-grams that are followed by a row which tells documents apart."""
+        """What decides the shard of n-grams; the row after them tells documents apart."""
         keys, undecided = entries[0].copy(), np.arange(entries.shape[1])
         for length in range(2, self.order + 2):
             undecided = undecided[among(keys[undecided], self.split)]

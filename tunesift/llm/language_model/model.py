@@ -117,7 +117,9 @@ class LanguageModel:
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 grams, lengths = layout.coding.grams(batch["text"], layout.order)
-                yield from _sent(layout, np.vstack([grams, batch["key"].to_numpy().repeat(lengths)]))
+                yield from _sent(
+                    layout, np.vstack([grams, batch["key"].to_numpy().repeat(lengths)])
+                )
 
         def restore(shard: pa.Table) -> tuple[Hierarchy, np.ndarray, tuple]:
             none = np.empty((layout.order + 1, 0), np.int64)
@@ -134,7 +136,9 @@ class LanguageModel:
         def predict(_part: int, hierarchy: Hierarchy, totals: np.ndarray, state: tuple) -> pa.Table:
             keys, word_counts, samples = state
             probabilities = sum(
-                hierarchy.predict(list(zip(*own)), totals[2 * i : 2 * i + 2], sampling.priors, base)[-1]
+                hierarchy.predict(
+                    list(zip(*own)), totals[2 * i : 2 * i + 2], sampling.priors, base
+                )[-1]
                 for i, own in enumerate(samples)
             )
             words = hierarchy.levels[0]
@@ -147,7 +151,9 @@ class LanguageModel:
 
         keyed = KeyedTexts(documents, id_column, text_column)
         sent = keyed.distinct_rows.mapInArrow(send, BLOCKS)
-        tokens = layout.exchange.deliver(sent, layout.shard_keys).withColumn("kind", F.lit("tokens"))
+        tokens = layout.exchange.deliver(sent, layout.shard_keys).withColumn(
+            "kind", F.lit("tokens")
+        )
         shares = _with_totals(self.blocks.union(tokens), layout, restore, predict, _SCORES)
         sums = (F.sum(name).alias(name) for name in shares.columns[1:])
         scores = stage(shares.groupBy("key").agg(*sums))
@@ -161,7 +167,9 @@ def _count_grams(texts: DataFrame, layout: Layout) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, lengths = layout.coding.grams(batch["text"], layout.order)
-            salts = batch["salt"].to_numpy().repeat(lengths) * among(sequence_keys(grams), layout.split)
+            salts = batch["salt"].to_numpy().repeat(lengths) * among(
+                sequence_keys(grams), layout.split
+            )
             yield from _sent(layout, counted(np.vstack([grams, salts]), np.ones_like(salts)))
 
     def merge(shard: pa.Table) -> pa.Table:
@@ -185,7 +193,9 @@ def _corpus_size(grams: DataFrame, layout: Layout) -> tuple[int, int]:
             yield pa.record_batch(columns, ["tokens", "words", "split"])
 
     with Workspace(grams.sparkSession) as workspace:
-        sizes = workspace.stage(grams.mapInArrow(measure, "tokens long, words long, split array<long>"))
+        sizes = workspace.stage(
+            grams.mapInArrow(measure, "tokens long, words long, split array<long>")
+        )
         tokens, words = sizes.agg(F.sum("tokens"), F.sum("words")).first()
         return tokens or 0, (words or 0) + sizes.select(F.explode("split")).distinct().count()
 

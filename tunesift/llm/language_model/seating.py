@@ -34,12 +34,14 @@ class Seating(NamedTuple):
         return Seating(self._per_dish((sizes > 0).astype(np.int64)), sizes[sizes > 0])
 
     def resized(self, customers: np.ndarray, rng: np.random.Generator) -> Seating:
-        """Let customers come or go, at tables drawn by size, as child restaurants open or close tables."""
+        """Let customers come or go, at tables drawn by size, as child tables open or close."""
         present = self.customers
         dishes = np.repeat(np.arange(len(present)), self.tables)
         filled = np.cumsum(self.sizes) - (np.cumsum(present) - present)[dishes]
         filled = (filled * customers[dishes] + rng.integers(present)[dishes]) // present[dishes]
-        return self._with_sizes(np.diff(filled + (np.cumsum(customers) - customers)[dishes], prepend=0))
+        return self._with_sizes(
+            np.diff(filled + (np.cumsum(customers) - customers)[dishes], prepend=0)
+        )
 
     def reseated(self, discount: float, new_table: np.ndarray, rng: np.random.Generator) -> Seating:
         """One blocked Gibbs step, in which ``new_table`` is each dish's weight of an empty table.

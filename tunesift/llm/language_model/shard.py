@@ -104,7 +104,9 @@ class Hierarchy:
             dishes = np.array(dishes)
             dishes[:, level.split_dishes] = totals[:, level.split_totals]
             restaurants = totals.take(level.restaurants, axis=1)
-            probabilities.append(prior.predict(dishes, restaurants, probabilities[-1])[level.members])
+            probabilities.append(
+                prior.predict(dishes, restaurants, probabilities[-1])[level.members]
+            )
         return probabilities
 
     def sweep(
@@ -121,18 +123,26 @@ class Hierarchy:
         ``strength + discount * tables`` of a new table, and makes its dishes independent.
         """
         totals = elsewhere + self.tally_seatings(seatings)
-        parents = self.predict([(x.customers, x.tables) for x in seatings[:-1]], totals, priors, base)
+        parents = self.predict(
+            [(x.customers, x.tables) for x in seatings[:-1]], totals, priors, base
+        )
         swept: list[Seating] = []
-        for level, seating, prior, parent in reversed(list(zip(self.levels, seatings, priors, parents))):
+        for level, seating, prior, parent in reversed(
+            list(zip(self.levels, seatings, priors, parents))
+        ):
             if swept:
                 seating = seating.resized(level.gather(swept[0].tables), rng)
-            openness = prior.discount * rng.standard_gamma(prior.strength / prior.discount + totals[1])
-            swept.insert(0, seating.reseated(prior.discount, openness[level.restaurants] * parent, rng))
+            openness = prior.discount * rng.standard_gamma(
+                prior.strength / prior.discount + totals[1]
+            )
+            swept.insert(
+                0, seating.reseated(prior.discount, openness[level.restaurants] * parent, rng)
+            )
         return swept
 
 
 def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix's distinct columns in the order of their hashes, and the place of each among them."""
+    """A matrix's distinct columns in the order of their hashes, and each column's place."""
     hashes, places = distinct_places(mix(sequence_keys(matrix)))
     examples = np.empty(len(hashes), np.int64)
     examples[places] = np.arange(len(places))
@@ -140,7 +150,7 @@ def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def counted(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A matrix's distinct columns above their summed counts, grouped by the first row to pack well."""
+    """A matrix's distinct columns above their summed counts, grouped by the first row."""
     distinct, places = _distinct_columns(entries)
     sums = np.bincount(places, counts).astype(np.int64)
     return np.vstack([distinct, sums]).take(sort_order(mix(distinct[0])), axis=1)

@@ -108,11 +108,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.fit(documents.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     scores = ("base_score", "score", "perplexity")
-    return model.score(documents).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, *scores)
+    return model.score(documents).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, *scores
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_classes(documents).select("doc_id", "n_shingles", "component_id")
 

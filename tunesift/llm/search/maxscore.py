@@ -116,7 +116,9 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def search(shard_rows: pa.Table, block: pa.Table) -> pa.Table:
         shard, hits = Shard(shard_rows), [np.empty((3, 0), np.int64)]
-        for query_id, terms, weights in zip(block["id"].to_numpy(), block["terms"], block["weights"]):
+        for query_id, terms, weights in zip(
+            block["id"].to_numpy(), block["terms"], block["weights"]
+        ):
             query = terms.values.to_numpy(), weights.values.to_numpy()
             ids, scores = shard.search(*query, k, query_id)
             hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))

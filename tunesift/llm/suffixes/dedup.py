@@ -103,7 +103,7 @@ def _outside_spans(text: Column, adjust) -> Column:
 
 
 def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Workspace) -> DataFrame:
-    """Ranges that cover all repeated windows of ``data``, which starts at ``offset`` of text ``key``."""
+    """Ranges that cover all repeated windows of ``data``, a text from its ``offset`` on."""
     pieces = _shared_pieces(texts, window, anchor, workspace)
     place = [F.first(name).alias(name) for name in ("key", "offset", "start", "length")]
     variants = workspace.stage(
@@ -129,7 +129,9 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
         found = lookup(texts, wanted, ["key", "offset"], salt_by="key", how="inner")
         return found.selectExpr("key", "start AS offset", data, "anchor")
 
-    fitting, crowded = loads.where(F.col("load") <= SHARD_BYTES), loads.where(F.col("load") > SHARD_BYTES)
+    fitting, crowded = loads.where(F.col("load") <= SHARD_BYTES), loads.where(
+        F.col("load") > SHARD_BYTES
+    )
     if load := fitting.agg(F.sum("load")).first()[0]:
         shards = fetched(fitting).repartition(math.ceil(load / SHARD_BYTES), "anchor")
         ranges = ranges.union(_sorted_shards(shards, window))
@@ -183,7 +185,7 @@ def _sorted_shards(shards: DataFrame, window: int) -> DataFrame:
 def shard_repeats(
     batches: Iterable[pa.RecordBatch], window: int, store: SpillStore
 ) -> Iterator[pa.RecordBatch]:
-    """The ranges of a shard's pieces whose suffixes share a window with a neighbour in the array."""
+    """The ranges of a shard's pieces whose suffixes share a window with their neighbours."""
     origins, repeated = PriorityQueue(store, 3), PriorityQueue(store, 1)
 
     def blocks() -> Iterator[np.ndarray]:
@@ -193,7 +195,9 @@ def shard_repeats(
             firsts = written + np.cumsum(sizes + 1) - sizes - 1
             origins.push(np.stack([firsts, batch["key"].to_numpy(), batch["offset"].to_numpy()]))
             written += len(data) + len(sizes)
-            yield np.insert(np.frombuffer(data, np.uint8) + np.uint16(1), np.cumsum(sizes), SEPARATOR)
+            yield np.insert(
+                np.frombuffer(data, np.uint8) + np.uint16(1), np.cumsum(sizes), SEPARATOR
+            )
 
     text = Tape(store, blocks())
     last_position, last_matched = -1, False
@@ -211,4 +215,6 @@ def shard_repeats(
         starts, stops = windows[opens], windows[np.roll(opens, -1)] + window
         owners = firsts.searchsorted(starts, "right") - 1
         shift = offsets[owners] - firsts[owners]
-        yield pa.record_batch([keys[owners], starts + shift, stops + shift], ["key", "start", "stop"])
+        yield pa.record_batch(
+            [keys[owners], starts + shift, stops + shift], ["key", "start", "stop"]
+        )

@@ -123,7 +123,7 @@ class Tape:
                 yield int(self._starts[number] + start), page[start:stop]
 
     def take(self, positions: np.ndarray, *, windows: bool = False) -> np.ndarray:
-        """The values at some positions, or the ``WINDOW`` values from each on; a page is read once."""
+        """The values at some positions, or the ``WINDOW`` values from each on, page by page."""
 
         def read(number: int, places: np.ndarray) -> np.ndarray:
             page = self._page(number)
@@ -132,7 +132,9 @@ class Tape:
         if len(self._pages) == 1 or not len(positions):
             return read(0, positions)
         pages = self._starts.searchsorted(positions, "right") - 1
-        values = np.concatenate([read(x, positions[pages == x] - self._starts[x]) for x in np.unique(pages)])
+        values = np.concatenate(
+            [read(x, positions[pages == x] - self._starts[x]) for x in np.unique(pages)]
+        )
         values[np.argsort(pages, kind="stable")] = values.copy()
         return values
 

@@ -36,7 +36,9 @@ def sorted_suffixes(text: Tape, alphabet: int, max_prefix: int = 0) -> Iterator[
     """
     order = _sorted_lms(text, alphabet)
     if max_prefix:
-        seeds, carrier = _with_prefixes(text, order, max_prefix), lambda: _Prefixes(text, alphabet, max_prefix)
+        seeds, carrier = _with_prefixes(text, order, max_prefix), lambda: _Prefixes(
+            text, alphabet, max_prefix
+        )
     else:
         seeds, carrier = (Suffixes(x, np.zeros_like(x)) for x in order), _Nothing
     for _, *suffixes in _Induction(text, alphabet, carrier).run(seeds):
@@ -115,7 +117,7 @@ class _Nothing:
         return carried
 
     def pass_on(self, values: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """What the tuples carry that the ``inducers`` among them add to the buckets of ``symbols``."""
+        """What the ``inducers`` among them hand to their predecessors, which are ``symbols``."""
         return values[inducers]
 
 
@@ -151,7 +153,9 @@ class _Prefixes(_Nothing):
         before, self._last = tuples[:, :-1], tuples[:, -1:]
         shared = np.where(buckets & 1, before[2], carried)
         if len(first := np.flatnonzero(buckets != before[0])):
-            shared[first] = common_prefixes(self._text, positions[first], before[1][first], self._limit)
+            shared[first] = common_prefixes(
+                self._text, positions[first], before[1][first], self._limit
+            )
         return shared
 
     def pass_on(self, values: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -163,7 +167,9 @@ class _Prefixes(_Nothing):
         last = np.roll(first, -1) - 1
 
         least = np.roll(np.minimum.reduceat(values, inducers + 1), 1)
-        least[first] = np.minimum(earlier[symbols[first]], np.minimum.accumulate(values)[inducers[first]])
+        least[first] = np.minimum(
+            earlier[symbols[first]], np.minimum.accumulate(values)[inducers[first]]
+        )
         self._least_since[symbols[last]] = np.minimum.accumulate(values[::-1])[-2 - inducers[last]]
         carried = np.empty_like(order)
         carried[order] = np.minimum(least + 1, self._limit)
@@ -185,7 +191,9 @@ class _Induction:
 
     def run(self, seeds: Iterable[Suffixes]) -> Iterator[np.ndarray]:
         """From LMS suffixes in descending order: all suffixes likewise, led by an LMS flag."""
-        ascending, descending = PriorityQueue(self._text.store, 3), PriorityQueue(self._text.store, 3)
+        ascending, descending = PriorityQueue(self._text.store, 3), PriorityQueue(
+            self._text.store, 3
+        )
         self._seed(ascending, seeds, False)
         for start, block in self._text.blocks():
             ends = start + np.flatnonzero(block == SEPARATOR)
@@ -219,16 +227,22 @@ class _Induction:
             earliest = np.minimum.accumulate(np.where(induces, targets, buckets[-1]))
             size = 1 + np.count_nonzero(buckets[1:] <= earliest[:-1])
             queue.discard_below(tuples[0, size - 1] + 1)
-            buckets, positions, inducers = buckets[:size], positions[:size], induces[:size].nonzero()[0]
+            buckets, positions, inducers = (
+                buckets[:size], positions[:size], induces[:size].nonzero()[0]
+            )
 
             values = carrier.settle(buckets, positions, tuples[2, :size])
             keys = targets[inducers] << self._rank_bits | rank + inducers
             carried = carrier.pass_on(values, inducers, symbols[inducers])
             queue.push(np.array([keys, positions[inducers] - 1, carried]))
-            rank, lookahead = rank + size, min(2 * size + lookahead // 4 + 32, self._text.store.batch_rows)
+            rank, lookahead = rank + size, min(
+                2 * size + lookahead // 4 + 32, self._text.store.batch_rows
+            )
 
             induced = buckets & 1 == 0
-            yield induced & (preceded > induces)[:size] if descending else induced, positions, values
+            yield induced & (
+                preceded > induces
+            )[:size] if descending else induced, positions, values
 
     def _in_batches(self, pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
         pending, size = [], 0

@@ -60,6 +60,6 @@ def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Piec
 
 
 def may_repeat_itself(piece: bytes, window: int) -> bool:
-    """Whether two of a piece's windows can be equal: the bytes that all share then occur earlier."""
+    """Whether two of a piece's windows can be equal: what all share then occurs earlier too."""
     last_window = len(piece) - window
     return piece.find(piece[last_window:window]) < last_window

@@ -26,7 +26,9 @@ _REPORTING_WORDS = frozenset(
 )
 _ADDRESSING_WORDS = frozenset("you your yourself dich bist vous toi eres usted".split())
 
-_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(:])["'](?=\S))(?:[^"”“»’']|(?<=\w)['’](?=\w))*+\Z""")
+_OPEN_QUOTE = re.compile(
+    r"""(?:[“„«‘]|(?<![^\s(:])["'](?=\S))(?:[^"”“»’']|(?<=\w)['’](?=\w))*+\Z"""
+)
 _CLOSING_QUOTE = re.compile(r"""["”“»]|['’](?!\w)""")
 
 

@@ -40,7 +40,7 @@ _WORD_COUNTS = "word string, toxic long, total long"
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, max_documents: int = MAX_LABELLED_DOCUMENTS
 ) -> DataFrame:
-    """The ``text`` for at most ``max_documents`` rows of ``doc_id`` and ``toxic``, without a shuffle."""
+    """The ``text`` for at most ``max_documents`` rows of ``doc_id`` and ``toxic``."""
     known = labels.select("doc_id", "toxic").dropna()
     sample = stage(bounded_sample(known, max_documents, F.xxhash64("doc_id", "toxic")))
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -79,7 +79,7 @@ def fit_toxicity(
 def _copies(sample: DataFrame) -> DataFrame:
     """Examples that share a MinHash band with an earlier one of their label.
 
-    Copies are no independent evidence: every rare word of a much copied toxic text would look toxic.
+    Copies are no independent evidence: each rare word of a much copied insult would look toxic.
     """
 
     def bands(texts: pa.Array) -> list:

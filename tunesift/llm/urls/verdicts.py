@@ -32,7 +32,7 @@ def label_by_host_words(
 ) -> DataFrame:
     """Seed labels for a crawl that has none: ``blocked`` if a word of the host is listed.
 
-    The model never sees the words, only the shape of the URL, so it also finds unlisted look-alikes.
+    The model sees only the shape of a URL, not the words, so it also finds unlisted look-alikes.
     """
     url = named(url_column)
     listed = F.lit(list(words)).cast("array<string>")

@@ -16,7 +16,7 @@ from tunesift.llm.arrays import mix, sorted_distinct
 
 
 class Words(NamedTuple):
-    """All words of some texts, as ``places`` in a ``vocabulary`` of hashes, and each text's count."""
+    """The words of texts, as ``places`` in a ``vocabulary`` of hashes, and each text's count."""
 
     vocabulary: np.ndarray
     places: np.ndarray
