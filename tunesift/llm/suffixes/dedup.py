@@ -21,15 +21,21 @@ from xxhash import xxh3_64_intdigest
 from tunesift.functions.binding import let
 from tunesift.llm.rows import KeyedTexts, named, slices, text_of
 from tunesift.llm.suffixes.external import PriorityQueue, SpillStore, Tape
-from tunesift.llm.suffixes.induced import SEPARATOR, sorted_suffixes
-from tunesift.llm.suffixes.pieces import cut_pieces, may_repeat_itself
+from tunesift.llm.suffixes.induced import sorted_suffixes
+from tunesift.llm.suffixes.pieces import (
+    ALPHABET,
+    HASH_SYMBOLS,
+    contract_pieces,
+    cut_pieces,
+    may_repeat_itself,
+)
 from tunesift.operators.joins import lookup
 from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, release_shuffles, scratch_path, stage
 
 MIN_REPEAT_BYTES = 400
 
-SHARD_BYTES = 3 * 1024 * 1024
+SHARD_SYMBOLS = 2_500_000
 # What a task's tapes and queues may hold in memory before they spill to the shared folder.
 SORTER_MEMORY_BYTES = 64 * 1024 * 1024
 
@@ -56,7 +62,7 @@ def with_repeated_spans(
     data = F.col("text").cast("binary").alias("data")
     texts = keyed.rows.select("key", F.lit(0).cast("long").alias("offset"), data)
     with Workspace(documents.sparkSession) as workspace:
-        spans = _repeated_ranges(texts, min_bytes, math.ceil(min_bytes / 3), workspace)
+        spans = _repeated_ranges(texts, min_bytes, math.ceil(min_bytes * 2 / 3), workspace)
         edges = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop"))
         merged = spans.groupBy("key").agg(*edges).selectExpr(
             "key",
@@ -115,9 +121,10 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
     )
 
     # Sorting can only tell something new about a piece that has no copy.
+    symbols = F.col("length") - anchor + HASH_SYMBOLS
     loads = workspace.stage(
         variants.groupBy("anchor")
-        .agg(F.sum("length").alias("load"), F.min("copies").alias("fewest"))
+        .agg(F.sum(symbols).alias("load"), F.min("copies").alias("fewest"))
         .where("fewest = 1")
         .drop("fewest")
     )
@@ -129,12 +136,12 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
         found = lookup(texts, wanted, ["key", "offset"], salt_by="key", how="inner")
         return found.selectExpr("key", "start AS offset", data, "anchor")
 
-    fitting, crowded = loads.where(F.col("load") <= SHARD_BYTES), loads.where(
-        F.col("load") > SHARD_BYTES
+    fitting, crowded = loads.where(F.col("load") <= SHARD_SYMBOLS), loads.where(
+        F.col("load") > SHARD_SYMBOLS
     )
     if load := fitting.agg(F.sum("load")).first()[0]:
-        shards = fetched(fitting).repartition(math.ceil(load / SHARD_BYTES), "anchor")
-        ranges = ranges.union(_sorted_shards(shards, window))
+        shards = fetched(fitting).repartition(math.ceil(load / SHARD_SYMBOLS), "anchor")
+        ranges = ranges.union(_sorted_shards(shards, window, anchor))
     if not crowded.isEmpty():
         longer = window - (window - anchor) // 4
         again = workspace.stage(fetched(crowded).drop("anchor"))
@@ -172,18 +179,18 @@ def _joined(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return b"".join(items), np.fromiter(map(len, items), np.int64, len(items))
 
 
-def _sorted_shards(shards: DataFrame, window: int) -> DataFrame:
+def _sorted_shards(shards: DataFrame, window: int, anchor: int) -> DataFrame:
     folder, memory = scratch_path(shards.sparkSession, "suffix-sort"), SORTER_MEMORY_BYTES
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with SpillStore(folder, memory) as store:
-            yield from shard_repeats(batches, window, store)
+            yield from shard_repeats(batches, window, anchor, store)
 
     return shards.mapInArrow(sort, _SPANS)
 
 
 def shard_repeats(
-    batches: Iterable[pa.RecordBatch], window: int, store: SpillStore
+    batches: Iterable[pa.RecordBatch], window: int, anchor: int, store: SpillStore
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of a shard's pieces whose suffixes share a window with their neighbours."""
     origins, repeated = PriorityQueue(store, 3), PriorityQueue(store, 1)
@@ -191,18 +198,17 @@ def shard_repeats(
     def blocks() -> Iterator[np.ndarray]:
         written = 0
         for batch in slices(batches, "data", min(_BLOCK_BYTES, 4 * store.batch_rows)):
-            data, sizes = _joined(batch["data"])
-            firsts = written + np.cumsum(sizes + 1) - sizes - 1
-            origins.push(np.stack([firsts, batch["key"].to_numpy(), batch["offset"].to_numpy()]))
-            written += len(data) + len(sizes)
-            yield np.insert(
-                np.frombuffer(data, np.uint8) + np.uint16(1), np.cumsum(sizes), SEPARATOR
-            )
-
-    text = Tape(store, blocks())
+            pieces = *_joined(batch["data"]), batch["anchor"].to_numpy()
+            symbols, firsts, owners, offsets = contract_pieces(*pieces, window, anchor)
+            keys, starts = (batch[name].to_numpy()[owners] for name in ("key", "offset"))
+            origins.push(np.stack([written + firsts, keys, starts + offsets]))
+            written += len(symbols)
+            yield symbols
+
+    text, contracted = Tape(store, blocks()), window - anchor + HASH_SYMBOLS
     last_position, last_matched = -1, False
-    for positions, shared in sorted_suffixes(text, alphabet=257, max_prefix=window):
-        matched = shared >= window
+    for positions, shared in sorted_suffixes(text, ALPHABET, max_prefix=contracted):
+        matched = shared >= contracted
         if matched[0] and not last_matched:
             repeated.push(np.array([[last_position]]))
         repeated.push(positions[None, matched | np.append(matched[1:], False)])

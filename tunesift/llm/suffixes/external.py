@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem
 
 from tunesift.llm.arrays import sort_order
@@ -127,7 +126,11 @@ class Tape:
 
         def read(number: int, places: np.ndarray) -> np.ndarray:
             page = self._page(number)
-            return sliding_window_view(page, WINDOW)[places] if windows else page.take(places)
+            if not windows:
+                return page.take(places)
+            item = f"V{WINDOW * page.itemsize}"
+            overlapping = np.ndarray(len(page) - WINDOW + 1, item, page, strides=page.itemsize)
+            return overlapping[places].view(page.dtype).reshape(-1, WINDOW)
 
         if len(self._pages) == 1 or not len(positions):
             return read(0, positions)

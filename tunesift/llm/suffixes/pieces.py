@@ -11,6 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tunesift.llm.suffixes.induced import SEPARATOR
+
+# A contracted text has the separator, a symbol for each byte, and one for each byte of a hash.
+ALPHABET = 513
+HASH_SYMBOLS = 8
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -22,24 +28,41 @@ class Pieces(NamedTuple):
     anchors: np.ndarray
 
 
+class Contracted(NamedTuple):
+    """Stretches of ``symbols``: where each begins, and its first window's piece and byte in it."""
+
+    symbols: np.ndarray
+    firsts: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+
+
+def _counting_up(lengths: np.ndarray) -> np.ndarray:
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIER
     values ^= values >> np.uint64(32)
     return values
 
 
-def _window_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
-    """The anchor of the window at each position. Hashes, then minima, grow by doubling."""
-    covered = 8 if anchor >= 8 else 1
+def _substring_hashes(data: bytes, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from each position on, built up by doubling."""
+    covered = 8 if length >= 8 else 1
     values = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1).astype(np.uint64)
-    while covered < anchor:
-        step = min(covered, anchor - covered)
+    while covered < length:
+        step = min(covered, length - covered)
         values, covered = _scrambled(values[:-step]) + values[step:], covered + step
-    values = _scrambled(values)
+    return _scrambled(values).view(np.int64)
+
+
+def _window_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
+    values, covered = _substring_hashes(data, anchor), anchor
     while covered < window:
         step = min(covered - anchor + 1, window - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values.view(np.int64)
+    return values
 
 
 def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Pieces:
@@ -53,8 +76,7 @@ def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Piec
     # Periodic text keeps its anchor for ever; cutting it evenly gives short pieces that repeat.
     most = window - anchor + 1
     parts = (stops - firsts - 1) // most + 1
-    numbers = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(firsts, parts) + numbers * most
+    starts = np.repeat(firsts, parts) + _counting_up(parts) * most
     windows = np.minimum(np.repeat(stops, parts) - starts, most)
     return Pieces(starts, windows + window - 1, anchors[starts])
 
@@ -63,3 +85,30 @@ def may_repeat_itself(piece: bytes, window: int) -> bool:
     """Whether two of a piece's windows can be equal: what all share then occurs earlier too."""
     last_window = len(piece) - window
     return piece.find(piece[last_window:window]) < last_window
+
+
+def contract_pieces(
+    data: bytes, sizes: np.ndarray, anchors: np.ndarray, window: int, anchor: int
+) -> Contracted:
+    """Rewrite pieces so that in every window the first anchor is replaced by its hash.
+
+    The windows that meet in a group all hold the same anchor, so sorting its bytes would tell
+    nothing. Two windows are equal if their shorter, contracted forms are.
+    """
+    hashes, ends = _substring_hashes(data, anchor), np.cumsum(sizes)
+    places = np.flatnonzero(hashes == anchors.repeat(sizes)[: len(hashes)])
+    places = places[places + anchor <= ends[ends.searchsorted(places, "right")]]
+    owners = ends.searchsorted(places, "right")
+    starts = np.maximum((ends - sizes)[owners], np.append(0, places[:-1] + 1))
+    windows = np.minimum(places, ends[owners] - window) - starts + 1
+    places, owners, starts, windows = (x[windows > 0] for x in (places, owners, starts, windows))
+
+    skipped, left = anchor - HASH_SYMBOLS, places - starts
+    lengths = windows + window - skipped
+    firsts, steps = np.cumsum(lengths) - lengths, _counting_up(lengths)
+    sources = starts.repeat(lengths) + steps + skipped * (steps >= left.repeat(lengths))
+    symbols = np.frombuffer(data, np.uint8).take(sources, mode="clip") + np.uint16(1)
+    hash_bytes = anchors[owners].view(np.uint8).reshape(-1, HASH_SYMBOLS)
+    symbols[(firsts + left)[:, None] + np.arange(HASH_SYMBOLS)] = hash_bytes + np.uint16(257)
+    symbols[firsts + lengths - 1] = SEPARATOR
+    return Contracted(symbols, firsts, owners, starts - (ends - sizes)[owners])
