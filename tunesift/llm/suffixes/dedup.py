@@ -21,14 +21,8 @@ from xxhash import xxh3_64_intdigest
 from tunesift.functions.binding import let
 from tunesift.llm.rows import KeyedTexts, named, slices, text_of
 from tunesift.llm.suffixes.external import PriorityQueue, SpillStore, Tape
-from tunesift.llm.suffixes.induced import sorted_suffixes
-from tunesift.llm.suffixes.pieces import (
-    ALPHABET,
-    HASH_SYMBOLS,
-    contract_pieces,
-    cut_pieces,
-    may_repeat_itself,
-)
+from tunesift.llm.suffixes.induced import SEPARATOR, sorted_suffixes
+from tunesift.llm.suffixes.pieces import ALPHABET, HASH_SYMBOLS, contract_pieces, cut_pieces
 from tunesift.operators.joins import lookup
 from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, release_shuffles, scratch_path, stage
@@ -41,9 +35,7 @@ SORTER_MEMORY_BYTES = 64 * 1024 * 1024
 
 _BLOCK_BYTES = 128 * 1024
 _SPANS = "key long, start long, stop long"
-_PIECES = (
-    "key long, offset long, start long, length long, anchor long, digest long, periodic boolean"
-)
+_PIECES = "key long, offset long, start long, length long, anchor long, digest long"
 
 
 def with_repeated_spans(
@@ -150,25 +142,23 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
 
 
 def _shared_pieces(texts: DataFrame, window: int, anchor: int, workspace: Workspace) -> DataFrame:
-    """Descriptions of the pieces that share their anchor with another or may repeat themselves."""
+    """Descriptions of the pieces that share their anchor with another piece."""
     schema = arrow_schema(_PIECES)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data", _BLOCK_BYTES):
             data, sizes = _joined(batch["data"])
             starts, lengths, anchors = cut_pieces(data, sizes, window, anchor)
-            contents = [data[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]
-            digests = np.array(list(map(xxh3_64_intdigest, contents)), np.uint64).view(np.int64)
-            periodic = [may_repeat_itself(content, window) for content in contents]
+            contents = (data[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist()))
+            digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
             owners = np.cumsum(sizes).searchsorted(starts, "right")
             keys, offsets = (batch[name].to_numpy()[owners] for name in ("key", "offset"))
             starts = offsets + starts - (np.cumsum(sizes) - sizes)[owners]
-            columns = [keys, offsets, starts, lengths, anchors, digests, periodic]
+            columns = [keys, offsets, starts, lengths, anchors, digests]
             yield pa.record_batch(columns, schema)
 
     pieces = workspace.stage(texts.where(F.length("data") >= window).mapInArrow(describe, _PIECES))
-    recurs = ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs")
-    anchors = workspace.stage(pieces.groupBy("anchor").agg(recurs).where("recurs").select("anchor"))
+    anchors = workspace.stage(pieces.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = workspace.stage(lookup(pieces, anchors, ["anchor"], salt_by="key", how="inner"))
     workspace.discard(pieces, anchors)
     return shared
@@ -198,10 +188,9 @@ def shard_repeats(
     def blocks() -> Iterator[np.ndarray]:
         written = 0
         for batch in slices(batches, "data", min(_BLOCK_BYTES, 4 * store.batch_rows)):
-            pieces = *_joined(batch["data"]), batch["anchor"].to_numpy()
-            symbols, firsts, owners, offsets = contract_pieces(*pieces, window, anchor)
-            keys, starts = (batch[name].to_numpy()[owners] for name in ("key", "offset"))
-            origins.push(np.stack([written + firsts, keys, starts + offsets]))
+            symbols = contract_pieces(*_joined(batch["data"]), batch["anchor"].to_numpy(), anchor)
+            firsts = written + np.flatnonzero(np.roll(symbols, 1) == SEPARATOR)
+            origins.push(np.stack([firsts, batch["key"].to_numpy(), batch["offset"].to_numpy()]))
             written += len(symbols)
             yield symbols
 

@@ -17,6 +17,7 @@ WINDOW = 32
 
 _NO_LIMIT = np.iinfo(np.int64).max
 _BLOCKS_PER_BATCH = 64
+_BLOCKS_PER_SECTION = 12
 
 
 class Stored:
@@ -174,31 +175,39 @@ class PriorityQueue:
             tuples = tuples.compress(~near, axis=1)
         self._far.append(tuples)
         self._far_count += tuples.shape[1]
-        if self._far_count >= self._store.batch_rows:
+        if self._far_count >= 2 * self._store.batch_rows:
             self._store_far()
 
     def _store_far(self) -> None:
-        far, self._far, self._far_count = self._far, [], 0
-        self._store_run(_merged([self._none, *far]))
-
-    def _store_run(self, run: np.ndarray) -> None:
-        length, step = run.shape[1], self._store.batch_rows // _BLOCKS_PER_BATCH
-        stored = self._store.put(run)
-        for start, key in zip(range(0, length, step), run[0, ::step].tolist()):
-            block = key, next(self._serial), stored, start, min(start + step, length)
-            heapq.heappush(self._blocks, block)
+        """Sort the far tuples into a run, stored in sections so that it is freed as it is read."""
+        run, self._far, self._far_count = _merged([self._none, *self._far]), [], 0
+        step = self._store.batch_rows // _BLOCKS_PER_BATCH
+        for first in range(0, run.shape[1], _BLOCKS_PER_SECTION * step):
+            section = run[:, first : first + _BLOCKS_PER_SECTION * step].copy()
+            stored, length = self._store.put(section), section.shape[1]
+            for start in range(0, length, step):
+                self._defer(section[0, start], stored, start, min(start + step, length), 1)
+
+    def _defer(self, key: int, stored: Stored, start: int, stop: int, unread: int) -> None:
+        heapq.heappush(self._blocks, (int(key), next(self._serial), stored, start, stop, unread))
 
     def _refill(self) -> None:
+        """Raise the limit past a batch of unread blocks, and fetch all that lies below it."""
         self._store_far()
-        loaded = [self._none]
-        while self._blocks and len(loaded) <= 2 * _BLOCKS_PER_BATCH:
-            *_, stored, start, stop = heapq.heappop(self._blocks)
-            loaded.append(stored.read(start, stop))
+        due, unread = [], 0
+        while self._blocks and unread < _BLOCKS_PER_BATCH:
+            due.append(heapq.heappop(self._blocks))
+            unread += due[-1][-1]
         self._limit = self._blocks[0][0] if self._blocks else _NO_LIMIT
-        tuples = _merged(loaded)
-        ready = tuples[0].searchsorted(self._limit)
-        self._near = [tuples[:, :ready]] if ready else []
-        self._store_run(tuples[:, ready:].copy())
+        loaded = []
+        for _, _, stored, start, stop, _ in due:
+            block = stored.read(start, stop)
+            if block[0, -1] >= self._limit:
+                ready = block[0].searchsorted(self._limit)
+                self._defer(block[0, ready], stored, start + ready, stop, 0)
+                block = block[:, :ready].copy()
+            loaded.append(block)
+        self._near = [_merged(loaded)] if loaded else []
 
     def peek(self, most: int) -> np.ndarray:
         """Up to ``most`` of the smallest tuples, in order; none only if the queue is empty."""

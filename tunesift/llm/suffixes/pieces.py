@@ -1,7 +1,7 @@
 """Cutting texts into pieces such that equal windows of bytes lie in pieces with equal anchors.
 
-A window's anchor is the lowest hash among its substrings of a fixed length (Roberts, Hayes, Hunt,
-Mount and Yorke, 2004), so it depends on the window's bytes alone. Consecutive windows with the
+A window's anchor is its first substring of a fixed length with the lowest hash (Roberts and
+others, 2004), so it depends on the window's bytes alone. Consecutive windows with the
 same anchor make one piece, and every window lies in exactly one piece.
 """
 
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tunesift.llm.arrays import sorted_distinct
 from tunesift.llm.suffixes.induced import SEPARATOR
 
 # A contracted text has the separator, a symbol for each byte, and one for each byte of a hash.
@@ -28,19 +29,6 @@ class Pieces(NamedTuple):
     anchors: np.ndarray
 
 
-class Contracted(NamedTuple):
-    """Stretches of ``symbols``: where each begins, and its first window's piece and byte in it."""
-
-    symbols: np.ndarray
-    firsts: np.ndarray
-    owners: np.ndarray
-    offsets: np.ndarray
-
-
-def _counting_up(lengths: np.ndarray) -> np.ndarray:
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
 def _scrambled(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIER
     values ^= values >> np.uint64(32)
@@ -57,58 +45,40 @@ def _substring_hashes(data: bytes, length: int) -> np.ndarray:
     return _scrambled(values).view(np.int64)
 
 
-def _window_anchors(data: bytes, window: int, anchor: int) -> np.ndarray:
-    values, covered = _substring_hashes(data, anchor), anchor
+def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Pieces:
+    """The pieces of texts that lie one after another in ``data``, each at least a window long."""
+    hashes, ends = _substring_hashes(data, anchor), np.cumsum(sizes)
+    anchors, covered = hashes, anchor
     while covered < window:
         step = min(covered - anchor + 1, window - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+        anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
 
-
-def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Pieces:
-    """The pieces of texts that lie one after another in ``data``, each at least a window long."""
-    anchors, ends = _window_anchors(data, window, anchor), np.cumsum(sizes)
-    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    edges = np.unique(np.concatenate([changes, ends - sizes, ends - window + 1]))
+    # A piece ends where a lower hash enters the window, or where its anchor leaves it.
+    last = (anchors[1:] != anchors[:-1]) | (hashes[: len(anchors) - 1] == anchors[:-1])
+    edges = sorted_distinct(
+        np.concatenate([last.nonzero()[0] + 1, ends - sizes, ends - window + 1])
+    )
     within_text = edges[:-1] + window <= ends[ends.searchsorted(edges[:-1], "right")]
-    firsts, stops = edges[:-1][within_text], edges[1:][within_text]
-
-    # Periodic text keeps its anchor for ever; cutting it evenly gives short pieces that repeat.
-    most = window - anchor + 1
-    parts = (stops - firsts - 1) // most + 1
-    starts = np.repeat(firsts, parts) + _counting_up(parts) * most
-    windows = np.minimum(np.repeat(stops, parts) - starts, most)
-    return Pieces(starts, windows + window - 1, anchors[starts])
+    starts, stops = edges[:-1][within_text], edges[1:][within_text]
+    return Pieces(starts, stops - starts + window - 1, anchors[starts])
 
 
-def may_repeat_itself(piece: bytes, window: int) -> bool:
-    """Whether two of a piece's windows can be equal: what all share then occurs earlier too."""
-    last_window = len(piece) - window
-    return piece.find(piece[last_window:window]) < last_window
-
-
-def contract_pieces(
-    data: bytes, sizes: np.ndarray, anchors: np.ndarray, window: int, anchor: int
-) -> Contracted:
-    """Rewrite pieces so that in every window the first anchor is replaced by its hash.
+def contract_pieces(data: bytes, sizes: np.ndarray, anchors: np.ndarray, anchor: int) -> np.ndarray:
+    """The symbols of pieces, each with its anchor replaced by the hash and ended by a separator.
 
     The windows that meet in a group all hold the same anchor, so sorting its bytes would tell
     nothing. Two windows are equal if their shorter, contracted forms are.
     """
-    hashes, ends = _substring_hashes(data, anchor), np.cumsum(sizes)
+    hashes, starts = _substring_hashes(data, anchor), np.cumsum(sizes) - sizes
     places = np.flatnonzero(hashes == anchors.repeat(sizes)[: len(hashes)])
-    places = places[places + anchor <= ends[ends.searchsorted(places, "right")]]
-    owners = ends.searchsorted(places, "right")
-    starts = np.maximum((ends - sizes)[owners], np.append(0, places[:-1] + 1))
-    windows = np.minimum(places, ends[owners] - window) - starts + 1
-    places, owners, starts, windows = (x[windows > 0] for x in (places, owners, starts, windows))
-
-    skipped, left = anchor - HASH_SYMBOLS, places - starts
-    lengths = windows + window - skipped
-    firsts, steps = np.cumsum(lengths) - lengths, _counting_up(lengths)
+    left, skipped = places[places.searchsorted(starts)] - starts, anchor - HASH_SYMBOLS
+
+    lengths = sizes - skipped + 1
+    firsts = np.cumsum(lengths) - lengths
+    steps = np.arange(lengths.sum()) - firsts.repeat(lengths)
     sources = starts.repeat(lengths) + steps + skipped * (steps >= left.repeat(lengths))
     symbols = np.frombuffer(data, np.uint8).take(sources, mode="clip") + np.uint16(1)
-    hash_bytes = anchors[owners].view(np.uint8).reshape(-1, HASH_SYMBOLS)
+    hash_bytes = anchors.view(np.uint8).reshape(-1, HASH_SYMBOLS)
     symbols[(firsts + left)[:, None] + np.arange(HASH_SYMBOLS)] = hash_bytes + np.uint16(257)
     symbols[firsts + lengths - 1] = SEPARATOR
-    return Contracted(symbols, firsts, owners, starts - (ends - sizes)[owners])
+    return symbols
