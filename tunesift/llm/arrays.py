@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 
+# Multiplying by this odd number spreads integers one to one over the high bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+
+_CACHED_VALUES = 16_384
+
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers one to one, by the finaliser of SplitMix64."""
-    mixed = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
+    """Scramble integers one to one by the finaliser of SplitMix64, a cache-sized run at a time."""
+    mixed = values + SPREAD
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        run = mixed[start : start + _CACHED_VALUES].view(np.uint64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            run ^= run >> np.uint64(shift)
+            run *= np.uint64(factor)
+        run ^= run >> np.uint64(31)
+    return mixed
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ MAX_FAN_OUT = 512
 
 BLOCKS = "part long, sender long, block binary"
 
+# A shorter run of bytes doesn't pay for a code table of its own.
+_MIN_SECTION_BYTES = 1500
 _SCHEMA = pa.schema({"part": pa.int64(), "sender": pa.int64(), "block": pa.binary()})
 
 
@@ -36,10 +38,9 @@ def pack(columns: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * length)
     output = [struct.pack("<II", count, length), widths]
     for column, width in zip(values.view(np.uint8).reshape(count, length, 8), widths):
-        for plane in column.T[:width]:
-            output += [
-                stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            ]
+        planes = np.ascontiguousarray(column.T[:width])
+        for section in planes if length >= _MIN_SECTION_BYTES else [planes.ravel()]:
+            output += [stream.compress(section), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*output, stream.flush()])
 
 

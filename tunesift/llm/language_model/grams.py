@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesift.llm.arrays import among, mix, sort_order
+from tunesift.llm.arrays import SPREAD, among, mix, sort_order
 from tunesift.llm.exchange import Exchange
 from tunesift.llm.rows import slices
 from tunesift.llm.words import split_words
@@ -23,56 +24,52 @@ from tunesift.storage import Workspace
 
 START, END = 1, 2
 
-SHARD_TOKENS = 600_000
+SHARD_TOKENS = 700_000
 # Bounds on what every task is told. Words beyond the first keep their long hash as their code, and
 # n-grams beyond the second make a shard larger; neither changes what is counted.
-MAX_SHORT_CODES = 1 << 20
+MAX_SHORT_CODES = 1 << 19
 MAX_SPLIT_GRAMS = 1 << 20
 
+_PLANNING_SHARE = 0.125
+
 
 def sequence_keys(words: np.ndarray) -> np.ndarray:
     """One key for each column of words: 0 for none, the code for one, otherwise a hash."""
     keys = words[0] if len(words) else np.zeros(words.shape[1], np.int64)
     for word in words[1:]:
-        keys = mix(mix(keys) + word)
+        keys = mix(keys) + word * SPREAD
     return keys
 
 
-@dataclass(frozen=True)
-class Coding:
-    """Short ``codes`` for the sorted ``hashes`` of frequent words, so that n-grams pack well."""
-
-    hashes: np.ndarray
-    codes: np.ndarray
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """One n-gram for each token of the texts, and each text's number of tokens."""
-        vocabulary, places, counts = split_words(texts)
-        frequent = sort_order(vocabulary)
-        frequent = frequent[among(vocabulary[frequent], self.hashes)]
-        vocabulary[frequent] = self.codes[self.hashes.searchsorted(vocabulary[frequent])]
-        tokens, lengths = np.insert(vocabulary[places], np.cumsum(counts), END), counts + 1
-        grams = [tokens]
-        for _ in range(order - 1):
-            grams.append(np.roll(grams[-1], 1))
-            grams[-1][np.cumsum(lengths) - lengths] = START
-        return np.stack(grams), lengths
-
-
 @dataclass(frozen=True)
 class Layout:
     """How n-grams are coded and sharded.
 
-    They go by their predicted word, so a word's whole hierarchy lies in one shard. Where that word
+    ``coding`` has the sorted hashes of frequent words and their short codes, which pack well.
+
+    N-grams go by their predicted word, so its whole hierarchy lies in one shard. Where that word
     is too frequent for one, the word before it decides as well, and so on; the keys of these
     ``split`` sequences are listed. An n-gram that is itself too frequent is dealt out by document.
     """
 
     order: int
-    coding: Coding
+    coding: Broadcast
     split: np.ndarray
     exchange: Exchange
 
+    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One n-gram for each token of the texts, and each text's number of tokens."""
+        (hashes, codes), (vocabulary, places, counts) = self.coding.value, split_words(texts)
+        frequent = sort_order(vocabulary)
+        frequent = frequent[among(vocabulary[frequent], hashes)]
+        vocabulary[frequent] = codes[hashes.searchsorted(vocabulary[frequent])]
+        tokens, lengths = np.insert(vocabulary[places], np.cumsum(counts), END), counts + 1
+        grams = [tokens]
+        for _ in range(self.order - 1):
+            grams.append(np.roll(grams[-1], 1))
+            grams[-1][np.cumsum(lengths) - lengths] = START
+        return np.stack(grams), lengths
+
     def shard_keys(self, entries: np.ndarray) -> np.ndarray:
         """What decides the shard of n-grams; the row after them tells documents apart."""
         keys, undecided = entries[0].copy(), np.arange(entries.shape[1])
@@ -83,40 +80,47 @@ class Layout:
 
 
 def fit_layout(texts: DataFrame, order: int) -> Layout:
-    """Read a table of ``text`` twice, for its frequent words and its frequent n-grams."""
+    """Plan for a table of ``text`` from a sample, as Spark plans the ranges of a sort.
+
+    A layout only decides how the work is packed and shared out. Every token is counted under any.
+    """
+    texts = texts.sample(_PLANNING_SHARE, seed=0)
     coding, tokens = _fit_coding(texts)
+    unsharded = Layout(order, coding, np.empty(0, np.int64), Exchange.among(1))
+    shard_tokens = SHARD_TOKENS * _PLANNING_SHARE
 
     def frequent_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            grams, _ = coding.grams(batch["text"], order)
+            grams, _ = unsharded.grams(batch["text"])
             for length in range(1, order + 1):
                 keys, counts = np.unique(sequence_keys(grams[:length]), return_counts=True)
                 # Counts below an eighth of a shard's share hide at most an eighth of a shard.
-                notable = counts >= SHARD_TOKENS / 8 * grams.shape[1] / tokens
+                notable = counts >= shard_tokens / 8 * grams.shape[1] / tokens
                 yield pa.record_batch([keys[notable], counts[notable]], ["key", "count"])
 
     counts = _summed(texts.mapInArrow(frequent_grams, "key long, count long"))
-    split = _most_frequent(counts.where(F.col("count") >= SHARD_TOKENS / 8), MAX_SPLIT_GRAMS)
-    return Layout(order, coding, np.sort(split), Exchange.among(math.ceil(tokens / SHARD_TOKENS)))
+    split = _most_frequent(counts.where(F.col("count") >= shard_tokens / 8), MAX_SPLIT_GRAMS)
+    return Layout(order, coding, np.sort(split), Exchange.among(math.ceil(tokens / shard_tokens)))
 
 
-def _fit_coding(texts: DataFrame) -> tuple[Coding, int]:
-    """Rank the words that repeat within a slice. Also returns the number of all tokens."""
+def _fit_coding(texts: DataFrame) -> tuple[Broadcast, int]:
+    """Rank the words by their counts. Also returns the number of all tokens."""
 
-    def repeated_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             vocabulary, places, lengths = split_words(batch["text"])
             counts = np.bincount(places, minlength=len(vocabulary))
-            keys = np.append(vocabulary[counts > 1], END)
-            counts = np.append(counts[counts > 1], len(places) + len(lengths))
+            keys = np.append(vocabulary, END)
+            counts = np.append(counts, len(places) + len(lengths))
             yield pa.record_batch([keys, counts], ["key", "count"])
 
     with Workspace(texts.sparkSession) as workspace:
-        counts = workspace.stage(_summed(texts.mapInArrow(repeated_words, "key long, count long")))
+        counts = workspace.stage(_summed(texts.mapInArrow(count_words, "key long, count long")))
         tokens = counts.where(F.col("key") == END).agg(F.sum("count")).first()[0] or 0
-        ranked = _most_frequent(counts.where(F.col("key") != END), MAX_SHORT_CODES)
+        ranked = _most_frequent(counts.where(f"key != {END} AND count > 1"), MAX_SHORT_CODES)
     ranks = np.argsort(ranked)
-    return Coding(ranked[ranks], (ranks + END + 1).astype(np.int32)), tokens
+    coding = ranked[ranks], (ranks + END + 1).astype(np.int32)
+    return texts.sparkSession.sparkContext.broadcast(coding), tokens
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ token's probability is the mean of the samples' predictions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesift.llm.arrays import among, distinct_places, mix
+from tunesift.llm.arrays import among, distinct_places, sorted_distinct
 from tunesift.llm.exchange import BLOCKS, as_blocks, unpack_all
-from tunesift.llm.language_model.grams import Layout, fit_layout, sequence_keys
+from tunesift.llm.language_model.grams import Layout, fit_layout
 from tunesift.llm.language_model.seating import Seating
 from tunesift.llm.language_model.shard import Hierarchy, Prior, counted
-from tunesift.llm.rows import KeyedTexts, slices, text_of
+from tunesift.llm.rows import KeyedTexts, named, slices, text_of
 from tunesift.storage import Workspace, release_shuffles, stage
 
 # The unigram restaurant and the restaurants of one-word contexts. A third makes it a trigram model.
@@ -60,47 +60,47 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, sampling: Sampling = Sampling(), text_column: str = "text"
+        cls,
+        documents: DataFrame,
+        sampling: Sampling = Sampling(),
+        id_column: str = "doc_id",
+        text_column: str = "text",
     ) -> LanguageModel:
         """Learn from every token of every document. An empty or null text is one end token."""
-        texts = documents.select(text_of(text_column).alias("text"))
+        texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
         layout = fit_layout(texts, len(sampling.priors))
-        grams = stage(_count_grams(texts, layout))
-        model = cls(layout, sampling, grams, *_corpus_size(grams, layout))
-        samples, state = [], grams
         with Workspace(documents.sparkSession) as workspace:
+            state = workspace.stage(_first_state(texts, layout))
+            grams, samples = stage(state.where("kind = 'grams'")), []
+            model = cls(layout, sampling, grams, *_corpus_size(grams, layout))
             for sample in range(sampling.samples):
                 release_shuffles(documents.sparkSession)
-                seatings = workspace.stage(model._sample(state, sample))
-                samples.append(stage(seatings.where("kind = 'tables'")))
-                state = grams.union(seatings)
+                earlier, state = state, workspace.stage(model._next_state(state, sample))
+                workspace.discard(earlier)
+                samples.append(stage(state.where("kind = 'tables'")))
         release_shuffles(documents.sparkSession)
         return replace(model, blocks=reduce(DataFrame.union, samples, grams))
 
-    def _sample(self, state: DataFrame, sample: int) -> DataFrame:
+    def _next_state(self, state: DataFrame, sample: int) -> DataFrame:
         """Continue each shard's chain from its seatings, with the others' totals as of then."""
         layout, sampling, base = self.layout, self.sampling, 1 / (self.vocabulary + 1)
 
-        def restore(shard: pa.Table) -> tuple[Hierarchy, np.ndarray, list[Seating]]:
-            (grams,) = _of_kind(shard, "grams")
+        def advance(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            part, (grams,) = shard["part"][0].as_py(), _of_kind(shard, "grams")
             hierarchy = Hierarchy(grams[:-1], layout.split)
             stored = zip(_of_kind(shard, "tables"), _of_kind(shard, "sizes"))
             seatings = [Seating(tables[0], sizes[0]) for tables, sizes in stored]
-            seatings = seatings or hierarchy.first_seatings(grams[-1])
-            return hierarchy, hierarchy.tally_seatings(seatings), seatings
-
-        def advance(part: int, hierarchy: Hierarchy, totals: np.ndarray, seatings) -> pa.Table:
-            rng = np.random.default_rng([sampling.seed, sample, part])
+            totals = layout.exchange.read_totals(hierarchy.keys, answers)
             elsewhere = totals - hierarchy.tally_seatings(seatings)
+            rng = np.random.default_rng([sampling.seed, sample, part])
             for _ in range(sampling.sweeps + (0 if sample else sampling.burn_in)):
                 seatings = hierarchy.sweep(seatings, elsewhere, sampling.priors, base, rng)
-            return pa.concat_tables(
-                _stored(part, kind, number, values[None])
-                for number, seating in enumerate(seatings, sample * layout.order)
-                for kind, values in seating._asdict().items()
-            )
+            return _state_blocks(layout, part, sample, hierarchy, seatings)
 
-        return _with_totals(state, layout, restore, advance, _KINDED_BLOCKS)
+        shards = self.blocks.union(state.where("kind IN ('tables', 'sizes')"))
+        answered = layout.exchange.answer_totals(state.where("kind = 'tallies'").drop("kind"))
+        both = shards.groupBy("part").cogroup(answered.groupBy("part"))
+        return both.applyInArrow(advance, _KINDED_BLOCKS)
 
     def score(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -111,74 +111,106 @@ class LanguageModel:
         unigrams, for comparison. A null or empty text is its end token alone. Rows with null or
         repeated ids are scored like any other. An untrained model gives every text probability 1.
         """
-        layout, sampling = self.layout, self.sampling
-        base, base_total = 1 / (self.vocabulary + 1), self.tokens + self.vocabulary + 1
-
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                grams, lengths = layout.coding.grams(batch["text"], layout.order)
-                yield from _sent(
-                    layout, np.vstack([grams, batch["key"].to_numpy().repeat(lengths)])
-                )
-
-        def restore(shard: pa.Table) -> tuple[Hierarchy, np.ndarray, tuple]:
-            none = np.empty((layout.order + 1, 0), np.int64)
-            known, asked = (np.hstack([none, *_of_kind(shard, x)]) for x in ("grams", "tokens"))
-            hierarchy = Hierarchy(np.hstack([asked[:-1], known[:-1]]), layout.split)
-            counts = np.append(np.zeros_like(asked[-1]), known[-1])
-            occurrences = hierarchy.occurrences(counts)
-            samples = _spread_samples(_of_kind(shard, "tables"), occurrences, sampling.samples)
-            samples = [(hierarchy.customers(counts, tables), tables) for tables in samples]
-            tallies = [hierarchy.tally(values) for sample in samples for values in sample]
-            tallies = np.stack([*tallies, hierarchy.tally(occurrences[:1])])
-            return hierarchy, tallies, (asked[-1].copy(), occurrences[0], samples)
-
-        def predict(_part: int, hierarchy: Hierarchy, totals: np.ndarray, state: tuple) -> pa.Table:
-            keys, word_counts, samples = state
-            probabilities = sum(
-                hierarchy.predict(
-                    list(zip(*own)), totals[2 * i : 2 * i + 2], sampling.priors, base
-                )[-1]
-                for i, own in enumerate(samples)
-            )
-            words = hierarchy.levels[0]
-            word_counts[words.split_dishes] = totals[-1][words.split_totals]
-            counts = reduce(np.take, (level.members for level in hierarchy.levels), word_counts)
-            counts, probabilities = counts[: len(keys)], probabilities[: len(keys)] / len(samples)
-            tokens = [keys, np.ones_like(keys), np.minimum(counts, 1)]
-            tokens += [np.log10((counts + 1) / base_total), np.log10(probabilities)]
-            return _summed_by_key(tokens)
-
         keyed = KeyedTexts(documents, id_column, text_column)
-        sent = keyed.distinct_rows.mapInArrow(send, BLOCKS)
-        tokens = layout.exchange.deliver(sent, layout.shard_keys).withColumn(
-            "kind", F.lit("tokens")
+        tokens = _sharded_tokens(keyed.distinct_rows, self.layout)
+        scorer = _Scorer(self.layout, self.sampling, self.tokens, self.vocabulary)
+        # Both steps read the output of one shuffle.
+        shards = self.blocks.union(tokens.withColumn("kind", F.lit("tokens"))).groupBy("part")
+        asked = shards.applyInArrow(lambda shard: scorer.ask(shard), BLOCKS)
+        answered = self.layout.exchange.answer_totals(asked)
+        shares = shards.cogroup(answered.groupBy("part")).applyInArrow(
+            lambda shard, answers: scorer.score(shard, answers), _SCORES
         )
-        shares = _with_totals(self.blocks.union(tokens), layout, restore, predict, _SCORES)
         sums = (F.sum(name).alias(name) for name in shares.columns[1:])
         scores = stage(shares.groupBy("key").agg(*sums))
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return keyed.attach(scores.withColumn("perplexity", perplexity))
 
 
-def _count_grams(texts: DataFrame, layout: Layout) -> DataFrame:
-    """One block per shard with its distinct n-grams and their counts."""
+@dataclass(frozen=True)
+class _Scorer:
+    """Scores the tokens that were sent to a shard, once it knows its restaurants' totals."""
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, lengths = layout.coding.grams(batch["text"], layout.order)
-            salts = batch["salt"].to_numpy().repeat(lengths) * among(
-                sequence_keys(grams), layout.split
-            )
-            yield from _sent(layout, counted(np.vstack([grams, salts]), np.ones_like(salts)))
+    layout: Layout
+    sampling: Sampling
+    tokens: int
+    vocabulary: int
+
+    def _restore(self, shard: pa.Table) -> tuple[Hierarchy, np.ndarray, np.ndarray, list]:
+        """The hierarchy of asked and known n-grams, the asking keys, word counts and samples."""
+        none = np.empty((self.layout.order + 1, 0), np.int64)
+        known, asked = (np.hstack([none, *_of_kind(shard, x)]) for x in ("grams", "tokens"))
+        hierarchy = Hierarchy(np.hstack([asked[:-1], known[:-1]]), self.layout.split)
+        occurrences = hierarchy.occurrences(np.append(np.zeros_like(asked[-1]), known[-1]))
+        samples = _spread_samples(_of_kind(shard, "tables"), occurrences, self.sampling.samples)
+        samples = [(hierarchy.customers(occurrences[-1], tables), tables) for tables in samples]
+        return hierarchy, asked[-1].copy(), occurrences[0], samples
+
+    def ask(self, shard: pa.Table) -> pa.Table:
+        """Contribute each sample's customers and tables, and the word counts."""
+        hierarchy, _, word_counts, samples = self._restore(shard)
+        tallies = [hierarchy.tally(values) for sample in samples for values in sample]
+        tallies = np.stack([*tallies, hierarchy.tally([word_counts])])
+        return self.layout.exchange.ask_totals(shard["part"][0].as_py(), hierarchy.keys, tallies)
+
+    def score(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        """The shard's share of each text's sums."""
+        hierarchy, keys, word_counts, samples = self._restore(shard)
+        totals = self.layout.exchange.read_totals(hierarchy.keys, answers)
+        priors, base, words = self.sampling.priors, 1 / (self.vocabulary + 1), hierarchy.levels[0]
+        probabilities = sum(
+            hierarchy.predict(list(zip(*own)), own_totals, priors, base)[-1][: len(keys)]
+            for own, own_totals in zip(samples, np.split(totals[:-1], len(samples)))
+        )
+        word_counts[words.split_dishes] = totals[-1][words.split_totals]
+        counts = reduce(np.take, (x.members for x in hierarchy.levels), word_counts)[: len(keys)]
+        base_scores = np.log10((counts + 1) / (self.tokens + self.vocabulary + 1))
+        scores = np.log10(probabilities / len(samples))
+        return _summed_by_key(
+            [keys, np.ones_like(keys), np.minimum(counts, 1), base_scores, scores]
+        )
+
+
+def _first_state(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Each shard's distinct n-grams with their counts, seated at one table per dish."""
+
+    def seat(shard: pa.Table) -> pa.Table:
+        part, grams = shard["part"][0].as_py(), counted(np.hstack(unpack_all(shard))[:-1])
+        hierarchy = Hierarchy(grams[:-1], layout.split)
+        state = _state_blocks(layout, part, 0, hierarchy, hierarchy.first_seatings(grams[-1]))
+        return pa.concat_tables([_stored(part, "grams", 0, grams), state])
 
-    def merge(shard: pa.Table) -> pa.Table:
-        entries = np.hstack(unpack_all(shard))
-        return _stored(shard["part"][0].as_py(), "grams", 0, counted(entries[:-2], entries[-1]))
+    salted = texts.withColumn("key", F.pmod(F.xxhash64("text", "id"), 8 * layout.exchange.parts))
+    return _sharded_tokens(salted, layout).groupBy("part").applyInArrow(seat, _KINDED_BLOCKS)
 
-    salted = texts.withColumn("salt", F.pmod(F.xxhash64("text"), 8 * layout.exchange.parts))
-    delivered = layout.exchange.deliver(salted.mapInArrow(send, BLOCKS), layout.shard_keys)
-    return delivered.groupBy("part").applyInArrow(merge, _KINDED_BLOCKS)
+
+def _state_blocks(
+    layout: Layout, part: int, sample: int, hierarchy: Hierarchy, seatings: list[Seating]
+) -> pa.Table:
+    """A shard's seatings, and its tallies addressed to the shards that will sum them."""
+    tallies = layout.exchange.ask_totals(part, hierarchy.keys, hierarchy.tally_seatings(seatings))
+    stored = [
+        _stored(part, kind, number, values[None])
+        for number, seating in enumerate(seatings, sample * layout.order)
+        for kind, values in seating._asdict().items()
+    ]
+    return pa.concat_tables([*stored, tallies.append_column("kind", [["tallies"] * len(tallies)])])
+
+
+def _sharded_tokens(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Blocks that bring each token's n-gram, above the ``key`` of its text, to its shard."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 6 * 1024 * 1024):
+            keys, (grams, lengths) = batch["key"].to_numpy(), layout.grams(batch["text"])
+            entries = np.vstack([grams, keys.repeat(lengths)])
+            sender = int(layout.exchange.part_of(keys[:1])[0])
+            yield from layout.exchange.send(
+                sender, layout.shard_keys(entries), entries
+            ).to_batches()
+
+    sent = texts.select("key", "text").mapInArrow(send, BLOCKS)
+    return layout.exchange.deliver(sent, layout.shard_keys)
 
 
 def _corpus_size(grams: DataFrame, layout: Layout) -> tuple[int, int]:
@@ -187,7 +219,7 @@ def _corpus_size(grams: DataFrame, layout: Layout) -> tuple[int, int]:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "block", limit=1):
             (entries,) = unpack_all(pa.table(batch))
-            words = np.unique(entries[0])
+            words = sorted_distinct(entries[0])
             split = among(words, layout.split)
             columns = [[entries[-1].sum()], [np.count_nonzero(~split)], [words[split]]]
             yield pa.record_batch(columns, ["tokens", "words", "split"])
@@ -200,35 +232,6 @@ def _corpus_size(grams: DataFrame, layout: Layout) -> tuple[int, int]:
         return tokens or 0, (words or 0) + sizes.select(F.explode("split")).distinct().count()
 
 
-def _with_totals(
-    blocks: DataFrame, layout: Layout, restore: Callable, finish: Callable, schema: str
-) -> DataFrame:
-    """Sum the shards' tallies, then let each shard finish with the totals of its keys.
-
-    ``restore`` turns a shard's blocks into its hierarchy, its tallies and any further state. It
-    runs before and after the sums, both times on the output of the same shuffle.
-    """
-    exchange = layout.exchange
-
-    def ask(shard: pa.Table) -> pa.Table:
-        hierarchy, tallies, _ = restore(shard)
-        return exchange.ask_totals(shard["part"][0].as_py(), hierarchy.keys, tallies)
-
-    def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        hierarchy, _, state = restore(shard)
-        totals = exchange.read_totals(hierarchy.keys, answers)
-        return finish(shard["part"][0].as_py(), hierarchy, totals, state)
-
-    shards = blocks.groupBy("part")
-    answered = exchange.answer_totals(shards.applyInArrow(ask, BLOCKS))
-    return shards.cogroup(answered.groupBy("part")).applyInArrow(conclude, schema)
-
-
-def _sent(layout: Layout, entries: np.ndarray) -> list[pa.RecordBatch]:
-    sender = int(layout.exchange.part_of(mix(entries.sum(keepdims=True)[0]))[0])
-    return layout.exchange.send(sender, layout.shard_keys(entries), entries).to_batches()
-
-
 def _stored(part: int, kind: str, number: int, matrix: np.ndarray) -> pa.Table:
     return as_blocks(number, [(part, matrix)]).append_column("kind", [[kind]])
 

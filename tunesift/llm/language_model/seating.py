@@ -50,6 +50,17 @@ class Seating(NamedTuple):
         Gamma(size - discount). Given these, the movers choose independently between those tables
         and one of their own. Movers who share a table only with each other stay for this step.
         """
+        # Most dishes have one customer, who has no choice.
+        busy = self.customers > 1
+        moved = Seating(self.tables[busy], self.sizes[busy.repeat(self.tables)])
+        moved = moved._moved(discount, new_table[busy], rng)
+        tables = self.tables.copy()
+        tables[busy] = moved.tables
+        sizes = np.ones(tables.sum(), np.int64)
+        sizes[busy.repeat(tables)] = moved.sizes
+        return Seating(tables, sizes)
+
+    def _moved(self, discount: float, new_table: np.ndarray, rng: np.random.Generator) -> Seating:
         movers = rng.binomial(self.sizes, 0.5)
         anchored = movers < self.sizes
         movers[~anchored & (self.sizes > 1)] = 0

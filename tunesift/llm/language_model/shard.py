@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tunesift.llm.arrays import among, distinct_places, mix, sort_order
+from tunesift.llm.arrays import SPREAD, among, distinct_places, sort_order
 from tunesift.llm.language_model.grams import sequence_keys
 from tunesift.llm.language_model.seating import Seating
 
@@ -54,7 +54,7 @@ class Hierarchy:
         for length in range(len(grams), 0, -1):
             grams, members = _distinct_columns(grams[:length])
             dish_keys = sequence_keys(grams)
-            split_dishes = np.flatnonzero(among(dish_keys, split))
+            split_dishes = np.flatnonzero(among(dish_keys * SPREAD, np.sort(split * SPREAD)))
             levels.insert(0, (members, split_dishes))
             # Inverting a dish's key keeps it apart from that of the restaurant with the same words.
             wanted[:0] = [sequence_keys(grams[1:]), ~dish_keys[split_dishes]]
@@ -70,9 +70,9 @@ class Hierarchy:
             sums.insert(0, level.gather(sums[0]))
         return sums[:-1]
 
-    def customers(self, counts: np.ndarray, tables: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """For each level, the customers of each dish: tokens at the top, child tables below."""
-        return [level.gather(x) for level, x in zip(self.levels, [*tables[1:], counts])]
+    def customers(self, tokens: np.ndarray, tables: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each level, the customers of each dish: ``tokens`` at the top, child tables below."""
+        return [*(level.gather(x) for level, x in zip(self.levels, tables[1:])), tokens]
 
     def tally(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """What a value per dish of each level contributes to the total of each key."""
@@ -90,7 +90,7 @@ class Hierarchy:
     def first_seatings(self, counts: np.ndarray) -> list[Seating]:
         """One table for every dish."""
         tables = [np.ones(len(level.restaurants), np.int64) for level in self.levels]
-        return [Seating.together(customers) for customers in self.customers(counts, tables)]
+        return list(map(Seating.together, self.customers(self.levels[-1].gather(counts), tables)))
 
     def predict(
         self, own: Sequence[np.ndarray], totals: np.ndarray, priors: Sequence[Prior], base: float
@@ -143,14 +143,13 @@ class Hierarchy:
 
 def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A matrix's distinct columns in the order of their hashes, and each column's place."""
-    hashes, places = distinct_places(mix(sequence_keys(matrix)))
+    hashes, places = distinct_places(sequence_keys(matrix) * SPREAD)
     examples = np.empty(len(hashes), np.int64)
     examples[places] = np.arange(len(places))
     return matrix.take(examples, axis=1), places
 
 
-def counted(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A matrix's distinct columns above their summed counts, grouped by the first row."""
+def counted(entries: np.ndarray) -> np.ndarray:
+    """A matrix's distinct columns above their counts, grouped by the first row."""
     distinct, places = _distinct_columns(entries)
-    sums = np.bincount(places, counts).astype(np.int64)
-    return np.vstack([distinct, sums]).take(sort_order(mix(distinct[0])), axis=1)
+    return np.vstack([distinct, np.bincount(places)]).take(sort_order(distinct[0] * SPREAD), axis=1)
