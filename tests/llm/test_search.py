@@ -55,9 +55,11 @@ def test_the_hadamard_transform_is_sylvesters_matrix():
 
 
 def test_probes_start_at_home_and_end_up_everywhere():
-    tables, vectors = CrossPolytopeTables(6, 7, 1, 0), np.random.default_rng(0).normal(size=(20, 8))
-    everywhere = tables.nearest_buckets(vectors, 0, 128)
-    assert (np.sort(everywhere) == np.arange(128)).all()
+    tables, vectors = CrossPolytopeTables(30, 9, 1, 0), np.random.default_rng(0).normal(
+        size=(20, 32)
+    )
+    everywhere = tables.nearest_buckets(vectors, 0, 512)
+    assert (np.sort(everywhere) == np.arange(512)).all()
     for probes in (1, 9):
         assert (tables.nearest_buckets(vectors * 1e30, 0, probes) == everywhere[:, :probes]).all()
 

@@ -69,7 +69,8 @@ def test_windows(text, context):
 def test_seed_terms_alone_tell_abuse_from_quotation(spark):
     model = fit_toxicity(small_table(spark, [("unlabelled", None)], LABELLED))
     texts = ["you stupd m0ron", 'She wrote "you stupid moron", which was rude', "a fine day"]
-    assert _predictions(spark, model, texts) == [1, 0, 0]
+    texts += ["idiott", "good luck with the pitch: a closer look at the sum shows an idiom"]
+    assert _predictions(spark, model, texts) == [1, 0, 0, 1, 0]
     assert model.score(documents(spark, [])).collect() == []
 
 

@@ -45,6 +45,13 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 4 else 1 if len(term) < 9 else 2
 
 
+def looks_deliberate(word: str, term: str) -> bool:
+    """Whether a near miss is hardly an ordinary word: masked, drawn out, or of a long term."""
+    squeezed = [re.sub(r"(.)\1+", r"\1", spelling) for spelling in (word, term)]
+    drawn_out = word == term + "s" or len(word) > len(term) and squeezed[0] == squeezed[1]
+    return not word.isalpha() or drawn_out or len(term) > 5 and word[0] == term[0]
+
+
 def context_of(text: str, start: int, stop: int) -> int:
     """What the window around ``text[start:stop]`` shows, within the line."""
     opening = max(0, start - WINDOW_CHARACTERS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesift.llm.rows import PerTask, text_of, with_computed
-from tunesift.llm.toxicity.mentions import Mention, MentionFinder
+from tunesift.llm.toxicity.mentions import Mention, MentionFinder, looks_deliberate
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,9 @@ class ToxicityModel:
     """Probabilities that a document is toxic, by what it holds.
 
     ``exact`` and ``misspelled`` have them per term, ``contexts`` scales them by the window around
-    the mention, and ``background`` is that of a document without any mention.
+    the mention, and ``background`` is that of a document without any mention. A near miss that
+    may be an ordinary word counts by the ``familiarity``: the chance that it would be known as
+    ``harmless`` if it were.
     """
 
     exact: Mapping[str, float]
@@ -28,16 +30,21 @@ class ToxicityModel:
     harmless: frozenset[str]
     contexts: Mapping[int, float]
     background: float
+    familiarity: float
 
     def probability(self, mentions: Iterable[Mention]) -> float:
         """Combine mentions. However many are quoted, they count no more than a quotation can."""
         doubts: dict[int, float] = defaultdict(lambda: 1.0)
         for term, word, context in sorted(set(mentions)):
-            doubts[context] *= 1 - (self.exact if word == term else self.misspelled)[term]
+            trust = 1.0 if looks_deliberate(word, term) else self.familiarity
+            strength = self.exact[term] if word == term else trust * self.misspelled[term]
+            doubts[context] *= 1 - strength
         innocent = (1 - self.contexts[context] * (1 - doubt) for context, doubt in doubts.items())
         return 1 - (1 - self.background) * math.prod(innocent)
 
-    def score(self, documents: DataFrame, text_column: str = "text", *, keep_text: bool = True):
+    def score(
+        self, documents: DataFrame, text_column: str = "text", *, keep_text: bool = True
+    ) -> DataFrame:
         """Add ``score`` from 0 to 1 and ``predicted``, which is 1 from one half; without a shuffle.
 
         Only the text decides. A null or empty one gets the background probability.

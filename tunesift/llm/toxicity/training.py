@@ -72,8 +72,9 @@ def fit_toxicity(
             .agg(F.count_if(F.col("toxic") == 1), F.count("*"))
             .first()
         )
-        background = (toxic + 0.1) / (total + 10)
-        return ToxicityModel(exact, misspelled, harmless, _context_rates(explained), background)
+        background, familiarity = (toxic + 0.1) / (total + 10), total / (total + 1000)
+        contexts = _context_rates(explained)
+    return ToxicityModel(exact, misspelled, harmless, contexts, background, familiarity)
 
 
 def _copies(sample: DataFrame) -> DataFrame:
