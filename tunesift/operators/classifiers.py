@@ -129,19 +129,27 @@ class Forest:
     model: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(
-        cls, training: TrainingSet, *, seed: int, n_trees: int = 10, max_depth: int = 12
-    ) -> Forest:
-        """Learn from all rows; ``max_depth`` bounds the model's size however many they are."""
+    def fit(cls, training: TrainingSet, *, seed: int, n_trees: int = 10) -> Forest:
+        """Learn from all rows, with trees that grow as deep as Spark ML lets them."""
         if len(training.classes) < 2:
             return cls(training.classes, None)
         estimator = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
+            numTrees=n_trees,
+            maxDepth=30,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed,
         )
         model = estimator.fit(_for_spark_ml(training.frame, training.classes))
         model.setFeaturesCol("_vector").setPredictionCol("_index").setProbabilityCol("")
         return cls(training.classes, model)
 
+    def importances(self, names: Sequence[str]) -> dict[str, float]:
+        """Each feature's share of the decrease in Gini impurity; none without training rows."""
+        if self.model is None:
+            return dict.fromkeys(names if self.classes else (), 0.0)
+        return dict(zip(names, self.model.featureImportances.toArray()))
+
     def predict(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the class that the trees favour as ``label``."""
         if self.model is None:

@@ -93,10 +93,18 @@ def map_batches(
     frame: DataFrame, transform: Callable[[Batch], Batch], schema: str | StructType
 ) -> DataFrame:
     """Apply ``transform`` to every batch where it lies, without a shuffle."""
+    return flat_map_batches(frame, lambda batch: [transform(batch)], schema)
+
+
+def flat_map_batches(
+    frame: DataFrame, expand: Callable[[Batch], Iterable[Batch]], schema: str | StructType
+) -> DataFrame:
+    """Replace every batch by any number of batches, without a shuffle."""
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_arrow(transform(from_arrow(rows)), fields) for rows in batches if len(rows))
+        for rows in filter(len, batches):
+            yield from (to_arrow(result, fields) for result in expand(from_arrow(rows)))
 
     return frame.mapInArrow(run, schema)
 

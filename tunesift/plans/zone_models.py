@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunesift.catalogue import MODEL_FEATURES, SEED
 from tunesift.operators.classifiers import Forest, Logistic, TrainingSet
 from tunesift.operators.cleaning import drop_incomplete
+from tunesift.operators.clustering.importance import ranked_features
 from tunesift.operators.evaluation import classification_report, confusion_matrix
 from tunesift.operators.sampling import with_split
 from tunesift.operators.scaling import fit_scales, scaled_vector
@@ -32,10 +33,14 @@ def split_and_scale_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_and_scale(ModelTable.load(spark, data_dir))
 
 
+def _training_set(rows: DataFrame) -> TrainingSet:
+    return TrainingSet.of(rows.where(F.col("split") == "train"), "row_id", "zone")
+
+
 def predict_zones(table: ModelTable) -> DataFrame:
     """Train both models on the training rows and let each predict the zone of every row."""
     rows = split_and_scale(table)
-    training = TrainingSet.of(rows.where(F.col("split") == "train"), "row_id", "zone")
+    training = _training_set(rows)
     logistic, forest = concurrently(
         rows.sparkSession, lambda: Logistic.fit(training), lambda: Forest.fit(training, seed=SEED)
     )
@@ -78,6 +83,24 @@ def zone_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.table(spark, MODEL_FEATURES).withColumnRenamed("label", "zone")
 
 
+def zone_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features by their importance in the zone forest, beside their logistic weight."""
+    table = ModelTable.load(spark, data_dir)
+    forest, (logistic, _) = concurrently(
+        spark,
+        lambda: Forest.fit(_training_set(split_and_scale(table)), seed=SEED),
+        lambda: _final_model(table),
+    )
+    weights = (
+        logistic.table(spark, MODEL_FEATURES)
+        .groupBy(F.col("term").alias("feature"))
+        .agg(F.avg(F.abs("coefficient")).alias("logistic_weight"))
+    )
+    return ranked_features(spark, forest.importances(MODEL_FEATURES)).join(
+        weights, "feature", "left"
+    )
+
+
 def predict_unknown_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest zone, by the final logistic model, of tracks whose artist has none."""
     tracks, artists = read_tracks(spark, data_dir), read_artist_regions(spark, data_dir)
