@@ -6,9 +6,9 @@ import pytest
 from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.vectors import SHAPES, blobs, column_by_row, vector_table
-from tunesift.operators.clustering import components, regions
+from tunesift.operators.clustering import cells, components, neighbours, regions
 from tunesift.operators.clustering import dbscan as dbscan_module
-from tunesift.operators.clustering.dbscan import dbscan
+from tunesift.operators.clustering.dbscan import approximate_dbscan, dbscan
 from tunesift.operators.clustering.neighbours import count_neighbours
 from tunesift.operators.clustering.points import Points
 from tunesift.session import small_table
@@ -49,18 +49,20 @@ def test_dbscan_is_exact(spark, shape):
 @pytest.mark.parametrize("max_regions", [4, 1024])
 def test_dbscan_stays_exact_when_majorities_skip_visits(spark, monkeypatch, max_regions):
     monkeypatch.setattr(dbscan_module, "MIN_BLOCKS_TO_SCOUT", 1)
-    monkeypatch.setattr(regions, "MAX_REGIONS", max_regions)
+    monkeypatch.setattr(regions, "TOP_FAN_OUT", max_regions)
     # Uniform points near the density at which clusters join up hang together by single links.
     vectors = np.random.default_rng(3).uniform(0, 30, (1200, 2))
     _assert_exact_dbscan(spark, vectors, (0.8, 1.05, 1.2, 3.0), block_rows=50)
 
 
-def test_slack_gives_a_result_between_two_exact_ones(spark):
+def test_the_approximation_lies_between_two_exact_results(spark):
     vectors = np.random.default_rng(4).uniform(0, 20, (500, 2))
     rows = vector_table(spark, vectors)
     points = Points.from_rows(rows)
-    labelled = dbscan(points, [1.2], 5, slack=0.4, number_by_cores=False, block_rows=25)
-    labels = column_by_row(_per_row(points, rows, labelled.frame), "labels")[:, 0]
+    found = dict(approximate_dbscan(points, 1.2, 5, seed=0, block_rows=100).collect())
+    labels = np.array(
+        [found.get(point, -1) for _, point in sorted(points.row_owners(rows).collect())]
+    )
     tight, tight_core = brute.dbscan(vectors, 0.8)
     loose, loose_core = brute.dbscan(vectors, 1.2)
     for cluster in set(tight[tight_core]):
@@ -71,6 +73,22 @@ def test_slack_gives_a_result_between_two_exact_ones(spark):
     assert labels.tolist() == brute.in_order_of_appearance(labels).tolist()
 
 
+def test_the_approximation_shuffles_in_proportion_to_its_input(spark, monkeypatch):
+    shuffled, meet = [], cells.meet
+
+    def counting(residents, visitors, *rest):
+        shuffled[-1] += residents.count() + (visitors.count() if visitors else 0)
+        return meet(residents, visitors, *rest)
+
+    for module in (cells, neighbours, dbscan_module):
+        monkeypatch.setattr(module, "meet", counting)
+    for size in (1500, 6000):
+        shuffled.append(0)
+        points = Points.from_rows(vector_table(spark, blobs([size], outliers=0)))
+        approximate_dbscan(points, 1.5, 5, seed=0, block_rows=150)
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_dbscan_refuses_unordered_radii(spark):
     with pytest.raises(ValueError, match="ascend"):
         dbscan(Points.from_rows(vector_table(spark, SHAPES["two rows"])), [2.0, 1.0], 5)
@@ -84,12 +102,21 @@ def test_regions_spare_most_visits_to_distant_blocks(spark):
 
 
 def test_a_crowded_region_is_cut_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(regions, "MAX_REGIONS", 2)
+    monkeypatch.setattr(regions, "TOP_FAN_OUT", 2)
     points = Points.from_rows(vector_table(spark, blobs([1000], outliers=0)))
     placed = regions.Regions.fit(points.frame, points.count, block_rows=50).place(points.frame)
     assert max(size for _, size in placed.groupBy("block").count().collect()) <= 100
 
 
+def test_visitors_of_a_crowded_region_go_only_to_its_nearby_blocks(spark, monkeypatch):
+    monkeypatch.setattr(regions, "TOP_FAN_OUT", 1)
+    vectors = np.random.default_rng(5).uniform(0, 30, (3000, 2))
+    points = Points.from_rows(vector_table(spark, vectors))
+    layout = regions.Regions.fit(points.frame, points.count, block_rows=30)
+    assert layout.n_blocks > 64
+    assert layout.visits(layout.place(points.frame), lambda _: 0.5).count() < 4 * points.count
+
+
 @pytest.mark.parametrize("max_task_edges", [40, 10_000])
 def test_components_of_a_path_a_star_and_pairs(spark, monkeypatch, max_task_edges):
     monkeypatch.setattr(components, "MAX_TASK_EDGES", max_task_edges)

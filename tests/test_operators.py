@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import random_texts
-from tunesift.operators import joins, lexicons, sampling, statistics
+from tunesift.operators import joins, lexicons, partitioning, sampling, statistics
 from tunesift.operators.cleaning import drop_columns
 from tunesift.operators.distributions import bin_edges, histogram
 from tunesift.operators.encoding import fit_encodings, set_indicators
 from tunesift.operators.evaluation import classification_report, confusion_matrix
 from tunesift.operators.features import FeatureModel
 from tunesift.operators.ranking import with_position, with_total_before
-from tunesift.operators.scaling import fill_with_medians
+from tunesift.operators.scaling import fill_with_medians, fit_scales, standardize
 from tunesift.session import small_table
 from tunesift.sources.schemas import SchemaError
 
@@ -82,7 +82,7 @@ def test_medians_are_exact(spark, monkeypatch, accuracy, max_values):
     for name, values in columns.items():
         known = values[np.isfinite(values)]
         assert summaries[name].median == plain_statistics.median(known)
-        assert summaries[name].variance == pytest.approx(known.var())
+        assert summaries[name].deviation == pytest.approx(known.std())
 
 
 def test_the_median_of_whole_numbers_is_rounded_half_to_even(spark):
@@ -196,3 +196,30 @@ def test_a_report_handles_classes_that_are_never_actual_or_never_predicted(spark
             ("m", "weighted avg", 0.5, 0.5, 0.5, 4, 0.5),
         ],
     )
+
+
+@pytest.mark.parametrize("unit", [1e-250, 1.0, 1e200, 1.7e308])
+def test_z_scores_do_not_depend_on_a_columns_unit(spark, unit):
+    values = np.array([1.0, 1.0, 0.5, 1e-200, -1.0])
+    rows = small_table(spark, enumerate(values * unit), "row_id long, x double")
+    expected = (values - values.mean()) / values.std()
+    assert_rows(standardize(rows, fit_scales(rows, ["x"])), list(enumerate(expected)))
+
+
+def test_sketching_tasks_grow_with_the_table(spark):
+    splits = spark.range(3200, numPartitions=3200)
+    assert partitioning.split_count(partitioning.in_long_tasks(splits)) == 100
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    rows, table = (
+        spark.range(60_000).selectExpr("id", "id % 600 AS key"), spark.range(600).toDF("key")
+    )
+    joined = joins.lookup(rows, table, ["key"], salt_by="id").withColumn(
+        "task", F.spark_partition_id()
+    )
+    tasks = joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(tasks, [(key, 100, True) for key in range(600)])

@@ -6,6 +6,7 @@ stream past them, and the task emits only what it learns: a count, a sum or a ne
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -23,8 +24,8 @@ from tunesift.session import arrow_schema, task_slots
 # smaller ones fewer needless comparisons.
 BLOCK_ROWS = 4096
 
-# With more blocks than this per core, a task works through several of them in turn.
-_MAX_WAVES = 8
+# Once all cores are busy, a task works through up to this many blocks in turn.
+BLOCKS_PER_TASK = 8
 
 Kernel = Callable[[Batch, Iterator[Batch]], Iterator[Batch]]
 
@@ -43,11 +44,12 @@ def meet(
     n_blocks: int,
     kernel: Kernel,
     schema: str | StructType,
+    stride: int = 1,
 ) -> DataFrame:
     """Run ``kernel(residents, visitors)`` once for every block that has residents.
 
     Both tables say in ``block``, from 0 to ``n_blocks`` - 1, where a row goes. The residents come
-    in no particular order.
+    in no particular order. The blocks of one task lie a multiple of ``stride`` apart.
     """
     fields = arrow_schema(schema)
     columns = {False: residents.columns}
@@ -55,9 +57,8 @@ def meet(
     if visitors is not None:
         columns[True] = visitors.columns
         # Spark's Arrow writer takes quadratic time over a run of null arrays, so they are empty.
-        arrays = {name for name, data_type in residents.dtypes if data_type.startswith("array")}
-        blanks = {name: F.array() for name in arrays - set(visitors.columns)}
-        visiting = visitors.withColumns({**blanks, "_visiting": F.lit(True)})
+        visiting = visitors.withColumns({**_blanks(residents, visitors), "_visiting": F.lit(True)})
+        rows = rows.withColumns(_blanks(visitors, residents))
         rows = rows.unionByName(visiting, allowMissingColumns=True)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
@@ -77,11 +78,17 @@ def meet(
                 passing = (stretch.rows for _, rest in roles for stretch in rest)
                 yield from (to_arrow(result, fields) for result in kernel(staying, passing))
 
-    n_tasks = min(n_blocks, _MAX_WAVES * task_slots(residents.sparkSession))
+    to_fill_cores = min(n_blocks, 2 * task_slots(residents.sparkSession))
+    n_tasks = stride * math.ceil(max(to_fill_cores, n_blocks / BLOCKS_PER_TASK) / stride)
     gathered = rows.repartitionById(n_tasks, F.col("block").cast("int"))
     return gathered.sortWithinPartitions("block", "_visiting").mapInArrow(run, schema)
 
 
+def _blanks(source: DataFrame, lacking: DataFrame) -> dict[str, Column]:
+    arrays = [name for name, data_type in source.dtypes if data_type.startswith("array")]
+    return {name: F.array() for name in arrays if name not in lacking.columns}
+
+
 def copied_to(frame: DataFrame, start: Column | int, count: int, stride: int = 1) -> DataFrame:
     """One copy of each row for ``count`` blocks, ``stride`` apart from block ``start`` on."""
     first = F.lit(start).cast("int")

@@ -11,6 +11,7 @@ from tunesift.storage import stage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 500_000
+BROADCAST_HOT_KEYS = 2_000_000
 
 
 def fits_in(table: DataFrame, max_bytes: int) -> bool:
@@ -39,20 +40,24 @@ def lookup(
     if fits_in(table, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     hot = _hot_keys(rows, keys)
-    if hot.isEmpty():
+    if not (n_hot := hot.count()):
         return rows.join(table.hint("merge"), keys, how)
-    if fits_in(hot, BROADCAST_BYTES):
-        hot = F.broadcast(hot)
-    salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-    salted_table = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        known = F.broadcast(hot) if n_hot <= BROADCAST_HOT_KEYS else hot
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(known, "_key_hash", "left").fillna(1, "_salts").drop("_key_hash")
+
+    salts = F.col("_salts")
+    salted_rows = with_salts(rows).withColumn("_salts", F.pmod(F.hash(salt_by), salts))
+    salted_table = with_salts(table).withColumn(
+        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = salted_rows.join(salted_table.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt", "_salts")
+    return salted_rows.join(salted_table.hint("merge"), [*keys, "_salts"], how).drop("_salts")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Every key with more rows than one task should join, and the ``_salts`` to split them by."""
+    """The hash of every key, null too, that has too many rows for a task, and its ``_salts``."""
     salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
-    return stage(rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(salts)
+    return stage(counted.where(F.col("_salts") > 1))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tunesift.session import task_slots
 
+SPLITS_PER_TASK = 32
+
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal a small stored table out to all cores by its unique ``key``.
@@ -17,12 +21,14 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame if split_count(frame) > slots else frame.repartition(slots, key)
 
 
-def in_few_waves(frame: DataFrame) -> DataFrame:
-    """Let each task read many splits of a large table, without a shuffle.
+def in_long_tasks(frame: DataFrame) -> DataFrame:
+    """Let each task read up to ``SPLITS_PER_TASK`` splits of a stored table, without a shuffle.
 
-    Every task sends one sketch per column to a single reducer; this bounds how many it merges.
+    Every task sends one sketch per column to a reducer, which then has far fewer to merge. The
+    number of tasks still grows with the table, however few executors there are at the moment.
     """
-    return frame.coalesce(2 * task_slots(frame.sparkSession))
+    by_size = math.ceil(split_count(frame) / SPLITS_PER_TASK)
+    return frame.coalesce(max(by_size, 2 * task_slots(frame.sparkSession)))
 
 
 def split_count(frame: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunesift.functions.casts import parse_date, present
 from tunesift.operators.cells import for_every_column, over_cells
-from tunesift.operators.partitioning import in_few_waves
+from tunesift.operators.partitioning import in_long_tasks
 
 _DIGEST_BYTES = 32
 
@@ -64,7 +64,7 @@ def estimate_distinct(frame: DataFrame, columns: Collection[str]) -> DataFrame:
 
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BUCKET_BITS))
     figures = (
-        over_cells(in_few_waves(frame), columns, hashed)
+        over_cells(in_long_tasks(frame), columns, hashed)
         .groupBy("column_name")
         .agg(F.count("*").alias("n_present"), estimate.alias("approx_distinct"))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +12,6 @@ from tunesift.functions.casts import finite
 from tunesift.functions.vectors import matrix_literal
 from tunesift.operators.statistics import Summary, summarise
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Scale:
@@ -31,14 +27,16 @@ class Scale:
         """Scale by the population deviation of the filled column; a constant one divides by 1."""
         if fill is not None:
             summary = summary.filled_with(fill)
-        if not math.isfinite(summary.variance):
-            logger.warning("column %s is scaled to 0: its variance overflows", column)
-            return cls(column, 0.0, math.inf, fill)
-        return cls(column, summary.mean, math.sqrt(summary.variance) or 1.0, fill)
+        return cls(column, summary.mean, summary.deviation or 1.0, fill)
 
     def z_score(self) -> Column:
         """The scaled column."""
-        return (_filled(self.column, self.fill) - self.mean) / self.deviation
+        return _z_score(_filled(self.column, self.fill), F.lit(self.mean), F.lit(self.deviation))
+
+
+def _z_score(value: Column, mean: Column, deviation: Column) -> Column:
+    """The difference of two halves can't overflow."""
+    return (value * 0.5 - mean * 0.5) / deviation * 2
 
 
 def _filled(column: str, fill: float | None) -> Column:
@@ -78,6 +76,8 @@ def scaled_vector(scales: Sequence[Scale]) -> Column:
     """
     values = F.expr(f"array({', '.join(f'double(`{scale.column}`)' for scale in scales)})")
     parameters = matrix_literal([(scale.fill, scale.mean, scale.deviation) for scale in scales])
-    return F.zip_with(
-        values, parameters, lambda value, own: (F.coalesce(finite(value), own[0]) - own[1]) / own[2]
-    )
+
+    def scaled(value: Column, own: Column) -> Column:
+        return _z_score(F.coalesce(finite(value), own[0]), own[1], own[2])
+
+    return F.zip_with(values, parameters, scaled)

@@ -1,4 +1,4 @@
-"""Means, variances and exact medians of many numeric columns at once.
+"""Means, deviations and exact medians of many numeric columns at once.
 
 Spark's own ``median`` gathers every distinct value of a column in one task. Here a quantile
 sketch brackets the middle instead, and only the few values inside the bracket are looked at.
@@ -6,6 +6,7 @@ sketch brackets the middle instead, and only the few values inside the bracket a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tunesift.functions.casts import finite, whole
 from tunesift.functions.vectors import matrix_literal
-from tunesift.operators.partitioning import in_few_waves
+from tunesift.operators.partitioning import in_long_tasks
 from tunesift.session import small_table
 
 # A sketch places a quantile to within 1 / SKETCH_ACCURACY of the values it has seen.
@@ -23,24 +24,29 @@ SKETCH_ACCURACY = 10_000
 MAX_BRACKET_VALUES = 20_000
 _NARROWING_STEPS = 1_000
 
+# Moments are taken in three units, in one of which squares neither overflow nor vanish. Dividing by
+# a power of two changes no digit.
+_UNITS = (2.0**-600, 1.0, 2.0**600)
+
 
 @dataclass(frozen=True)
 class Summary:
-    """Statistics of a column's finite values; ``variance`` is that of the population."""
+    """Statistics of a column's finite values; ``deviation`` is that of the population."""
 
     n_present: int = 0
     n_missing: int = 0
     mean: float = 0.0
-    variance: float = 0.0
+    deviation: float = 0.0
     all_whole: bool = True
     median: float | None = None
 
     def filled_with(self, fill: float) -> Summary:
-        """The mean and variance that the column has once its missing cells hold ``fill``."""
+        """The mean and deviation that the column has once its missing cells hold ``fill``."""
         n_rows = self.n_present + self.n_missing
-        share, gap = self.n_missing / max(n_rows, 1), fill - self.mean
-        variance = (1 - share) * (self.variance + share * gap * gap)
-        return Summary(n_rows, 0, self.mean + share * gap, variance)
+        share, half_gap = self.n_missing / max(n_rows, 1), fill / 2 - self.mean / 2
+        half_spread = math.hypot(self.deviation / 2, math.sqrt(share) * half_gap)
+        mean, deviation = self.mean / 2 + share * half_gap, math.sqrt(1 - share) * half_spread
+        return Summary(n_rows, 0, 2 * mean, 2 * deviation)
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,9 @@ class _Bracket:
 def _values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long form: each cell's column ``index`` and its ``value``, null unless finite."""
     cells = ", ".join(f"{index}, double(`{name}`)" for index, name in enumerate(columns))
-    stacked = in_few_waves(frame).selectExpr(f"stack({len(columns)}, {cells}) AS (index, value)")
+    stacked = in_long_tasks(frame.select(*columns)).selectExpr(
+        f"stack({len(columns)}, {cells}) AS (index, value)"
+    )
     return stacked.withColumn("value", finite(F.col("value")))
 
 
@@ -71,8 +79,8 @@ def summarise(
         F.count(value).alias("n_present"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.count(whole(value)).alias("n_whole"),
-        F.avg(value).alias("mean"),
-        F.var_pop(value).alias("variance"),
+        F.array(*(F.avg(value / unit) for unit in _UNITS)).alias("means"),
+        F.array(*(F.stddev_pop(value / unit) for unit in _UNITS)).alias("deviations"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         (around_middle if medians else F.lit(None)).alias("middle"),
@@ -80,12 +88,13 @@ def summarise(
     summaries = dict.fromkeys(columns, Summary())
     brackets = {}
     for row in figures.collect():
-        constant = row.low == row.high
+        constant, magnitude = row.low == row.high, max(-(row.low or 0), row.high or 0)
+        in_range = (magnitude > 2.0**-300) + (magnitude > 2.0**300)
         summaries[columns[row["index"]]] = Summary(
             n_present=row.n_present,
             n_missing=row.n_missing,
-            mean=(row.low or 0.0) if constant else row.mean,
-            variance=0.0 if constant else row.variance,
+            mean=(row.low or 0.0) if constant else row.means[in_range] * _UNITS[in_range],
+            deviation=0.0 if constant else row.deviations[in_range] * _UNITS[in_range],
             all_whole=row.n_whole == row.n_present,
         )
         if row.middle:
