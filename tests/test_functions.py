@@ -6,6 +6,7 @@ The texts, many of them deliberately corrupted, are made up for the tests.
 import ast
 import math
 import re
+import time
 from datetime import date
 
 import pytest
@@ -121,3 +122,13 @@ def test_means_are_worded_without_a_signed_zero(spark):
 def test_an_indicator_vector_has_one_weight_or_none(spark):
     vectors = evaluate(spark, lambda place: indicator_vector(place, 3, 0.5), [1, 3, 0], "int")
     assert vectors == [[0.5, 0, 0], [0, 0, 0.5], [0, 0, 0]]
+
+
+def test_long_runs_of_white_space_in_a_title_take_linear_time(spark):
+    gap = " " * 100_000
+    awkward = [f"a{gap}b by c{gap}d (Ft.{gap}e{gap}", f"a by b (Ft.{gap}c\n{gap})"]
+    started = time.perf_counter()
+    assert evaluate(spark, titles.title_part, awkward) == [f"a{gap}b", "a"]
+    assert evaluate(spark, titles.artist_part, awkward) == [f"c{gap}d", "b"]
+    assert evaluate(spark, titles.featured_part, awkward) == [None, None]
+    assert time.perf_counter() - started < 20

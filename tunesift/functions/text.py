@@ -88,9 +88,9 @@ def count_tokens(text: Column) -> Column:
     return _count_matches(text, f"{WORD}+|{NON_SPACE}")
 
 
-def boundary_pieces(text: Column) -> Column:
-    """``text`` cut at every word boundary, into alternating words and the gaps between them."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD}+|{NON_WORD}+"), 0)
+def word_pieces(text: Column) -> Column:
+    """The runs of word characters in ``text``."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD}++"), 0)
 
 
 def count_whole_word(text: Column, word: Column) -> Column:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tunesift.functions.text import SPACE, first_capture, replace_all, strip
 
-# The three parts of a full title, and the marks of a credit that names several artists.
-TITLE_PATTERN = rf"^(.+?){SPACE}+by{SPACE}+"
-ARTIST_PATTERN = rf" by (.+?)(?:{SPACE}*\(|$)"
-FEATURED_PATTERN = rf"\(Ft\.{SPACE}*(.+?)\){SPACE}*$"
+# The three parts of a full title, and the marks of a credit that names several artists. A run of
+# white space is only entered at its start, which keeps matching linear in its length.
+TITLE_PATTERN = rf"^(.+?)(?<!.{SPACE}){SPACE}++by{SPACE}"
+ARTIST_PATTERN = rf"(?<![^\n])(?>.*? by )(.+?)(?:(?:(?<= by .)|(?<!{SPACE})){SPACE}*+\(|$)"
+FEATURED_PATTERN = (
+    rf"\A(?=(?s:.*)\){SPACE}*+\z)(?s:.*?)\(Ft\.(?:{SPACE}*(?={SPACE}))?+{SPACE}?(.+?)\){SPACE}*+\z"
+)
 SEVERAL_ARTISTS_PATTERN = "(?i)&|,| and "
 
 # What stands for an apostrophe in a name: curly quotes, and in the artist list an underscore.
