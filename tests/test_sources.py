@@ -11,8 +11,8 @@ from tunesift import cli, storage
 from tunesift.jobs.audit import tracks_audit_job
 from tunesift.plans.preparation import track_feature_vectors
 from tunesift.plans.zones import artist_zones
-from tunesift.sources import schemas
-from tunesift.sources.delimited import read_delimited
+from tunesift.sources import files, schemas
+from tunesift.sources.delimited import MalformedFileError, read_delimited
 from tunesift.sources.outputs import OutputFolder
 from tunesift.sources.tables import read_artists, read_tracks
 
@@ -66,6 +66,32 @@ def test_blank_lines_are_skipped_and_a_file_with_another_header_is_refused(spark
         read_delimited(spark, str(tmp_path), columns)
 
 
+@pytest.mark.parametrize(
+    ("record", "reason"),
+    [
+        ("x," * 45 + "surplus", "record 2 .* too many or too few"),
+        ("x," * 45, "record 2 .* too many or too few"),
+        ("x," * 43 + "short", "record 2 .* too many or too few"),
+        ('"open,' + "x," * 43 + "x", "unclosed quote"),
+        ("x," * 44 + '"open', "unclosed quote"),
+        ('"two\nlines"more,' + "x," * 43 + "x", "text after a closing quote"),
+    ],
+)
+def test_a_job_stops_at_a_malformed_record(spark, tmp_path, record, reason):
+    # The broken records are made up for the test.
+    lines = [",".join(schemas.TRACK_SOURCE), '"a\n""b""\n",5" disc,' + "x," * 42 + "x", record]
+    _text_table(tmp_path, "tracks").write_text("\n".join([*lines, "x," * 44 + "x\n"]))
+    with pytest.raises(MalformedFileError, match=reason):
+        tracks_audit_job(spark, str(tmp_path))
+
+
+def test_types_are_inferred_where_none_are_declared(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("n;x.y;flag;word;none\n 1;2.0;TRUE;1;\n-2;NaN;false;one;NaN\n")
+    table = read_delimited(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "double"]
+    assert_rows(table, [(1, 2.0, True, "1", None), (-2, None, False, "one", None)])
+
+
 def test_a_job_stops_if_a_source_column_is_absent(spark, tmp_path):
     without_bpm = {name: kind for name, kind in schemas.TRACKS.items() if name != "bpm"}
     write_rows(tmp_path / "table/tracks.parquet", without_bpm, [])
@@ -92,12 +118,13 @@ def test_a_finished_run_replaces_the_last_and_a_failed_one_does_not(spark, tmp_p
     with pytest.raises(FileNotFoundError):
         folder.current()
     for size in (1, 2):
-        with folder.publish() as run:
+        with folder.replace() as run:
             run.write("numbers", spark.range(size))
-    with pytest.raises(KeyError), folder.publish() as run:
+    with pytest.raises(KeyError), folder.replace() as run:
         run.write("numbers", spark.range(3))
         raise KeyError("a failure that is made up for the test")
     assert folder.current().read("numbers").count() == 2
+    assert spark.read.parquet(str(tmp_path / "current/numbers")).count() == 2
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):
@@ -106,6 +133,12 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert all(configured in path for path in storage.stage(spark.range(1)).inputFiles())
 
 
+def test_a_workspace_removes_its_tables(spark):
+    with storage.Workspace(spark) as workspace:
+        paths = workspace.stage(spark.range(1)).inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_temporary_folder(master):
     with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):

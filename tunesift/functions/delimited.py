@@ -35,8 +35,24 @@ def detect_delimiter(file_text: Column) -> Column:
 
 def split_records(file_text: Column, delimiter: Column) -> Column:
     """The file's records, header first, without byte order mark, line ends and empty lines."""
+    return F.array_remove(split_records_and_gaps(file_text, delimiter), "")
+
+
+def split_records_and_gaps(file_text: Column, delimiter: Column) -> Column:
+    """``split_records`` with an empty text for each empty line."""
     body = F.substr(file_text, F.when(file_text.startswith("\ufeff"), 2).otherwise(1))
-    return F.array_remove(F.regexp_extract_all(body, _pattern(_RECORD, delimiter), 1), "")
+    return F.regexp_extract_all(body, _pattern(_RECORD, delimiter), 1)
+
+
+def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
+    """Whether the last field of a record, or of its first lines, lacks its closing quote."""
+    return F.regexp_like(text, _pattern(rf"\A(?:{_FIELD}[@])*+{_OPEN_QUOTE}\z", delimiter))
+
+
+def has_stray_text(text: Column, delimiter: Column) -> Column:
+    """Whether anything but the delimiter follows a closing quote."""
+    stray = rf'\A(?:(?:{_SOUND_FIELD})[@])*+{_OPEN_QUOTE}"[^@]'
+    return F.regexp_like(text, _pattern(stray, delimiter))
 
 
 def _fields(record: Column, delimiter: Column, field: str) -> Column:

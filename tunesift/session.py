@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative operators checkpoint often; Spark drops each checkpoint once it is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A loopback connection to a Python worker can stall while both ends send large batches.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

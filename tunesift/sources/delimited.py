@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunesift.functions.casts import parse_as
-from tunesift.functions.delimited import DELIMITERS, detect_delimiter
+from tunesift.functions.delimited import (
+    DELIMITERS,
+    detect_delimiter,
+    ends_inside_quotes,
+    has_stray_text,
+)
 from tunesift.operators.ranking import number_across_files
+from tunesift.sources.inference import with_inferred_types
 from tunesift.sources.schemas import Columns, SchemaError, ddl, require_columns
 from tunesift.storage import stage
 
 # A header line, and quotes that are escaped by doubling them, so backslashes are ordinary.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_SHOWN_CHARACTERS = 60
+
+
+class MalformedFileError(ValueError):
+    """A file has a record that could only be read by losing, cutting or padding something."""
 
 
 def sniff_delimiter(spark: SparkSession, path: str) -> str:
@@ -28,57 +39,116 @@ def sniff_delimiter(spark: SparkSession, path: str) -> str:
 def _read_fields(
     spark: SparkSession, path: str, delimiter: str, header: Sequence[str]
 ) -> DataFrame:
-    """Every non-empty record as text, header lines included, with its ``_file``."""
+    """Every non-empty record as text, header lines included, with its ``_file``.
+
+    A record that doesn't fit the header has its text in ``_malformed``.
+    """
     # Left to detect CRLF line ends, the reader would also rewrite those inside quoted fields.
-    records = spark.read.options(**_DIALECT).csv(
+    records = spark.read.options(**_DIALECT, columnPruning=False).csv(
         path,
-        ddl(dict.fromkeys(header, "string")),
+        ddl(dict.fromkeys([*header, "_malformed"], "string")),
         sep=delimiter,
         header=False,
         multiLine=True,
         lineSep="\n",
+        columnNameOfCorruptRecord="_malformed",
     )
-    last = F.nullif(F.regexp_replace(header[-1], r"\r\z", ""), F.lit(""))
-    return records.where(~F.equal_null(header[0], F.lit("\r"))).withColumns(
-        {header[-1]: last, "_file": F.col("_metadata.file_path")}
+    first, last = (F.col(f"`{name}`") for name in (header[0], header[-1]))
+    is_blank = first.eqNullSafe("\r") & ~F.coalesce("_malformed", first).contains(delimiter)
+    without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return records.where(~is_blank).withColumns(
+        {header[-1]: without_return, "_file": F.col("_metadata.file_path")}
     )
 
 
+def _require_sound_quoting(spark: SparkSession, path: str, delimiter: str) -> None:
+    """Refuse text after a closing quote and quotes that never close, which Spark would repair.
+
+    Each line with a quote is judged twice, as if it began outside quotes and as if inside. Which
+    is true follows from the last line that ends alike in both cases and the toggles since.
+    """
+    mark, line = F.lit(delimiter), F.regexp_replace("value", r"\A\ufeff|\r\z", "")
+
+    def judged(text: Column) -> Column:
+        return F.struct(
+            ends_inside_quotes(text, mark).alias("open"), has_stray_text(text, mark).alias("stray")
+        )
+
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.substring(line, 1, _SHOWN_CHARACTERS).alias("start"),
+        judged(line).alias("outside"),
+        judged(F.concat(F.lit('"'), line)).alias("inside"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split", "line")
+    toggles = F.count_if(F.col("outside.open") & ~F.col("inside.open")).over(in_file)
+    settled = F.when(F.expr("outside.open = inside.open"), F.expr("int(inside.open) - toggles"))
+    ends_open = (F.coalesce(F.last(settled, True).over(in_file), F.lit(0)) + F.col("toggles")) % 2
+    stray = (
+        F.when(F.lag("open").over(in_file), F.col("inside.stray")).otherwise(F.col("outside.stray"))
+    )
+    unclosed = F.col("open") & F.lead("line").over(in_file).isNull()
+    reason = F.when(stray, "text after a closing quote").when(unclosed, "an unclosed quote")
+    faults = lines.withColumn("toggles", toggles).withColumn("open", ends_open == 1)
+    if fault := faults.withColumn("reason", reason).dropna(subset="reason").first():
+        raise MalformedFileError(f"{fault.file} has {fault.reason} in the line {fault.start!r}")
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: Columns,
+    columns: Columns | None = None,
     delimiter: str | None = None,
     *,
     exact: bool = False,
 ) -> DataFrame:
-    """Read files that share one header into the declared columns.
+    """Read files that share one header into the declared columns, or else into inferred ones.
 
-    Fields may span lines. Cells that are absent or not of their column's type become null. Such
-    files can't be split or pruned, so they are parsed once into a table in the shared folder. A
-    declared ``row_id`` that they lack numbers the rows from 0, by file name and then position.
+    Fields may span lines. Cells that are empty or not of their column's type become null, but bad
+    quoting or a wrong number of fields raises ``MalformedFileError``. Such files can't be split or
+    pruned, so they are parsed once into a table in the shared folder. A declared ``row_id`` that
+    they lack numbers the rows from 0, by file name and then position.
     """
     delimiter = delimiter or sniff_delimiter(spark, path)
     header = spark.read.options(**_DIALECT).csv(path, sep=delimiter, multiLine=True).columns
+    if columns is None:
+        return with_inferred_types(
+            read_delimited(spark, path, dict.fromkeys(header, "string"), delimiter)
+        )
+    _require_sound_quoting(spark, path, delimiter)
     needs_row_id = "row_id" in columns and "row_id" not in header
     stored = [name for name in columns if not (needs_row_id and name == "row_id")]
     require_columns(header, stored, exact=exact)
     # One task reads a file from start to end, so its records get consecutive ids.
     landed = stage(
         _read_fields(spark, path, delimiter, header).select(
-            *[parse_as(F.col(name), columns[name]).alias(name) for name in stored],
-            (F.array(*header) == F.lit(header)).alias("_is_header"),
+            *[parse_as(F.col(f"`{name}`"), columns[name]).alias(name) for name in stored],
+            (F.array(*[f"`{name}`" for name in header]) == F.lit(header)).alias("_is_header"),
             F.monotonically_increasing_id().alias("_line"),
             "_file",
+            "_malformed",
         )
     )
-    headers = landed.groupBy("_file").agg(F.count_if("_is_header").alias("n_headers"))
-    if stray := headers.where("n_headers <> 1").first():
-        raise SchemaError(f"{stray[0]} has another header than the other files, or repeats it")
+    _require_fitting_records(landed)
     rows = landed.where("NOT _is_header")
     if needs_row_id:
         rows = number_across_files(rows, "_file", "_line", "row_id")
-    return rows.select(*columns)
+    return rows.select(*[f"`{name}`" for name in columns])
+
+
+def _require_fitting_records(landed: DataFrame) -> None:
+    first_misfit = F.min(F.when(F.isnotnull("_malformed"), F.col("_line"))) - F.min("_line")
+    per_file = landed.groupBy("_file").agg(
+        F.count_if("_is_header").alias("headers"), first_misfit.alias("misfit")
+    )
+    if fault := per_file.where("headers <> 1 OR misfit IS NOT NULL").first():
+        file, headers, record = fault
+        if headers != 1:
+            raise SchemaError(f"{file} has another header than the other files, or repeats it")
+        raise MalformedFileError(f"record {record} of {file} has too many or too few fields")
 
 
 def write_export(frame: DataFrame, path: str) -> None:

@@ -1,6 +1,6 @@
 """Turning delivered files, one per row in ``csv_text``, into typed records.
 
-Everything here is a projection or an explode, so it works on streams as well as on tables.
+Parsing is a projection or an explode, so it works on streams as well as on tables.
 """
 
 from __future__ import annotations
@@ -8,19 +8,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunesift.functions.binding import let
 from tunesift.functions.casts import parse_as
 from tunesift.functions.delimited import (
     detect_delimiter,
+    ends_inside_quotes,
     header_names,
     record_fault,
     split_fields,
     split_records,
+    split_records_and_gaps,
     unquote,
 )
+from tunesift.functions.text import count_lines
 from tunesift.sources import schemas
 
 
@@ -57,6 +60,63 @@ def file_layouts(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def malformed_records(deliveries: DataFrame) -> DataFrame:
+    """Every broken record with its place in its file, the reason and its text as delivered.
+
+    Only the texts of broken records are shuffled; of the others, just their numbers of lines.
+    """
+    text, mark, record = F.col("csv_text"), F.col("delimiter"), F.col("record")
+    found, expected = F.col("found_fields"), F.col("expected_fields")
+    header = F.get(F.array_remove("pieces", ""), 0)
+    pieces = (
+        deliveries.withColumn("delimiter", detect_delimiter(text))
+        .withColumn("pieces", split_records_and_gaps(text, mark))
+        .withColumn("expected_fields", F.array_size(header_names(header, mark)))
+        .select("file_id", mark, expected, F.posexplode_outer("pieces").alias("position", "record"))
+        .withColumn("fields", split_fields(record, mark))
+        .withColumn("fault", record_fault(record, F.col("fields"), expected))
+        .select(
+            "file_id",
+            "position",
+            mark,
+            expected,
+            (record != "").alias("is_record"),
+            count_lines(record).alias("lines"),
+            F.when(F.col("fault") == "field_count", F.array_size("fields")).alias("found_fields"),
+            F.when(F.isnotnull("fault") & (record != ""), record).alias("raw_text"),
+        )
+    )
+    so_far = Window.partitionBy("file_id").orderBy("position")
+    reason = (
+        F.when(found > expected, "too_many_fields")
+        .when(found < expected, "too_few_fields")
+        .when(ends_inside_quotes(F.col("raw_text"), mark), "unclosed_quote")
+        .otherwise("text_after_quote")
+    )
+    return pieces.select(
+        "file_id",
+        (F.count_if("is_record").over(so_far) - 1).alias("record_no"),
+        (F.sum("lines").over(so_far) - F.col("lines") + 1).alias("line_no"),
+        reason.alias("reason"),
+        expected,
+        found,
+        "raw_text",
+    ).where("record_no > 0 AND raw_text IS NOT NULL")
+
+
+def untyped_records(deliveries: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like ``parse_records``, but with the file's ``header`` and a record's ``values`` as text."""
+    record, mark = F.col("record"), F.col("delimiter")
+    return (
+        _split_files(deliveries, keep, None)
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("fields", split_fields(record, mark))
+        .withColumn("reason", record_fault(record, F.col("fields"), F.array_size("header")))
+        .withColumn("values", F.transform("fields", unquote))
+        .selectExpr(*keep, "position + 1L AS record_no", "record", "reason", "header", "values")
+    )
+
+
 def _header_index(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 

@@ -33,6 +33,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that must not exist yet."""
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,13 +1,15 @@
 """Output folders whose tables appear all at once or not at all.
 
-Every run of a job, and every batch of a stream, writes its tables to a numbered folder of its own
-and then leaves a marker. Readers only see marked folders, so a finished run replaces the one
-before it, a failed run changes nothing, and no existing file is ever touched.
+A job writes its tables aside and then renames their folder to ``current``, so other tools find
+them at a stable path and a failed run changes nothing. The run that it replaces is kept under
+``_superseded``. Every batch of a stream writes to a numbered folder of its own and then leaves a
+marker; readers only see marked folders.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,15 +25,16 @@ from tunesift.storage import scratch_path
 logger = logging.getLogger(__name__)
 
 _MARKERS = "_committed"
+_CURRENT, _PENDING, _SUPERSEDED = "current", "_pending", "_superseded"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
     """The tables of one run or batch."""
 
     spark: SparkSession
     folder: str
-    number: int
+    number: int = 0
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
@@ -64,7 +67,7 @@ class OutputFolder:
     root: str
 
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
+        """The finished batches of a stream, oldest first."""
         names = files.names_in(self.spark, f"{self.root}/{_MARKERS}")
         by_number = {int(name.partition("-")[0]): name for name in names}
         return [
@@ -73,17 +76,32 @@ class OutputFolder:
         ]
 
     def current(self) -> Version:
-        """The newest finished version."""
-        versions = self.versions()
-        if not versions:
+        """The last finished run of a job."""
+        superseded = files.names_in(self.spark, f"{self.root}/{_SUPERSEDED}")
+        if files.exists(self.spark, f"{self.root}/{_CURRENT}"):
+            return Version(self.spark, f"{self.root}/{_CURRENT}")
+        if not superseded:
             raise FileNotFoundError(f"nothing has been published under {self.root}")
-        return versions[-1]
+        # A run was cut off between its two renames.
+        return Version(self.spark, f"{self.root}/{_SUPERSEDED}/{superseded[-1]}")
+
+    @contextmanager
+    def replace(self) -> Iterator[Version]:
+        """Open a job's next run, which becomes current when the block ends without an error.
+
+        Its tables move at that moment, so read them again afterwards.
+        """
+        current, superseded = f"{self.root}/{_CURRENT}", f"{self.root}/{_SUPERSEDED}"
+        run = Version(self.spark, f"{self.root}/{_PENDING}/{uuid.uuid4().hex}")
+        yield run
+        if files.exists(self.spark, current):
+            files.rename(self.spark, current, f"{superseded}/{time.time_ns()}")
+        files.rename(self.spark, run.folder, current)
+        run.folder = current
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Open a new version, which becomes visible when the block ends without an error."""
-        if number is None:
-            number = max((version.number for version in self.versions()), default=0) + 1
+    def publish(self, number: int) -> Iterator[Version]:
+        """Open a stream's batch, which becomes visible when the block ends without an error."""
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         yield Version(self.spark, f"{self.root}/{name}", number)
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{name}")
