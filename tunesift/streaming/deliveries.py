@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tunesift.catalogue import ARTIST_DATES
 from tunesift.functions.casts import parse_date
-from tunesift.operators.joins import lookup
-from tunesift.operators.partitioning import spread
 from tunesift.plans.quality import has_bad_year
 from tunesift.session import concurrently, small_table
 from tunesift.sources import deliveries, schemas
 from tunesift.sources.outputs import OutputFolder, Version, output_folder
 from tunesift.sources.tables import read_artists
-from tunesift.storage import materialize
+from tunesift.storage import Workspace, materialize
 from tunesift.streaming.incremental import (
     IncrementalTable,
     fixed_at_start,
@@ -43,35 +41,25 @@ def stream_track_file_ingest(
 ) -> DataFrame:
     """Load track files as they arrive, each exactly once however often it is delivered.
 
-    A file is known by its name and the SHA-256 of its text. Only these fingerprints are shuffled
-    and remembered. Keeps ``tracks``, ``quarantine`` and ``loaded_files``.
+    A file is known by its name and the SHA-256 of its text, and the stream's state remembers only
+    these. Keeps ``tracks`` and ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "stream_track_file_ingest")
     columns = {"file_name": "string", "record_no": "bigint", **schemas.TRACK_SOURCE}
     tracks = _appended(folder, "tracks", schemas.ddl(columns))
-    loaded = _appended(folder, "loaded_files", "file_name string, digest string, file_id long")
-
-    def load(batch: DataFrame, version: Version) -> None:
-        arrived, digest = spread(batch, "file_id"), F.sha2("csv_text", 256).alias("digest")
-        fingerprints = materialize(arrived.select(*_FILE, digest))
-        new_files = materialize(
-            fingerprints.groupBy("file_name", "digest")
-            .agg(F.min("file_id").alias("file_id"))
-            .join(loaded.increments(before=version), ["file_name", "digest"], "left_anti")
-        )
-        # Repeats are the few, so as a rule they can be broadcast and the texts stay in place.
-        repeats = fingerprints.join(new_files, "file_id", "left_anti")
-        marks = repeats.select("file_id", F.lit(True).alias("is_repeat"))
-        files = lookup(arrived, marks, ["file_id"], salt_by="file_id").where("is_repeat IS NULL")
-        records = materialize(deliveries.parse_track_records(files, _FILE))
-        concurrently(
-            spark,
-            lambda: tracks.add(version, deliveries.accepted(records).select(*columns)),
-            lambda: quarantine(folder).add(version, deliveries.rejected(records, _FILE)),
-            lambda: loaded.add(version, new_files),
-        )
 
-    work_off(read_stream(spark, data_dir, "track_files", schemas.DELIVERIES), folder, load)
+    def load(new_files: DataFrame, version: Version) -> None:
+        with Workspace(new_files.sparkSession) as workspace:
+            records = workspace.stage(deliveries.parse_track_records(new_files, _FILE))
+            concurrently(
+                spark,
+                lambda: tracks.add(version, deliveries.accepted(records).select(*columns)),
+                lambda: quarantine(folder).add(version, deliveries.rejected(records, _FILE)),
+            )
+
+    arriving = read_stream(spark, data_dir, "track_files", schemas.DELIVERIES)
+    fingerprinted = arriving.withColumn("digest", F.sha2("csv_text", 256))
+    work_off(fingerprinted.dropDuplicates(["file_name", "digest"]), folder, load)
     return tracks.read()
 
 

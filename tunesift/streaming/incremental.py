@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,11 @@ def work_off(
 def fixed_at_start(folder: OutputFolder, build: Callable[[], dict[str, DataFrame]]) -> Version:
     """Tables that are stored before a stream's first batch and reused on every restart."""
     start = OutputFolder(folder.spark, f"{folder.root}/start")
-    if not start.versions():
-        with start.publish() as version:
-            version.write_all(build())
-    return start.current()
+    with suppress(FileNotFoundError):
+        return start.current()
+    with start.replace() as version:
+        version.write_all(build())
+    return version
 
 
 def no_rows_like(frame: DataFrame) -> DataFrame:

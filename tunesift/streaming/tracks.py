@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunesift.catalogue import SWEAR_COUNT_COLUMNS
+from tunesift.catalogue import SONG_IDENTITY, SWEAR_COUNT_COLUMNS
 from tunesift.operators.clustering.assignment import ASSIGNMENTS, assign_to_centres
 from tunesift.operators.clustering.validity import cluster_centres
+from tunesift.operators.duplicates import repeat_kind
 from tunesift.operators.features import FeatureModel
-from tunesift.operators.joins import lookup
 from tunesift.operators.lexicons import LexiconMatcher, total_occurrences
 from tunesift.operators.partitioning import spread
-from tunesift.plans.identity import SONG_KEY, classify_ids, count_songs
+from tunesift.plans.identity import SONG_KEY
 from tunesift.plans.preparation import PreparedTracks
 from tunesift.plans.scoring import labelled_points
 from tunesift.plans.swearing import collect_lexicons
@@ -20,12 +20,10 @@ from tunesift.session import small_table
 from tunesift.sources import schemas
 from tunesift.sources.outputs import Version, output_folder
 from tunesift.sources.tables import read_track_groups, read_tracks
-from tunesift.storage import materialize
 from tunesift.streaming.incremental import (
     IncrementalTable,
     add_up,
     fixed_at_start,
-    keep_latest,
     no_rows_like,
     read_stream,
     work_off,
@@ -43,26 +41,40 @@ def stream_duplicate_ids(
 ) -> DataFrame:
     """Keep the classification of every repeated track id current while tracks arrive.
 
-    State is kept per id and song, so an id with very many songs is spread over the cluster. Each
-    batch reclassifies only the ids that it touches. Keeps ``repeated_ids`` and ``songs``.
+    State is kept per id and song, so an id with very many songs is spread over the cluster. It
+    tells which songs are new, so a batch only writes what it adds to the ``id_totals``.
     """
     folder = output_folder(spark, output_dir, "stream_duplicate_ids")
-    counts = count_songs(_arriving_tracks(spark, data_dir, *SONG_KEY))
-    no_songs = no_rows_like(counts)
-    songs = IncrementalTable(folder, "songs", no_songs, keep_latest(SONG_KEY, ["n_rows"]))
-    repeated = IncrementalTable(
-        folder, "repeated_ids", classify_ids(no_songs), keep_latest(["id"], ["n_rows"])
+    # Every track counts once for its song and once, under a null song, for its id as a whole.
+    subjects = F.explode(F.array(F.struct(*SONG_IDENTITY), F.lit(None)))
+    counts = (
+        _arriving_tracks(spark, data_dir, *SONG_KEY)
+        .dropna(subset="id")
+        .select("id", "row_id", subjects.alias("song"), F.current_timestamp().alias("batch"))
+        .groupBy("id", "song")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+        .withColumn("n_songs", (F.col("is_new") & F.isnotnull("song")).cast("long"))
+    )
+    totals = IncrementalTable(folder, "id_totals", _per_id(no_rows_like(counts)), _per_id)
+    work_off(counts, folder, lambda changed, version: totals.add(version, _per_id(changed)))
+    kind = repeat_kind(F.col("n_rows"), F.col("n_songs")).alias("kind")
+    repeated = totals.read().where(F.col("n_rows") > 1)
+    return repeated.select("id", "n_rows", "n_songs", kind, "first_row_id", "last_row_id")
+
+
+def _per_id(rows: DataFrame) -> DataFrame:
+    """Combine running totals of rows with increments of songs."""
+    return rows.groupBy("id").agg(
+        F.max("n_rows").alias("n_rows"),
+        F.sum("n_songs").alias("n_songs"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.max("last_row_id").alias("last_row_id"),
     )
-
-    def reclassify(batch: DataFrame, version: Version) -> None:
-        changed = materialize(batch)
-        touched = changed.select("id").distinct()
-        known = lookup(songs.increments(version), touched, ["id"], salt_by="first", how="inner")
-        songs.add(version, changed)
-        repeated.add(version, classify_ids(songs.combine(known.unionByName(changed))))
-
-    work_off(counts, folder, reclassify)
-    return repeated.read()
 
 
 def stream_swear_totals(
