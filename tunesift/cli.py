@@ -9,12 +9,20 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tunesift import jobs, plans, streaming
 from tunesift.session import build_session
 from tunesift.sources.outputs import output_folder
 
+_CHOICES = {
+    "k": (int, "the number of clusters that a study explains"),
+    "kmeans_k": (int, "the k-means clusters that cluster_choice_job takes"),
+    "ward_k": (int, "the Ward clusters that cluster_choice_job takes"),
+    "radius": (float, "the DBSCAN radius to explain"),
+    "seed": (int, "the seed of a study's random choices"),
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every job, stream and query: the public functions that need only a session and a folder."""
@@ -55,6 +63,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting, which overrides the library's default; may be repeated",
     )
+    for name, (parse, purpose) in _CHOICES.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=parse, help=purpose)
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 
@@ -62,7 +72,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     available = commands()
-    options = _parser(list(available)).parse_args(arguments)
+    parser = _parser(list(available))
+    options = parser.parse_args(arguments)
     if options.action == "list":
         for name, function in available.items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
@@ -70,13 +81,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tunesift").setLevel(logging.INFO)
-    spark, function = build_session(options.master, dict(options.conf)), available[options.name]
-    if "output_dir" in inspect.signature(function).parameters:
-        result = function(spark, options.data, options.output)
+    function = available[options.name]
+    parameters = inspect.signature(function).parameters
+    chosen = {name: value for name in _CHOICES if (value := getattr(options, name)) is not None}
+    if unknown := sorted(chosen.keys() - parameters.keys()):
+        parser.error(f"{options.name} doesn't take {', '.join(unknown)}")
+    spark = build_session(options.master, dict(options.conf))
+    if "report" in parameters:
+        chosen["report"] = Observation()
+    if "output_dir" in parameters:
+        result = function(spark, options.data, options.output, **chosen)
     else:
-        result = function(spark, options.data)
-        if options.output:
-            with output_folder(spark, options.output, options.name).publish() as run:
-                result = run.write(options.name, result)
+        result = function(spark, options.data, **chosen)
+        # A report counts the rows that pass by, so it needs the whole result.
+        if options.output or "report" in chosen:
+            with output_folder(spark, options.output, options.name).replace() as run:
+                run.write(options.name, result)
+            result = run.read(options.name)
     if options.show:
         result.show(options.show)
+    for name, count in chosen["report"].get.items() if "report" in chosen else ():
+        print(f"{name}: {count}")

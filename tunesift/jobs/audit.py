@@ -20,6 +20,8 @@ from tunesift.sources import schemas
 from tunesift.sources.outputs import Version, output_folder
 from tunesift.sources.tables import read_artists, read_tracks
 
+ARTIST_KEYS = ["id_artist", "name_artist"]
+
 
 @dataclass(frozen=True)
 class Checks:
@@ -50,9 +52,9 @@ def audit_checks(tracks: DataFrame, artists: DataFrame) -> dict[str, Checks]:
     typed = [*catalogue.AUDITED_TEXT, *catalogue.AUDITED_WHOLE, *catalogue.AUDITED_NUMBERS]
     missing = missing_cells(tracks, "row_id", schemas.TRACK_SOURCE)
     repeated = identity.classify_ids(identity.count_songs(tracks))
-    conflicts = identity.find_artist_conflicts(tracks)
+    conflicts = identity.find_artist_conflicts(tracks).drop("counterparts")
     titles = credits.title_checks()
-    miscounted = quality.recount_lyrics(tracks).where(F.col("stored_count") != F.col("recounted"))
+    miscounted = quality.find_count_mismatches(tracks)
     undated = artists.where(parse_date(F.col("active_start")).isNull())
     return {
         "missing_cells": Checks("null", schemas.TRACK_SOURCE, column, missing),
@@ -104,16 +106,18 @@ def tracks_audit_job(
     """Audit the raw catalogue and return the number of findings of each check.
 
     Publishes ``report``, the offenders behind it, four distributions and the artists' date ranges.
+    ``artist_names`` has the pairs of id and name behind the ``artist_conflicts``.
     """
     tracks, artists = read_tracks(spark, data_dir), read_artists(spark, data_dir)
-    with output_folder(spark, output_dir, "tracks_audit_job").publish() as run:
-        report, *_ = concurrently(
+    with output_folder(spark, output_dir, "tracks_audit_job").replace() as run:
+        concurrently(
             spark,
             lambda: _write_findings(run, audit_checks(tracks, artists)),
+            lambda: run.write("artist_names", value_counts(tracks, ARTIST_KEYS, "n_tracks")),
             lambda: run.write("languages", profile.count_languages(tracks)),
             lambda: run.write("albums", profile.largest_albums(tracks)),
             lambda: run.write("pageviews", profile.bin_pageviews(tracks)),
             lambda: run.write("years", profile.count_years(tracks)),
             lambda: run.write("artist_dates", date_summary(artists, catalogue.ARTIST_DATES)),
         )
-        return report
+    return run.read("report")

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesift.functions.binding import let
+from tunesift.functions.casts import parse_as, parse_number
 from tunesift.operators.cells import union_all
 from tunesift.operators.partitioning import spread
 from tunesift.operators.ranking import number_across_files
+from tunesift.session import concurrently
 from tunesift.sources import deliveries, schemas
-from tunesift.sources.outputs import output_folder
+from tunesift.sources.inference import filled, inferred_type
+from tunesift.sources.outputs import Version, output_folder
 from tunesift.sources.tables import read_deliveries
-from tunesift.storage import materialize
+from tunesift.storage import materialize, stage
 
 _FILE = ["file_id", "file_name"]
+_DELIVERED_TABLES = ("track_files", "artist_files")
+
+# Files that name more columns than this between them can't be meant as one table.
+MAX_COLUMNS = 10_000
 
 
 def _delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,7 +36,17 @@ def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries.file_layouts(_delivered(spark, data_dir, table)).select(
             F.lit(table).alias("table_name"), "*"
         )
-        for table in ("track_files", "artist_files")
+        for table in _DELIVERED_TABLES
+    )
+
+
+def malformed_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed record of the delivered files, with its line, the reason and its text."""
+    return union_all(
+        deliveries.malformed_records(_delivered(spark, data_dir, table)).select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table in _DELIVERED_TABLES
     )
 
 
@@ -46,8 +66,9 @@ def read_track_files(
         "tracks": numbered.select("file_id", "record_no", "row_no", *schemas.TRACK_SOURCE),
         "quarantine": deliveries.rejected(records, _FILE),
     }
-    with output_folder(spark, output_dir, "read_track_files").publish() as run:
-        return run.write_all(tables)["tracks"]
+    with output_folder(spark, output_dir, "read_track_files").replace() as run:
+        run.write_all(tables)
+    return run.read("tracks")
 
 
 def read_artist_files(
@@ -63,5 +84,67 @@ def read_artist_files(
         "artists": deliveries.accepted(records).drop("file_name"),
         "quarantine": deliveries.rejected(records, _FILE),
     }
-    with output_folder(spark, output_dir, "read_artist_files").publish() as run:
-        return run.write_all(tables)["artists"]
+    with output_folder(spark, output_dir, "read_artist_files").replace() as run:
+        run.write_all(tables)
+    return run.read("artists")
+
+
+def _cell(name: Column) -> Column:
+    """A sound record's value under the first header field of this name; null if it has none."""
+    value = F.get("values", (F.array_position("header", name) - 1).cast("int"))
+    return F.when(deliveries.is_accepted(), filled(value))
+
+
+def _describe_columns(records: DataFrame) -> DataFrame:
+    names, text = F.array_distinct(F.array_remove("header", "")), F.col("text")
+    cells = F.transform(names, lambda x: F.struct(x.alias("column_name"), _cell(x).alias("text")))
+    data_type, n_records = inferred_type(text), records.where(deliveries.is_accepted()).count()
+    is_number = data_type.isin("bigint", "double")
+    return (
+        records.select(F.inline(cells))
+        .groupBy("column_name")
+        .agg(
+            data_type.alias("inferred_type"),
+            F.count(text).alias("n_present"),
+            (n_records - F.count(text)).alias("n_missing"),
+            F.when(is_number, F.min(parse_number(text))).alias("smallest"),
+            F.when(is_number, F.max(parse_number(text))).alias("largest"),
+        )
+    )
+
+
+def _load_undeclared(run: Version, data_dir: str, table: str) -> DataFrame:
+    """Write one table's typed records and its quarantine, and return its columns' description."""
+    records = stage(deliveries.untyped_records(_delivered(run.spark, data_dir, table), _FILE))
+    described = stage(_describe_columns(records))
+    types = sorted(described.select("column_name", "inferred_type").take(MAX_COLUMNS + 1))
+    if len(types) > MAX_COLUMNS:
+        raise schemas.SchemaError(f"the headers of {table} name over {MAX_COLUMNS} columns")
+    # Spark doesn't tell names apart by case, so a name that is taken gets underscores.
+    taken, columns = {"file_id", "record_no"}, ["file_id", "record_no"]
+    for name, data_type in types:
+        stored = name
+        while stored.lower() in taken:
+            stored += "_"
+        taken.add(stored.lower())
+        columns.append(let(_cell(F.lit(name)), partial(_typed, data_type)).alias(stored))
+    typed, broken = records.where(deliveries.is_accepted()), deliveries.rejected(records, _FILE)
+    run.write_all({table: typed.select(columns), f"{table}_quarantine": broken})
+    return described.select(F.lit(table).alias("table_name"), "*")
+
+
+def _typed(data_type: str, text: Column) -> Column:
+    return parse_as(text, data_type)
+
+
+def schemaless_load_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered files with names from their headers and types from all their values.
+
+    Publishes ``track_files`` and ``artist_files``, a quarantine for each, and their ``columns``.
+    """
+    with output_folder(spark, output_dir, "schemaless_load_job").replace() as run:
+        loads = (partial(_load_undeclared, run, data_dir, table) for table in _DELIVERED_TABLES)
+        run.write("columns", union_all(concurrently(spark, *loads)))
+    return run.read("columns")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tunesift import catalogue
 from tunesift.operators.cleaning import apply_types, infer_types
-from tunesift.plans.repair import count_changes, repair_tracks
+from tunesift.plans.repair import WATCHED_COLUMNS, repair_tracks
 from tunesift.plans.swearing import collect_lexicons
+from tunesift.session import small_table
 from tunesift.sources import schemas
 from tunesift.sources.outputs import output_folder
 from tunesift.sources.tables import read_tracks
@@ -20,12 +21,13 @@ def tracks_repair_job(
 
     Publishes ``tracks`` with all columns, ``lexicons`` and ``changes``.
     """
-    tracks = read_tracks(spark, data_dir)
-    with output_folder(spark, output_dir, "tracks_repair_job").publish() as run:
+    tracks, changes = read_tracks(spark, data_dir), Observation()
+    with output_folder(spark, output_dir, "tracks_repair_job").replace() as run:
         lexicons = run.write("lexicons", collect_lexicons(tracks))
-        repaired = run.write("tracks", repair_tracks(tracks, lexicons))
-        run.write("changes", count_changes(tracks, repaired))
-    return repaired.select(
+        run.write("tracks", repair_tracks(tracks, lexicons, changes))
+        counts = [(name, changes.get.get(name, 0)) for name in WATCHED_COLUMNS]
+        run.write("changes", small_table(spark, counts, "column_name string, n_changed long"))
+    return run.read("tracks").select(
         "row_id",
         *catalogue.PUNCTUATED_COLUMNS,
         "language",
@@ -43,8 +45,8 @@ def infer_column_types(
     Publishes ``column_types``, and ``tracks`` in those types with missing cells as nulls.
     """
     tracks = read_tracks(spark, data_dir)
-    with output_folder(spark, output_dir, "infer_column_types").publish() as run:
+    with output_folder(spark, output_dir, "infer_column_types").replace() as run:
         types = run.write("column_types", infer_types(tracks, schemas.TRACK_SOURCE))
         inferred = dict(types.select("column_name", "inferred_type").collect())
         run.write("tracks", apply_types(tracks, inferred))
-    return types
+    return run.read("column_types")

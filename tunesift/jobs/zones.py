@@ -16,6 +16,8 @@ from tunesift.sources.delimited import read_export, write_export
 from tunesift.sources.outputs import output_folder
 from tunesift.sources.tables import read_artist_regions, read_tracks
 
+EXPORT = "model_rows.csv"
+
 
 def _stage_counts(tracks: DataFrame, artists: DataFrame, table: ModelTable) -> DataFrame:
     """Rows and missing cells per column, before and after each step that drops rows."""
@@ -42,15 +44,14 @@ def zone_model_export_job(
     """
     tracks, artists = read_tracks(spark, data_dir), read_artist_regions(spark, data_dir)
     table = ModelTable.of(tracks, artists)
-    with output_folder(spark, output_dir, "zone_model_export_job").publish() as run:
-        export = run.path("model_rows.csv")
+    with output_folder(spark, output_dir, "zone_model_export_job").replace() as run:
         concurrently(
             spark,
-            lambda: write_export(table.rows, export),
+            lambda: write_export(table.rows, run.path(EXPORT)),
             lambda: run.write("stage_counts", _stage_counts(tracks, artists, table)),
             lambda: run.write("attrition", count_attrition(tracks, artists)),
         )
-    return read_export(spark, export, table.rows.schema)
+    return read_export(spark, run.path(EXPORT), table.rows.schema)
 
 
 def zone_prediction_job(
@@ -61,10 +62,10 @@ def zone_prediction_job(
     Publishes ``predictions``, and ``confusion_matrix`` and ``scores`` for the held-out tracks.
     """
     predicted = predict_zones(ModelTable.load(spark, data_dir))
-    with output_folder(spark, output_dir, "zone_prediction_job").publish() as run:
+    with output_folder(spark, output_dir, "zone_prediction_job").replace() as run:
         predictions = run.write("predictions", predicted)
         matrix = tally_predictions(predictions)
         run.write_all(
             {"confusion_matrix": in_zone_terms(matrix), "scores": classification_report(matrix)}
         )
-    return predictions
+    return run.read("predictions")

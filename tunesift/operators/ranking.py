@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,3 +66,18 @@ def number_across_files(rows: DataFrame, file: str, line: str, name: str) -> Dat
     )
     numbered = lookup(rows, materialize(shifts), [file], salt_by=line, how="inner")
     return numbered.select(*rows.columns, (F.col(line) + F.col("_shift")).alias(name))
+
+
+def first_free_number(used: DataFrame, wanted: int) -> int:
+    """The start of ``wanted`` consecutive positive 64-bit numbers that a column doesn't hold.
+
+    They follow the largest used number, unless that is too near the end of the range.
+    """
+    number = used[0]
+    start = max(used.agg(F.max(number)).first()[0] or 0, 0) + 1
+    draws = random.Random(0)
+    while start + wanted >= 2**63 or not used.where(
+        number.between(start, start + wanted)
+    ).isEmpty():
+        start = draws.randrange(1, 2**62)
+    return start

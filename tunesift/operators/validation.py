@@ -105,8 +105,8 @@ def check_ratio(
     )
 
 
-def pair_recounts(frame: DataFrame, key: str, recounts: Mapping[str, str]) -> DataFrame:
-    """One row per ``key`` and ``recount`` with its ``stored_count`` and the ``recounted`` value.
+def pair_recounts(frame: DataFrame, keep: list[str], recounts: Mapping[str, str]) -> DataFrame:
+    """Per row and ``recount``: ``keep``, its ``stored_count`` and the ``recounted`` value.
 
     ``recounts`` maps each recounted column to the stored one, which counts only if it is whole.
     """
@@ -119,7 +119,7 @@ def pair_recounts(frame: DataFrame, key: str, recounts: Mapping[str, str]) -> Da
         )
         for name, column in recounts.items()
     ]
-    return frame.select(key, F.inline(F.array(*pairs)))
+    return frame.select(*keep, F.inline(F.array(*pairs)))
 
 
 def summarise_recounts(pairs: DataFrame, recounts: Collection[str]) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.functions import titles
 from tunesift.functions.lists import sorted_items
 from tunesift.functions.text import plain_punctuation
 from tunesift.operators.joins import lookup
+from tunesift.operators.reporting import reported
 from tunesift.operators.validation import disagree, disagreements
 from tunesift.sources.tables import read_artists, read_tracks
 from tunesift.storage import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def _plain_title() -> Column:
     return plain_punctuation(F.col("full_title"))
@@ -66,20 +63,38 @@ def compare_guests(tracks: DataFrame) -> DataFrame:
     ).withColumn("passes", F.equal_null("from_title", "from_column"))
 
 
-def featured_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks whose guests, in any order, aren't those that the full title names."""
-    guests = compare_guests(read_tracks(spark, data_dir))
-    tally = guests.agg(F.count("from_title"), F.count("from_column")).first()
-    logger.info("%d tracks name guests in the title and %d in the column", *tally)
+def featured_artist_mismatches(
+    spark: SparkSession, data_dir: str, *, report: Observation | None = None
+) -> DataFrame:
+    """Tracks whose guests, in any order, aren't those that the full title names.
+
+    ``report`` learns how many tracks have ``guests_in_title`` and ``guests_in_column``.
+    """
+    guests = reported(
+        compare_guests(read_tracks(spark, data_dir)),
+        report,
+        guests_in_title=F.count("from_title"),
+        guests_in_column=F.count("from_column"),
+    )
     return guests.where(~F.col("passes")).drop("passes")
 
 
-def multi_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every track, whether its primary artist looks like several artists."""
+def multi_artist_names(
+    spark: SparkSession, data_dir: str, *, report: Observation | None = None
+) -> DataFrame:
+    """For every track, whether its primary artist looks like several artists.
+
+    ``report`` learns the number of ``single_artist_tracks``.
+    """
     several = titles.names_several_artists(F.col("primary_artist"))
     tracks = read_tracks(spark, data_dir)
-    logger.info("%d tracks have a single artist", tracks.where(~several).count())
-    return tracks.select("row_id", "primary_artist", several.alias("has_separator"))
+    flagged = tracks.select("row_id", "primary_artist", several.alias("has_separator"))
+    return reported(flagged, report, single_artist_tracks=F.count_if(~F.col("has_separator")))
+
+
+def lead_names() -> Column:
+    """The name keys of the lead artists in a track's full title."""
+    return titles.credited_names(titles.artist_part(_plain_title()))
 
 
 def artist_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +106,7 @@ def artist_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = read_tracks(spark, data_dir)
     named = tracks.select(
         F.col("id_artist").alias("id_author"),
-        titles.credited_names(titles.artist_part(_plain_title())).alias("leads"),
+        lead_names().alias("leads"),
         titles.credited_names(F.col("featured_artists")).alias("guests"),
     )
     is_lead = F.array_contains("leads", F.col("name"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.catalogue import ARTIST_DATES, ITALIAN, MEASURES, MISDETECTED_ITALIAN, VALID_RANGES
@@ -14,12 +12,11 @@ from tunesift.operators.cells import union_all
 from tunesift.operators.distributions import histogram, rank_counts, top_values, value_counts
 from tunesift.operators.profiling import date_summary, estimate_distinct, profile
 from tunesift.operators.ranking import first_rows
+from tunesift.operators.reporting import reported
 from tunesift.operators.statistics import estimate_medians
 from tunesift.sources import schemas
 from tunesift.sources.tables import read_artists, read_tracks
-from tunesift.storage import materialize
-
-logger = logging.getLogger(__name__)
+from tunesift.storage import stage
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +58,13 @@ def top_tracks_by_pageviews(spark: SparkSession, data_dir: str, limit: int = 10)
     return first_rows(shown, [F.desc_nulls_last("stats_pageviews"), "row_id"], limit)
 
 
-def count_languages(tracks: DataFrame) -> DataFrame:
+def count_languages(tracks: DataFrame, report: Observation | None = None) -> DataFrame:
     """Ranked track counts per language, at the stages 'stored' and 'repaired'."""
     language, n_tracks = F.col("language"), F.col("n_tracks")
-    stored = materialize(value_counts(tracks, ["language"], "n_tracks"))
-    misdetected = F.when(language.isin(*MISDETECTED_ITALIAN), n_tracks)
-    total, recoded = stored.agg(F.sum(n_tracks), F.sum(misdetected)).first()
-    logger.info("%d tracks are recoded to Italian", recoded or 0)
+    recoded = F.count_if(language.isin(*MISDETECTED_ITALIAN))
+    languages = reported(tracks.select(language), report, recoded_tracks=recoded)
+    stored = stage(value_counts(languages, ["language"], "n_tracks"))
+    total = stored.agg(F.sum(n_tracks)).first()[0]
     stages = {"stored": language, "repaired": recode(language, MISDETECTED_ITALIAN, ITALIAN)}
     counts = (
         stored.withColumns(stages)
@@ -80,9 +77,14 @@ def count_languages(tracks: DataFrame) -> DataFrame:
     )
 
 
-def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks per language before and after the misdetected codes are turned into Italian."""
-    return count_languages(read_tracks(spark, data_dir))
+def language_counts(
+    spark: SparkSession, data_dir: str, *, report: Observation | None = None
+) -> DataFrame:
+    """Tracks per language before and after the misdetected codes are turned into Italian.
+
+    ``report`` learns the number of ``recoded_tracks``.
+    """
+    return count_languages(read_tracks(spark, data_dir), report)
 
 
 def largest_albums(tracks: DataFrame, limit: int = 20) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift import catalogue
@@ -22,11 +20,10 @@ from tunesift.operators.cleaning import drop_incomplete
 from tunesift.operators.duplicates import repeated_keys
 from tunesift.operators.joins import lookup
 from tunesift.operators.partitioning import spread
+from tunesift.operators.reporting import reported
 from tunesift.plans.credits import has_title_mismatch
 from tunesift.sources.tables import read_artists, read_tracks
 
-logger = logging.getLogger(__name__)
-
 # The stored column that each recount is meant to reproduce.
 RECOUNTED_COLUMNS = {"lines": "n_sentences", "words": "n_tokens", "tokens": "n_tokens"}
 
@@ -70,11 +67,15 @@ def check_tokens_per_sentence(tracks: DataFrame) -> DataFrame:
     return validation.check_ratio(tracks, "row_id", "tokens_per_sent", "n_tokens", "n_sentences")
 
 
-def tokens_per_sentence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks whose tokens per sentence disagree with their token and sentence counts."""
+def tokens_per_sentence_check(
+    spark: SparkSession, data_dir: str, *, report: Observation | None = None
+) -> DataFrame:
+    """The tracks whose tokens per sentence disagree with their token and sentence counts.
+
+    ``report`` learns the numbers of ``passing`` and ``failing`` tracks.
+    """
     checked, passes = check_tokens_per_sentence(read_tracks(spark, data_dir)), F.col("passes")
-    tally = checked.agg(F.count_if(passes), F.count_if(~passes)).first()
-    logger.info("tokens per sentence: %d tracks pass, %d fail", *tally)
+    checked = reported(checked, report, passing=F.count_if(passes), failing=F.count_if(~passes))
     return checked.where(~passes).drop("passes")
 
 
@@ -102,12 +103,29 @@ def lyrics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_lyrics_counts(read_tracks(spark, data_dir))
 
 
-def recount_lyrics(tracks: DataFrame) -> DataFrame:
+def recount_lyrics(tracks: DataFrame, *keep: str) -> DataFrame:
     """Per track and ``recount``: the ``stored_count``, null unless whole, and the ``recounted``."""
-    counted = _with_lyrics_counts(tracks, "n_sentences", "n_tokens").withColumnsRenamed(
+    carried = [name for name in keep if name in tracks.columns]
+    counted = _with_lyrics_counts(tracks, "n_sentences", "n_tokens", *carried).withColumnsRenamed(
         {"filled_lines": "lines", "word_count": "words", "token_count": "tokens"}
     )
-    return validation.pair_recounts(counted, "row_id", RECOUNTED_COLUMNS)
+    return validation.pair_recounts(counted, ["row_id", *keep], RECOUNTED_COLUMNS)
+
+
+def find_count_mismatches(tracks: DataFrame) -> DataFrame:
+    """Each recount that differs from a whole stored count, with what a reader needs to see why."""
+    lines = "empty_lines", "total_lines"
+    difference = F.try_subtract("recounted", "stored_count").alias("difference")
+    return (
+        recount_lyrics(tracks, "title", *lines)
+        .where(F.col("stored_count") != F.col("recounted"))
+        .select("row_id", "recount", "title", "stored_count", "recounted", difference, *lines)
+    )
+
+
+def count_mismatch_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks whose stored sentence or token count disagrees with their lyrics, and by how much."""
+    return find_count_mismatches(read_tracks(spark, data_dir))
 
 
 def stored_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
