@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import stored
+from tests.support.compare import assert_matches_sql
 from tunesift.llm.queries import approximate_neighbours, exact_top_scores
 from tunesift.llm.search import maxscore, neighbours
 from tunesift.llm.search.cross_polytope import CrossPolytopeTables, hadamard
 from tunesift.llm.search.maxscore import Shard, quantized, top_k
+from tunesift.llm.search.maxscore_sql import EXACT_TOP_SCORES
 from tunesift.llm.search.neighbours import nearest_neighbours
 from tunesift.llm.search.vectors import usable_vectors
 from tunesift.session import small_table
@@ -124,3 +126,7 @@ def test_exact_query_equals_brute_force(spark, large_dir):
     vectors = {vec_id: np.floor(256 * np.array(vector)) for vec_id, vector in rows}
     truth = _brute_force(vectors, [x for x in vectors if x % 50 == 0], 5)
     assert _lists(exact_top_scores(spark, large_dir)) == truth
+
+
+def test_exact_query_matches_its_sql(spark, small_dir):
+    assert_matches_sql(exact_top_scores(spark, small_dir), EXACT_TOP_SCORES, small_dir)
