@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import brute, records
 from tests.support.compare import assert_rows, run_sql
-from tests.support.tables import TABLES, read_rows, write_rows
+from tests.support.tables import TABLES, read_rows, write_catalogue, write_rows
 from tests.support.vectors import column_by_row
 from tunesift.catalogue import MODEL_FEATURES
 from tunesift.jobs.zones import zone_prediction_job
@@ -40,9 +40,14 @@ def test_a_fifth_is_held_out_and_never_influences_the_scaling(spark, data_dir):
     assert_rows(result, list(zip(ids, zones[labels], split, scaled.tolist())))
 
 
-def test_both_models_are_as_good_as_their_plain_versions(spark, large_dir):
-    _, features, zones, labels = _usable_rows(large_dir)
-    result = zone_prediction_job(spark, large_dir)
+@pytest.mark.parametrize("copies", [1, 3])
+def test_both_models_are_as_good_as_their_plain_versions(spark, large_dir, tmp_path, copies):
+    tracks = [
+        {**row, "row_id": at} for at, row in enumerate(read_rows(large_dir, "tracks") * copies)
+    ]
+    data_dir = write_catalogue(tmp_path, tracks=tracks, artists=read_rows(large_dir, "artists"))
+    _, features, zones, labels = _usable_rows(data_dir)
+    result = zone_prediction_job(spark, data_dir)
     train = column_by_row(result, "split") == "train"
     scaled = _scaled(features, by=features[train])
     optimal = brute.softmax(scaled, brute.logistic(scaled[train], labels[train])).argmax(axis=1)
@@ -53,6 +58,16 @@ def test_both_models_are_as_good_as_their_plain_versions(spark, large_dir):
     assert accuracy >= (voted == labels[~train]).mean() - 0.05
 
 
+def test_forest_importances_agree_with_a_plain_forest(spark, large_dir):
+    _, features, _, labels = _usable_rows(large_dir)
+    expected = dict(zip(MODEL_FEATURES, brute.importances(features, labels, n_trees=10)))
+    rows = zone_models.zone_forest_importances(spark, large_dir).orderBy("place").collect()
+    assert sum(abs(row.importance - expected[row.feature]) for row in rows) <= 0.2
+    assert sum(row.importance for row in rows) == pytest.approx(1)
+    assert rows == sorted(rows, key=lambda row: -row.importance)
+    assert all(row.logistic_weight > 0 for row in rows)
+
+
 def test_reports_tally_the_predictions_however_the_input_is_stored(spark, data_dir, tmp_path):
     tracks = read_rows(data_dir, "tracks")[::-1]
     for part in range(3):
