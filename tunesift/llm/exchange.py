@@ -132,13 +132,30 @@ class Exchange:
             ),
         )
 
-    def answer_totals(self, asked: DataFrame) -> DataFrame:
-        """Sum all contributions by key, and send each part the sums of the keys it asked for."""
-        onward = self._onward()
+    def _passed_on(self, asked: DataFrame) -> DataFrame:
+        """What the parts received on the hop before this one, summed and sent further."""
 
         def pass_on(blocks: pa.Table) -> pa.Table:
             keys, sums, _ = _combined(blocks)
-            return onward.ask_totals(blocks["part"][0].as_py(), keys, sums)
+            return self.ask_totals(blocks["part"][0].as_py(), keys, sums)
+
+        return asked.groupBy("part").applyInArrow(pass_on, BLOCKS)
+
+    def totals_as_rows(self, asked: DataFrame, names: list[str]) -> DataFrame:
+        """Instead of an answer: one row per ``key``, with its sums under the given names."""
+        if onward := self._onward():
+            return onward.totals_as_rows(onward._passed_on(asked), names)
+
+        def as_rows(blocks: pa.Table) -> pa.Table:
+            keys, sums, _ = _combined(blocks)
+            return pa.table([keys, *sums], ["key", *names])
+
+        schema = ", ".join(f"{name} long" for name in ["key", *names])
+        return asked.groupBy("part").applyInArrow(as_rows, schema)
+
+    def answer_totals(self, asked: DataFrame) -> DataFrame:
+        """Sum all contributions by key, and send each part the sums of the keys it asked for."""
+        onward = self._onward()
 
         def reply(blocks: pa.Table, answers: pa.Table | None) -> pa.Table:
             keys, sums, shares = _combined(blocks)
@@ -150,7 +167,7 @@ class Exchange:
         received = asked.groupBy("part")
         if onward is None:
             return received.applyInArrow(lambda blocks: reply(blocks, None), BLOCKS)
-        answered = onward.answer_totals(received.applyInArrow(pass_on, BLOCKS))
+        answered = onward.answer_totals(onward._passed_on(asked))
         return received.cogroup(answered.groupBy("part")).applyInArrow(reply, BLOCKS)
 
     def read_totals(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:

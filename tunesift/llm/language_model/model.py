@@ -31,7 +31,10 @@ BIGRAM_PRIORS = (Prior(0.7, 100.0), Prior(0.85, 5.0))
 
 # A shard's blocks are told apart by their kind, and those of one kind are ordered by their sender.
 _KINDED_BLOCKS = f"{BLOCKS}, kind string"
-_SCORES = "key long, n_tokens long, n_known long, base_score double, score double"
+
+# Log-probabilities travel as whole numbers of these units, which pack well and add up exactly.
+_SUMS = ["n_tokens", "n_unknown", "base_whole", "base_fraction", "loss"]
+_BASE_UNIT, _SCORE_UNIT = 2.0**-42, 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -119,10 +122,16 @@ class LanguageModel:
         asked = shards.applyInArrow(lambda shard: scorer.ask(shard), BLOCKS)
         answered = self.layout.exchange.answer_totals(asked)
         shares = shards.cogroup(answered.groupBy("part")).applyInArrow(
-            lambda shard, answers: scorer.score(shard, answers), _SCORES
+            lambda shard, answers: scorer.score(shard, answers), BLOCKS
+        )
+        sums = self.layout.exchange.totals_as_rows(shares, _SUMS)
+        scores = stage(sums).selectExpr(
+            "key",
+            "n_tokens",
+            "n_tokens - n_unknown AS n_known",
+            f"-base_whole - base_fraction * {_BASE_UNIT}D AS base_score",
+            f"-loss * {_SCORE_UNIT}D AS score",
         )
-        sums = (F.sum(name).alias(name) for name in shares.columns[1:])
-        scores = stage(shares.groupBy("key").agg(*sums))
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return keyed.attach(scores.withColumn("perplexity", perplexity))
 
@@ -154,7 +163,7 @@ class _Scorer:
         return self.layout.exchange.ask_totals(shard["part"][0].as_py(), hierarchy.keys, tallies)
 
     def score(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
-        """The shard's share of each text's sums."""
+        """Contribute the shard's share of each text's sums."""
         hierarchy, keys, word_counts, samples = self._restore(shard)
         totals = self.layout.exchange.read_totals(hierarchy.keys, answers)
         priors, base, words = self.sampling.priors, 1 / (self.vocabulary + 1), hierarchy.levels[0]
@@ -164,11 +173,16 @@ class _Scorer:
         )
         word_counts[words.split_dishes] = totals[-1][words.split_totals]
         counts = reduce(np.take, (x.members for x in hierarchy.levels), word_counts)[: len(keys)]
-        base_scores = np.log10((counts + 1) / (self.tokens + self.vocabulary + 1))
-        scores = np.log10(probabilities / len(samples))
-        return _summed_by_key(
-            [keys, np.ones_like(keys), np.minimum(counts, 1), base_scores, scores]
+        base_losses = np.log10((self.tokens + self.vocabulary + 1) / (counts + 1))
+        losses = -np.log10(probabilities / len(samples))
+        texts, places = distinct_places(keys)
+        lengths, unknown, base_loss, loss = (
+            np.bincount(places, values) for values in (None, counts == 0, base_losses, losses)
         )
+        base_whole, base_fraction = np.divmod(base_loss, 1)
+        sums = [lengths, unknown, base_whole, base_fraction / _BASE_UNIT, loss / _SCORE_UNIT]
+        part = shard["part"][0].as_py()
+        return self.layout.exchange.ask_totals(part, texts, np.rint(sums).astype(np.int64))
 
 
 def _first_state(texts: DataFrame, layout: Layout) -> DataFrame:
@@ -249,9 +263,3 @@ def _spread_samples(
         sample, level = divmod(number, len(occurrences))
         spread[sample][level][occurrences[level] > 0] = tables[0]
     return spread
-
-
-def _summed_by_key(columns: list[np.ndarray]) -> pa.Table:
-    keys, places = distinct_places(columns[0])
-    sums = [np.bincount(places, values).astype(values.dtype) for values in columns[1:]]
-    return pa.table([keys, *sums], names=["key", "n_tokens", "n_known", "base_score", "score"])
