@@ -31,7 +31,7 @@ def inferred_type(text: Column) -> Column:
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """A stored table of text columns with each in its inferred type."""
-    cells = [filled(texts[place]) for place in range(len(texts.columns))]
+    cells = [filled(F.col(f"`{name}`")) for name in texts.columns]
     long_form = texts.select(F.posexplode(F.array(*cells)).alias("place", "text"))
     types = dict(long_form.groupBy("place").agg(inferred_type(F.col("text"))).collect())
     typed = (parse_as(cell, types.get(place, "double")) for place, cell in enumerate(cells))

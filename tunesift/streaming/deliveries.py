@@ -23,6 +23,7 @@ from tunesift.streaming.incremental import (
 )
 
 _FILE = ["file_id", "file_name"]
+_FINGERPRINT = ["file_name", "digest"]
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -48,18 +49,23 @@ def stream_track_file_ingest(
     columns = {"file_name": "string", "record_no": "bigint", **schemas.TRACK_SOURCE}
     tracks = _appended(folder, "tracks", schemas.ddl(columns))
 
-    def load(new_files: DataFrame, version: Version) -> None:
-        with Workspace(new_files.sparkSession) as workspace:
-            records = workspace.stage(deliveries.parse_track_records(new_files, _FILE))
+    def load(batch: DataFrame, version: Version) -> None:
+        with Workspace(batch.sparkSession) as workspace:
+            parsed = deliveries.parse_track_records(batch, ["file_id", *_FINGERPRINT])
+            records = workspace.stage(parsed)
+            first_ids = records.groupBy(_FINGERPRINT).agg(F.min("file_id").alias("file_id"))
+            rejected = deliveries.rejected(records, _FINGERPRINT).join(first_ids, _FINGERPRINT)
             concurrently(
                 spark,
                 lambda: tracks.add(version, deliveries.accepted(records).select(*columns)),
-                lambda: quarantine(folder).add(version, deliveries.rejected(records, _FILE)),
+                lambda: quarantine(folder).add(version, rejected.drop("digest")),
             )
 
     arriving = read_stream(spark, data_dir, "track_files", schemas.DELIVERIES)
-    fingerprinted = arriving.withColumn("digest", F.sha2("csv_text", 256))
-    work_off(fingerprinted.dropDuplicates(["file_name", "digest"]), folder, load)
+    arriving = arriving.withColumn("digest", F.sha2("csv_text", 256))
+    # Of equal files in one batch any may be kept, so all ids come along to name it by the smallest.
+    ids_alone = arriving.withColumn("csv_text", F.lit(""))
+    work_off(arriving.dropDuplicates(_FINGERPRINT).union(ids_alone), folder, load)
     return tracks.read()
 
 
