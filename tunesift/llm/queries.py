@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
-    scored = model.score(documents, keep_text=False)
+    scored = model.score(documents)
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesift.llm.rows import PerTask, text_of, with_computed
+from tunesift.llm.rows import text_of
 from tunesift.llm.toxicity.mentions import Mention, MentionFinder, looks_deliberate
 
 
@@ -42,18 +42,18 @@ class ToxicityModel:
         innocent = (1 - self.contexts[context] * (1 - doubt) for context, doubt in doubts.items())
         return 1 - (1 - self.background) * math.prod(innocent)
 
-    def score(
-        self, documents: DataFrame, text_column: str = "text", *, keep_text: bool = True
-    ) -> DataFrame:
+    def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score`` from 0 to 1 and ``predicted``, which is 1 from one half; without a shuffle.
 
-        Only the text decides. A null or empty one gets the background probability.
+        Only the text decides, and only it goes to Python. A null or empty one gets the background
+        probability.
         """
-        finder = PerTask(lambda: MentionFinder(self.exact, self.harmless))
 
-        def scores(texts: pa.Array) -> list:
-            return [[self.probability(finder.get().find(text)) for text in texts.to_pylist()]]
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            finder = MentionFinder(self.exact, self.harmless)
+            for texts in batches:
+                found = (finder.find(text.as_py()) for text in texts)
+                yield pa.array(map(self.probability, found), pa.float64())
 
-        drop = [] if keep_text else [text_column]
-        scored = with_computed(documents, text_of(text_column), "score double", scores, drop=drop)
+        scored = documents.withColumn("score", F.arrow_udf(scores, "double")(text_of(text_column)))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
