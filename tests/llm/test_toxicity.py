@@ -19,7 +19,7 @@ from tests.llm.support import (
 )
 from tunesift.llm.queries import read_corpus_table, toxicity_model, toxicity_scores
 from tunesift.llm.toxicity.levenshtein import FuzzyLexicon
-from tunesift.llm.toxicity.mentions import AIMED, QUOTED, REPORTED, MentionFinder
+from tunesift.llm.toxicity.mentions import AIMED, ALONE, QUOTED, REPORTED, MentionFinder
 from tunesift.llm.toxicity.training import fit_toxicity
 from tunesift.session import small_table
 
@@ -96,6 +96,32 @@ def test_labels_add_terms_and_clear_innocent_neighbours(spark):
         assert 0 < row.score < 0.5 and all(row[name] == "mine" for name in CLASHING)
 
 
+@pytest.mark.parametrize(
+    ("text", "contexts"),
+    [
+        ("take out the trash", [ALONE]),
+        ("trash here and trash there", [ALONE, ALONE]),
+        ("trash, idiot, trash", [0, 0, 0]),
+        ("idiot and tr4sh", [0, 0]),
+        ("idiot " + "fine " * 300 + "trash", [0, ALONE]),
+    ],
+    ids=["once", "repeated", "in company", "misspelled in company", "far apart"],
+)
+def test_an_ambiguous_term_is_alone_without_another_in_its_passage(text, contexts):
+    finder = MentionFinder(["idiot", "trash"], ambiguous=["trash"])
+    assert [x.context for x in finder.find(text)] == contexts
+
+
+def test_labels_tell_whether_a_learned_term_is_abuse_by_itself(spark):
+    rng, terms = random.Random(0), ["zorblax", "grumpkin", "snarfle"]
+    toxic = [(" ".join([prose(n, 30), *rng.sample(terms, 2)]), 1) for n in range(90)]
+    innocent = [(f"{prose(n, 30)} {terms[n % 3]}", 0) for n in range(90, 111)]
+    clean = [(prose(n, 30), 0) for n in range(111, 700)]
+    model = fit_toxicity(small_table(spark, [*toxic, *innocent, *clean], LABELLED))
+    texts = ["a zorblax grew here", "zorblax and grumpkin", "snarfle z0rblax", "what an idiot"]
+    assert _predictions(spark, model, texts) == [0, 1, 1, 1]
+
+
 def test_query_is_accurate_on_held_out_labels(spark, large_dir):
     rows = by_id(toxicity_scores(spark, large_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in rows.items())

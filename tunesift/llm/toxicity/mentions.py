@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from tunesift.llm.toxicity.levenshtein import FuzzyLexicon
@@ -13,10 +15,12 @@ from tunesift.llm.toxicity.levenshtein import FuzzyLexicon
 WORD = re.compile(r"[^\W_]++(?:[*@$!][^\W_]++)*+")
 
 WINDOW_CHARACTERS = 80
+# The wider window, of about a paragraph each way, in which other terms back up an ambiguous one.
+PASSAGE_CHARACTERS = 1000
 REMEMBERED_WORDS = 300_000
 
 # What a window can show. A mention's context is the sum of those that apply.
-QUOTED, REPORTED, AIMED = 1, 2, 4
+QUOTED, REPORTED, AIMED, ALONE = 1, 2, 4, 8
 
 # Words that report speech or discuss a word, and words that address someone, in four languages.
 _REPORTING_WORDS = frozenset(
@@ -67,10 +71,35 @@ def context_of(text: str, start: int, stop: int) -> int:
     )
 
 
-class MentionFinder:
-    """Scans whole texts. ``harmless`` words are never taken for misspelled terms."""
+class _Company:
+    """The exactly spelled terms of a text, in order, as company for the mentions near them."""
+
+    def __init__(self, terms: list[re.Match]) -> None:
+        self._starts, self._words = [x.start() for x in terms], [x[0] for x in terms]
+        self._changes = list(accumulate((a != b for a, b in pairwise(self._words)), initial=0))
+
+    def surrounds(self, mention: re.Match) -> bool:
+        """Whether the passage around a mention holds a term other than its own word."""
+        first = bisect_left(self._starts, mention.start() - PASSAGE_CHARACTERS)
+        last = bisect_left(self._starts, mention.end() + PASSAGE_CHARACTERS) - 1
+        if first > last:
+            return False
+        return self._words[first] != mention[0] or self._changes[first] != self._changes[last]
 
-    def __init__(self, terms: Collection[str], harmless: Collection[str] = ()) -> None:
+
+class MentionFinder:
+    """Scans whole texts. ``harmless`` words are never taken for misspelled terms.
+
+    ``ambiguous`` terms, such as "trash", may have an innocent sense. Their mentions are marked
+    ``ALONE`` where the passage around them holds no other term.
+    """
+
+    def __init__(
+        self,
+        terms: Collection[str],
+        harmless: Collection[str] = (),
+        ambiguous: Collection[str] = (),
+    ) -> None:
         lexicon = FuzzyLexicon({term: allowed_edits(term) for term in terms})
 
         @lru_cache(REMEMBERED_WORDS)
@@ -78,12 +107,14 @@ class MentionFinder:
             matches = [] if word in harmless else lexicon.matches(word)
             return matches[0][1] if matches else None
 
-        self._term_of = term_of
+        self._term_of, self._ambiguous = term_of, ambiguous
 
     def find(self, text: str) -> Iterator[Mention]:
         """Every mention in a text, whatever its case."""
         text = text.lower()
         if suspects := set(filter(self._term_of, set(WORD.findall(text)))):
-            for match in WORD.finditer(text):
-                if (word := match[0]) in suspects:
-                    yield Mention(self._term_of(word), word, context_of(text, *match.span()))
+            found = [(x, self._term_of(x[0])) for x in WORD.finditer(text) if x[0] in suspects]
+            company = _Company([match for match, term in found if match[0] == term])
+            for match, term in found:
+                alone = term in self._ambiguous and not company.surrounds(match)
+                yield Mention(term, match[0], context_of(text, *match.span()) + ALONE * alone)

@@ -22,12 +22,13 @@ class ToxicityModel:
     ``exact`` and ``misspelled`` have them per term, ``contexts`` scales them by the window around
     the mention, and ``background`` is that of a document without any mention. A near miss that
     may be an ordinary word counts by the ``familiarity``: the chance that it would be known as
-    ``harmless`` if it were.
+    ``harmless`` if it were. ``ambiguous`` terms have contexts of their own where they stand alone.
     """
 
     exact: Mapping[str, float]
     misspelled: Mapping[str, float]
     harmless: frozenset[str]
+    ambiguous: frozenset[str]
     contexts: Mapping[int, float]
     background: float
     familiarity: float
@@ -50,7 +51,7 @@ class ToxicityModel:
         """
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = MentionFinder(self.exact, self.harmless)
+            finder = MentionFinder(self.exact, self.harmless, self.ambiguous)
             for texts in batches:
                 found = (finder.find(text.as_py()) for text in texts)
                 yield pa.array(map(self.probability, found), pa.float64())

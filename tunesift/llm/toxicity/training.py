@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunesift.llm.arrays import mix
 from tunesift.llm.rows import PerTask, slices, text_of, with_computed
 from tunesift.llm.sampling import bounded_sample
-from tunesift.llm.toxicity.mentions import AIMED, QUOTED, REPORTED, WORD, MentionFinder
+from tunesift.llm.toxicity.mentions import AIMED, ALONE, QUOTED, REPORTED, WORD, MentionFinder
 from tunesift.llm.toxicity.model import ToxicityModel
 from tunesift.llm.words import shingle_sets
 from tunesift.session import arrow_schema
@@ -53,7 +53,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` rows of ``text`` and ``toxic``, which is 0 or 1.
 
-    Null labels are ignored. Without any labels, the model knows the seed terms alone.
+    Null labels are ignored. Without any labels, the model knows the seed terms alone. The terms
+    that labels add may have innocent senses, so labels also tell how much one says by itself.
     """
     rows = labelled.select(text_of("text").alias("text"), F.col("toxic").cast("int")).dropna()
     with Workspace(labelled.sparkSession) as workspace:
@@ -61,7 +62,8 @@ def fit_toxicity(
         sample = workspace.stage(bounded_sample(drawn, max_documents, F.col("example")))
         examples = sample.join(F.broadcast(workspace.stage(_copies(sample))), "example", "anti")
         exact = _term_strengths(workspace.stage(_word_counts(examples)), seed_terms)
-        mentions = workspace.stage(_mentions(examples, exact))
+        ambiguous = frozenset(exact).difference(seed_terms)
+        mentions = workspace.stage(_mentions(examples, exact, ambiguous))
 
         sure = F.col("word").isin([term for term, strength in exact.items() if strength >= 0.5])
         explained = mentions.where(sure)
@@ -74,7 +76,7 @@ def fit_toxicity(
         )
         background, familiarity = (toxic + 0.1) / (total + 10), total / (total + 1000)
         contexts = _context_rates(explained)
-    return ToxicityModel(exact, misspelled, harmless, contexts, background, familiarity)
+    return ToxicityModel(exact, misspelled, harmless, ambiguous, contexts, background, familiarity)
 
 
 def _copies(sample: DataFrame) -> DataFrame:
@@ -132,8 +134,8 @@ def _term_strengths(counts: DataFrame, seed_terms: Sequence[str]) -> dict[str, f
     return dict.fromkeys(seed_terms, TERM_PRECISION) | dict(sorted(terms.collect()))
 
 
-def _mentions(examples: DataFrame, terms: Iterable[str]) -> DataFrame:
-    finder = PerTask(lambda: MentionFinder(terms))
+def _mentions(examples: DataFrame, terms: Iterable[str], ambiguous: frozenset[str]) -> DataFrame:
+    finder = PerTask(lambda: MentionFinder(terms, ambiguous=ambiguous))
 
     def find(texts: pa.Array) -> list:
         return [[list(set(finder.get().find(text))) for text in texts.to_pylist()]]
@@ -181,7 +183,7 @@ def _context_rates(mentions: DataFrame) -> dict[int, float]:
         .groupBy(F.col("contexts")[0])
         .agg(F.sum("toxic"), F.count("*"))
     )
-    rates = {context: _expected_rate(context) for context in range(2 * AIMED)}
+    rates = {context: _expected_rate(context) for context in range(2 * ALONE)}
     for context, toxic, total in counts.collect():
         rates[context] = (toxic + 5 * rates[context]) / (total + 5)
     return rates
