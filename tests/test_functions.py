@@ -132,3 +132,17 @@ def test_long_runs_of_white_space_in_a_title_take_linear_time(spark):
     assert evaluate(spark, titles.artist_part, awkward) == [f"c{gap}d", "b"]
     assert evaluate(spark, titles.featured_part, awkward) == [None, None]
     assert time.perf_counter() - started < 20
+
+
+def test_guest_brackets_on_several_lines_agree_with_python(spark):
+    texts = [x + ")" for x in random_texts(["(Ft.", "(Ft.", ")", "Zox", " ", "\n"], count=5000)]
+    matches = [re.search(r"\(Ft\.\s*(.+?)\)\s*$", value) for value in texts]
+    assert evaluate(spark, titles.featured_part, texts) == [x and x[1].strip() for x in matches]
+
+
+def test_many_open_guest_brackets_take_linear_time(spark):
+    opened = "(Ft. a" * 100_000
+    awkward = [f"{opened}\nb)", f"{opened}\n(Ft. b)", f"{opened}(Ft.\n b)"]
+    started = time.perf_counter()
+    assert evaluate(spark, titles.featured_part, awkward) == [None, "b", "b"]
+    assert time.perf_counter() - started < 20

@@ -11,8 +11,10 @@ from tunesift.functions.text import SPACE, first_capture, replace_all, strip
 # white space is only entered at its start, which keeps matching linear in its length.
 TITLE_PATTERN = rf"^(.+?)(?<!.{SPACE}){SPACE}++by{SPACE}"
 ARTIST_PATTERN = rf"(?<![^\n])(?>.*? by )(.+?)(?:(?:(?<= by .)|(?<!{SPACE})){SPACE}*+\(|$)"
+# Only the first or the last '(Ft.' of a line can open the closing bracket, so no other is tried.
 FEATURED_PATTERN = (
-    rf"\A(?=(?s:.*)\){SPACE}*+\z)(?s:.*?)\(Ft\.(?:{SPACE}*(?={SPACE}))?+{SPACE}?(.+?)\){SPACE}*+\z"
+    r"(?<![^\n])(?:(?>.*?\(Ft\.)|(?>.*\(Ft\.))"
+    rf"(?:{SPACE}*(?={SPACE}))?+{SPACE}?(.+?)\){SPACE}*+\z"
 )
 SEVERAL_ARTISTS_PATTERN = "(?i)&|,| and "
 
