@@ -7,11 +7,14 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.tables import TABLES, odd_catalogue, write_rows
 from tunesift.cli import commands
+from tunesift.jobs.audit import audit_checks
 from tunesift.operators import joins, lexicons
+from tunesift.plans.quality import recount_lyrics
 from tunesift.plans.repair import repair_tracks
 from tunesift.plans.swearing import collect_lexicons
 from tunesift.session import task_slots
-from tunesift.sources.tables import read_tracks
+from tunesift.sources.tables import read_artists, read_tracks
+from tunesift.storage import stage
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +69,13 @@ def test_the_repair_moves_no_lyrics_between_executors(spark, split_dir, plan_of)
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_no_audit_check_reads_the_lyrics_once_they_are_recounted(spark, split_dir, plan_of):
+    tracks, artists = read_tracks(spark, split_dir), read_artists(spark, split_dir)
+    for checks in audit_checks(tracks, stage(recount_lyrics(tracks)), artists).values():
+        read = _columns_read(plan_of(checks.offenders))
+        assert read and "lyrics" not in read
+
+
 def test_feature_vectors_are_a_projection_inside_the_jvm(spark, split_dir, plan_of):
     plan = plan_of(commands()["track_feature_vectors"](spark, split_dir))
     assert len(_columns_read(plan)) == 24 and not re.search("Exchange|Python|Arrow", plan)

@@ -19,6 +19,7 @@ from tunesift.session import concurrently, small_table
 from tunesift.sources import schemas
 from tunesift.sources.outputs import Version, output_folder
 from tunesift.sources.tables import read_artists, read_tracks
+from tunesift.storage import Workspace
 
 ARTIST_KEYS = ["id_artist", "name_artist"]
 
@@ -46,15 +47,25 @@ def _failing(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("passes")).drop("passes")
 
 
-def audit_checks(tracks: DataFrame, artists: DataFrame) -> dict[str, Checks]:
-    """All checks, by the name of the table that receives their offenders."""
+def _missing(tracks: DataFrame, recounted: DataFrame) -> DataFrame:
+    others = [name for name in schemas.TRACK_SOURCE if name != "lyrics"]
+    lyrics = recounted.where("NOT has_lyrics").selectExpr("row_id", "'lyrics' AS column_name")
+    return missing_cells(tracks, "row_id", others).unionByName(lyrics)
+
+
+def audit_checks(tracks: DataFrame, recounted: DataFrame, artists: DataFrame) -> dict[str, Checks]:
+    """All checks, by the name of the table that receives their offenders.
+
+    Lyrics are most of a catalogue's bytes, so no check reads them: all that is needed of them is
+    in ``recounted``, the result of ``recount_lyrics``.
+    """
     column = F.col("column_name")
     typed = [*catalogue.AUDITED_TEXT, *catalogue.AUDITED_WHOLE, *catalogue.AUDITED_NUMBERS]
-    missing = missing_cells(tracks, "row_id", schemas.TRACK_SOURCE)
+    missing = _missing(tracks, recounted)
     repeated = identity.classify_ids(identity.count_songs(tracks))
     conflicts = identity.find_artist_conflicts(tracks).drop("counterparts")
     titles = credits.title_checks()
-    miscounted = quality.find_count_mismatches(tracks)
+    miscounted = quality.find_count_mismatches(recounted)
     undated = artists.where(parse_date(F.col("active_start")).isNull())
     return {
         "missing_cells": Checks("null", schemas.TRACK_SOURCE, column, missing),
@@ -86,9 +97,11 @@ def audit_checks(tracks: DataFrame, artists: DataFrame) -> dict[str, Checks]:
     }
 
 
-def _write_findings(run: Version, checks: dict[str, Checks]) -> DataFrame:
+def _write_findings(run: Version, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Write the offenders, then count what was written, so the two can't disagree."""
-    written = run.write_all({table: group.offenders for table, group in checks.items()})
+    with Workspace(run.spark) as workspace:
+        checks = audit_checks(tracks, workspace.stage(quality.recount_lyrics(tracks)), artists)
+        written = run.write_all({table: group.offenders for table, group in checks.items()})
     hits = union_all(
         written[table].select(group.check_name().alias("check_name"))
         for table, group in checks.items()
@@ -112,7 +125,7 @@ def tracks_audit_job(
     with output_folder(spark, output_dir, "tracks_audit_job").replace() as run:
         concurrently(
             spark,
-            lambda: _write_findings(run, audit_checks(tracks, artists)),
+            lambda: _write_findings(run, tracks, artists),
             lambda: run.write("artist_names", value_counts(tracks, ARTIST_KEYS, "n_tracks")),
             lambda: run.write("languages", profile.count_languages(tracks)),
             lambda: run.write("albums", profile.largest_albums(tracks)),

@@ -103,21 +103,21 @@ def lyrics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_lyrics_counts(read_tracks(spark, data_dir))
 
 
-def recount_lyrics(tracks: DataFrame, *keep: str) -> DataFrame:
-    """Per track and ``recount``: the ``stored_count``, null unless whole, and the ``recounted``."""
-    carried = [name for name in keep if name in tracks.columns]
-    counted = _with_lyrics_counts(tracks, "n_sentences", "n_tokens", *carried).withColumnsRenamed(
+def recount_lyrics(tracks: DataFrame) -> DataFrame:
+    """Each track's title, stored counts and recounts, and whether it ``has_lyrics`` at all."""
+    flagged = tracks.withColumn("has_lyrics", F.col("lyrics").isNotNull())
+    counted = _with_lyrics_counts(flagged, "title", "has_lyrics", "n_sentences", "n_tokens")
+    return counted.withColumnsRenamed(
         {"filled_lines": "lines", "word_count": "words", "token_count": "tokens"}
     )
-    return validation.pair_recounts(counted, ["row_id", *keep], RECOUNTED_COLUMNS)
 
 
-def find_count_mismatches(tracks: DataFrame) -> DataFrame:
+def find_count_mismatches(recounted: DataFrame) -> DataFrame:
     """Each recount that differs from a whole stored count, with what a reader needs to see why."""
     lines = "empty_lines", "total_lines"
     difference = F.try_subtract("recounted", "stored_count").alias("difference")
     return (
-        recount_lyrics(tracks, "title", *lines)
+        validation.pair_recounts(recounted, ["row_id", "title", *lines], RECOUNTED_COLUMNS)
         .where(F.col("stored_count") != F.col("recounted"))
         .select("row_id", "recount", "title", "stored_count", "recounted", difference, *lines)
     )
@@ -125,7 +125,7 @@ def find_count_mismatches(tracks: DataFrame) -> DataFrame:
 
 def count_mismatch_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks whose stored sentence or token count disagrees with their lyrics, and by how much."""
-    return find_count_mismatches(read_tracks(spark, data_dir))
+    return find_count_mismatches(recount_lyrics(read_tracks(spark, data_dir)))
 
 
 def stored_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,8 @@ def stored_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored sentence and token counts agree with three recounts of the lyrics."""
-    pairs = recount_lyrics(read_tracks(spark, data_dir))
+    recounted = recount_lyrics(read_tracks(spark, data_dir))
+    pairs = validation.pair_recounts(recounted, ["row_id"], RECOUNTED_COLUMNS)
     return validation.summarise_recounts(pairs, RECOUNTED_COLUMNS)
 
 
