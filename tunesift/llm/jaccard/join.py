@@ -38,9 +38,8 @@ class Similarity:
     threshold: Fraction = Fraction(4, 5)
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not isinstance(
-            self.threshold, Fraction
-        ) or not 0 < self.threshold <= 1:
+        is_share = isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1
+        if self.width < 1 or not is_share:
             raise ValueError("expected a positive width and a Fraction above 0, at most 1")
 
 
@@ -187,9 +186,8 @@ class _Join:
 
     def all_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which every two members of a cell meet once, unless both are ``settled``."""
-        settled, open_blocks, all_blocks = (
-            F.col("settled"), F.col("open"), F.col("open") + F.col("shut")
-        )
+        settled, open_blocks = F.col("settled"), F.col("open")
+        all_blocks = open_blocks + F.col("shut")
         counts = members.groupBy("cell").agg(
             _blocks(~settled).alias("open"), _blocks(settled).alias("shut")
         )

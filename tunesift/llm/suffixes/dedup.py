@@ -128,9 +128,8 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
         found = lookup(texts, wanted, ["key", "offset"], salt_by="key", how="inner")
         return found.selectExpr("key", "start AS offset", data, "anchor")
 
-    fitting, crowded = loads.where(F.col("load") <= SHARD_SYMBOLS), loads.where(
-        F.col("load") > SHARD_SYMBOLS
-    )
+    fits = F.col("load") <= SHARD_SYMBOLS
+    fitting, crowded = loads.where(fits), loads.where(~fits)
     if load := fitting.agg(F.sum("load")).first()[0]:
         shards = fetched(fitting).repartition(math.ceil(load / SHARD_SYMBOLS), "anchor")
         ranges = ranges.union(_sorted_shards(shards, window, anchor))
