@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tunesift.functions.codes import position_in, value_at
 from tunesift.functions.vectors import matrix_product
-from tunesift.operators.clustering.batches import map_batches
 from tunesift.operators.clustering.pca import Components
 from tunesift.session import small_table
 from tunesift.storage import materialize
@@ -85,15 +84,11 @@ class Logistic:
             return cls(training.classes, np.zeros((len(training.classes), 1)))
         components = Components.fit(training.frame, count=None)
         axes = components.loadings * (components.shares > _NO_VARIANCE)[:, None]
-        rotated = map_batches(
-            training.frame,
-            lambda batch: {**batch, "features": batch["features"] @ axes.T},
-            "features array<double>, label double",
-        )
+        rotated = training.frame.withColumn("features", matrix_product(axes, F.col("features")))
         # Spark averages the loss over the rows, so the penalty is divided by their number too.
         model = LogisticRegression(
             family="multinomial", regParam=1 / training.n_rows, standardization=False, maxIter=500
-        ).fit(_for_spark_ml(materialize(rotated), training.classes))
+        ).fit(_for_spark_ml(rotated, training.classes))
         intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
         coefficients = np.column_stack([intercepts - intercepts.mean(), weights @ axes])
         return cls(training.classes, coefficients)
