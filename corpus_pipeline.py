@@ -13,7 +13,7 @@ from tunesift.llm.jaccard.join import without_near_duplicates
 from tunesift.llm.mixing import allocate, cyclic_weights, take_texts, word_count
 from tunesift.llm.queries import SOURCE_WEIGHTS, production_codec, read_corpus_table, toxicity_model
 from tunesift.llm.rows import named
-from tunesift.llm.suffixes.dedup import kept_text, with_repeated_spans
+from tunesift.llm.suffixes.dedup import kept_text, with_repeated_passages
 from tunesift.storage import Workspace, stage
 
 
@@ -47,8 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all repeated passages out. A text that was nothing else stays as an empty one."""
-    spanned = with_repeated_spans(_wrapped(docs, "doc_id", "text"))
+    """Cut out repeated passages of over 50 words or at least 400 bytes.
+
+    A text that was nothing else stays as an empty one.
+    """
+    spanned = with_repeated_passages(_wrapped(docs, "doc_id", "text"))
     return _recounted(_unwrapped(spanned.withColumn("text", kept_text()), docs, "doc_id", "text"))
 
 

@@ -1,11 +1,12 @@
 """The five stages on a made-up corpus with planted cases, and end to end on a stored one."""
 
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import edited, prose, words_of
+from tests.llm.support import by_id, documents, edited, prose, words_of
 from tunesift.session import small_table
 from tunesift.storage import stage
 
@@ -55,6 +56,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.n_tokens == len(row.token_ids) > 0 and row.size == "mine" for row in tokenized)
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    shortest, accented = " ".join(ascii_letters[:51]), " ".join(f"é{n}" for n in range(51))
+    fifty = " ".join(f"f{n}" for n in range(50))
+    wide, narrow = ("".join(f"{letter}{n:03}" for n in range(100)) for letter in "xy")
+    expected = {
+        shortest: "",
+        f"({shortest})": "()",
+        f"one {accented} two": "onetwo",
+        f"uno {accented} due, {fifty} tre": f"unodue, {fifty} tre",
+        f"<{wide}>": "<>",
+        f"[{wide}]": "[]",
+    }
+    too_short = [f"cats {fifty} run", f"dogs {fifty} rest", f"<{narrow[1:]}>", f"[{narrow[1:]}]"]
+    expected |= {text: text for text in too_short}
+    rows = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, expected), ""))
+    assert [rows[place]["text"] for place in range(len(rows))] == list(expected.values())
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [])).collect() == []
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tunesift.functions.binding import let
-from tunesift.llm.rows import KeyedTexts, named, slices, text_of
+from tunesift.llm.mixing import word_count
+from tunesift.llm.rows import KeyedTexts, named, slices, text_of, unused_name
 from tunesift.llm.suffixes.external import PriorityQueue, SpillStore, Tape
 from tunesift.llm.suffixes.induced import SEPARATOR, sorted_suffixes
 from tunesift.llm.suffixes.pieces import ALPHABET, HASH_SYMBOLS, contract_pieces, cut_pieces
@@ -28,6 +29,7 @@ from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, release_shuffles, scratch_path, stage
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 
 SHARD_SYMBOLS = 2_500_000
 # What a task's tapes and queues may hold in memory before they spill to the shared folder.
@@ -67,6 +69,41 @@ def with_repeated_spans(
     return keyed.attach(merged).withColumns(filled)
 
 
+def with_repeated_passages(
+    documents: DataFrame,
+    min_words: int = MIN_REPEAT_WORDS,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Like ``with_repeated_spans``, for the spans that hold ``min_words`` or ``min_bytes``.
+
+    Repeats are sought with the shortest window that so many words can fill, one byte for each word
+    and each gap. Repeats that touch make one span, even if their copies lie in different places.
+    A word doesn't count if the span's edge falls between two of its ASCII letters or digits.
+    """
+
+    def long_spans(data: Column) -> Column:
+        def splits_word(edge: Column) -> Column:
+            around = F.substring(data, edge, 2).cast("string")
+            return ((edge > 0) & around.rlike("[0-9A-Za-z]{2}")).cast("int")
+
+        def is_long(span: Column) -> Column:
+            start, stop = span["span_starts"].cast("int"), span["span_stops"].cast("int")
+            words = word_count(F.substring(data, start + 1, stop - start).cast("string"))
+            whole_words = words - splits_word(start) - splits_word(stop)
+            return (stop - start >= min_bytes) | (whole_words >= min_words)
+
+        return F.filter(F.arrays_zip("span_starts", "span_stops"), is_long)
+
+    window = min(2 * min_words - 1, min_bytes)
+    spanned = with_repeated_spans(documents, window, id_column, text_column)
+    spans = unused_name(spanned, "_spans")
+    chosen = spanned.withColumn(spans, let(text_of(text_column).cast("binary"), long_spans))
+    edges = {name: F.col(spans)[name] for name in ("span_starts", "span_stops")}
+    return chosen.withColumns(edges).drop(spans)
+
+
 def kept_bytes(text_column: str = "text") -> Column:
     """The bytes outside the spans, joined. A span may start or end inside a character."""
     return _outside_spans(text_of(text_column), lambda _data, edge, _step: edge).cast("binary")
