@@ -40,6 +40,14 @@ LAYOUTS = {
     "own header": "<article>" + BODY.replace(
         "<h1>Big news</h1>", "<header><h1>Big news</h1></header>"
     ),
+    "headline above a box": f"<div>{LINKS}</div>"
+    + BODY.replace("</h1>", "</h1><div class='content'>")
+    + f"</div><div>{LINKS}</div><div>(c) us",
+    "headline above an article": BODY.replace("</h1>", "</h1>\n<article>")
+    + f"</article><section><h2>Talk</h2><p>{prose(4, 25)}</section>",
+    "two boxes": f"<div>{LINKS}</div><div class='content'>"
+    + BODY.replace("</p><p>", "</p></div><div class='content'><p>", 1)
+    + f"</div><div>{LINKS}</div>",
     "form around all": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div>{BODY}</form>",
     "scripts": f"<TITLE>T</TITLE><script>x = '<p>{CHATTER}</p>'</script><!-- <p>{CHATTER} -->"
     f"<STYLE>p {{}}</STYLE><ARTICLE data-x='a > b'>{BODY}<script>never closed",
@@ -65,6 +73,13 @@ def test_only_the_article_is_left(layout, learned):
     assert main_text(LAYOUTS[layout], learned) == ARTICLE
 
 
+def test_a_marked_box_keeps_its_table_and_the_text_before_it(learned):
+    html = f"<div class='content'><p>{SECOND}</div><div class='content'><p>{FIRST}</p>"
+    html += "<table><tr><td>one<td>two</table></div>"
+    for weights in (TokenWeights(), learned):
+        assert main_text(html, weights) == f"{SECOND}\n\n{FIRST}\n\none\n\ntwo"
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     html = "<article><p> a&amp;lt;b &#233;&#x41;\n\t<b>c</b><i>d</i>&nbsp;e<br>f < g"
     html += "<ul><li>h<li>i</ul>"

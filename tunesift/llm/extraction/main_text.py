@@ -39,8 +39,21 @@ _COUNTS = "zone string, kind string, name string, inside long, total long"
 Feature = tuple[str, str, str]
 
 
-def _feature(token: Token, marked: bool) -> Feature:
-    zone = ("article" if token.element.in_article else "outside") if marked else "unmarked"
+def _zones(page: Page) -> Iterator[str]:
+    """What the markup says of each token: in the ``article``, ``outside`` it, or ``unmarked``.
+
+    A class name speaks for its own element and says nothing against the rest of the page. Only an
+    ``article`` or ``main`` element states where the text ends and, if it holds the headline, starts.
+    """
+    declared = page.article is not None and page.article.tag in ("article", "main")
+    around = "outside" if declared and page.article.has_headline else "unmarked"
+    for token in page.tokens:
+        if declared and token.element.in_article:
+            around = "outside"
+        yield "article" if token.element.in_article else around
+
+
+def _feature(token: Token, zone: str) -> Feature:
     if token.tag:
         return zone, "tag", token.tag
     return zone, "link" if token.element.in_link else "word", token.element.block
@@ -80,10 +93,14 @@ class TokenWeights:
         return cls(shares)
 
     def scores(self, page: Page) -> Iterator[float]:
-        """The score of each of a page's tokens."""
-        for token in page.tokens:
-            feature = _feature(token, page.marked)
-            share = self.shares.get(feature) or _expected_share(*feature)
+        """The score of each of a page's tokens.
+
+        The tag that opens the marked element is free, or it would outweigh a short headline above.
+        """
+        opening = next((i for i, x in enumerate(page.tokens) if x.element.in_article), 0) - 1
+        for place, (token, zone) in enumerate(zip(page.tokens, _zones(page))):
+            feature = _feature(token, zone)
+            share = 1 if place == opening else self.shares.get(feature) or _expected_share(*feature)
             yield TAG_COST * (share - 1) if token.tag else token.words * share
 
 
@@ -94,9 +111,9 @@ def _count_sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for html, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
             page = read_page(html)
             first, last = _labelled_region(page, set(text.split("\n\n")))
-            for place, token in enumerate(page.tokens):
+            for place, (token, zone) in enumerate(zip(page.tokens, _zones(page))):
                 sightings = 1 if token.tag else token.words
-                for feature in {_feature(token, page.marked), _feature(token, False)}:
+                for feature in {_feature(token, zone), _feature(token, "unmarked")}:
                     total[feature] += sightings
                     inside[feature] += sightings * (first <= place < last)
     if total:

@@ -79,10 +79,10 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens without its furniture, and whether its markup says where the article is."""
+    """A page's tokens without its furniture, and the element, if any, marked as its article."""
 
     tokens: list[Token]
-    marked: bool
+    article: Element | None
 
     def blocks(self) -> dict[int, str]:
         """The text of each block that has any, with single spaces."""
@@ -97,7 +97,7 @@ def read_page(html: str) -> Page:
     """Tokenize a page in linear time. Comments, scripts and styles leave no token."""
     elements, tokens = _scan(html)
     article = _place(elements)
-    return Page([token for token in tokens if not token.element.in_furniture], article is not None)
+    return Page([token for token in tokens if not token.element.in_furniture], article)
 
 
 def _scan(html: str) -> tuple[list[Element], list[Token]]:
