@@ -73,6 +73,19 @@ def test_the_approximation_lies_between_two_exact_results(spark):
     assert labels.tolist() == brute.in_order_of_appearance(labels).tolist()
 
 
+@pytest.mark.parametrize("max_regions", [2, 1024])
+def test_the_approximation_finds_neighbours_that_all_layouts_part(spark, monkeypatch, max_regions):
+    monkeypatch.setattr(regions, "TOP_FAN_OUT", max_regions)
+    vectors = np.random.default_rng(6).uniform(0, 7, (300, 3))
+    rows = vector_table(spark, vectors)
+    points = Points.from_rows(rows)
+    clustered = approximate_dbscan(points, 1.1, 5, seed=0, sure_radius=1.0, block_rows=8)
+    found = dict(clustered.collect())
+    noise = np.array([point not in found for _, point in sorted(points.row_owners(rows).collect())])
+    assert not noise[brute.dbscan(vectors, 1.0)[0] != -1].any()
+    assert noise[brute.dbscan(vectors, 1.1)[0] == -1].all()
+
+
 def test_the_approximation_shuffles_in_proportion_to_its_input(spark, monkeypatch):
     shuffled, meet = [], cells.meet
 
