@@ -29,6 +29,12 @@ def lattice() -> np.ndarray:
     return np.random.default_rng(2).permutation(grid)[:130]
 
 
+def with_indicators(vectors: np.ndarray) -> np.ndarray:
+    """The vectors followed by the indicators of a category with one common and nine rare levels."""
+    levels = np.random.default_rng(3).choice(10, len(vectors), p=[0.82] + [0.02] * 9)
+    return np.column_stack([vectors, np.eye(10)[levels]])
+
+
 SHAPES = {
     "blobs": blobs(),
     "copies": with_copies(blobs()),
