@@ -6,8 +6,9 @@ import pytest
 from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.vectors import SHAPES, blobs, column_by_row, vector_table
-from tunesift.operators.clustering import cells, components, neighbours, regions
+from tunesift.operators.clustering import cells, components, geometry, neighbours, regions
 from tunesift.operators.clustering import dbscan as dbscan_module
+from tunesift.operators.clustering.batches import concatenate, take
 from tunesift.operators.clustering.dbscan import approximate_dbscan, dbscan
 from tunesift.operators.clustering.neighbours import count_neighbours
 from tunesift.operators.clustering.points import Points
@@ -55,6 +56,36 @@ def test_dbscan_stays_exact_when_majorities_skip_visits(spark, monkeypatch, max_
     _assert_exact_dbscan(spark, vectors, (0.8, 1.05, 1.2, 3.0), block_rows=50)
 
 
+def test_a_large_block_is_linked_exactly_from_a_fraction_of_its_close_pairs(monkeypatch):
+    monkeypatch.setattr(geometry, "TILE_ROWS", 64)
+    monkeypatch.setattr(dbscan_module, "PAIRS_PER_UPDATE", 2000)
+    join, joined = dbscan_module._Chains._join, []
+
+    def counting(chains, guest, *rest):
+        joined.append(len(guest))
+        return join(chains, guest, *rest)
+
+    monkeypatch.setattr(dbscan_module._Chains, "_join", counting)
+    vectors, radii, ids = blobs([2000], outliers=0), (0.5, 0.8, 1.5, 4.0), np.arange(2000)
+    near = brute.distances(vectors, vectors)[..., None] <= radii
+    block = {
+        "point_id": ids,
+        "features": vectors,
+        "core_layer": (near.sum(axis=1) < 5).sum(axis=1),
+        "components": np.repeat(ids[:, None], len(radii), axis=1),
+    }
+    links = concatenate(dbscan_module._link_block(radii, block, iter([])))
+    for layer, radius in enumerate(radii):
+        own = take(links, links["layer"] == layer)
+        cores, borders = take(own, own["is_core"] == 1), take(own, own["is_core"] == 0)
+        expected, is_core = brute.dbscan(vectors, radius)
+        roots = np.where(is_core, components.unite(ids, cores["node"], cores["other"]), len(ids))
+        np.minimum.at(roots, borders["node"], roots[borders["other"]])
+        labels = np.where(roots < len(ids), np.unique(roots, return_inverse=True)[1], -1)
+        assert labels.tolist() == expected.tolist()
+    assert sum(joined) < near[..., -1].sum() / 10
+
+
 def test_the_approximation_lies_between_two_exact_results(spark):
     vectors = np.random.default_rng(4).uniform(0, 20, (500, 2))
     rows = vector_table(spark, vectors)
