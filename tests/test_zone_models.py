@@ -4,15 +4,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import brute, records
 from tests.support.compare import assert_rows, run_sql
 from tests.support.tables import TABLES, read_rows, write_catalogue, write_rows
-from tests.support.vectors import column_by_row
+from tests.support.vectors import column_by_row, vector_table
 from tunesift.catalogue import MODEL_FEATURES
 from tunesift.jobs.zones import zone_prediction_job
 from tunesift.jobs.zones_sql import MODEL_TABLE
-from tunesift.operators.classifiers import TrainingSet
+from tunesift.operators import classifiers
+from tunesift.operators.classifiers import Forest, TrainingSet
 from tunesift.plans import zone_models
 from tunesift.plans.zones_sql import ARTIST_ZONES
 from tunesift.session import small_table
@@ -68,6 +71,28 @@ def test_forest_importances_agree_with_a_plain_forest(spark, large_dir):
     assert all(row.logistic_weight > 0 for row in rows)
 
 
+def test_the_forest_stays_on_the_cluster_and_knows_its_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "NODE_ROWS", 500)
+    random = np.random.default_rng(0)
+    vectors = np.column_stack([random.integers(0, 2, 2000), random.normal(size=(2000, 3))])
+    labels = np.where(vectors[:, 0] == 1, 3, random.integers(0, 3, 2000))
+    rows = vector_table(spark, vectors, [labels]).selectExpr("*", "string(labels[0]) AS zone")
+    forest = Forest.fit(TrainingSet.of(rows, "row_id", "zone"), seed=1)
+    crown = forest.model.crown.nodes
+    assert 20 * len(crown["child"]) < forest.model.subtrees.agg(F.sum(F.size("child"))).first()[0]
+    right = column_by_row(forest.predict(rows, "guess"), "guess") == labels.astype(str)
+    assert crown["pure"].any() and right[labels == 3].all() and right.mean() > 0.97
+
+
+def test_the_forest_predicts_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    songs = [(at, "ab"[at % 2], [at % 2]) for at in range(40)]
+    rows = small_table(spark, songs, "key long, target string, features array<double>")
+    rows = rows.repartition(2)
+    predicted = Forest.fit(TrainingSet.of(rows, "key", "target"), seed=1).predict(rows, "guess")
+    assert_rows(predicted.select("key", "guess"), [song[:2] for song in songs])
+
+
 def test_reports_tally_the_predictions_however_the_input_is_stored(spark, data_dir, tmp_path):
     tracks = read_rows(data_dir, "tracks")[::-1]
     for part in range(3):

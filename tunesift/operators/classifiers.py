@@ -1,4 +1,4 @@
-"""Spark ML classifiers for a text label and an array of ``features``."""
+"""Classifiers for a text label and an array of ``features``."""
 
 from __future__ import annotations
 
@@ -7,18 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import (
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesift.functions.codes import position_in, value_at
 from tunesift.functions.vectors import matrix_product
+from tunesift.operators.clustering.forest import NODE_ROWS, Trees
 from tunesift.operators.clustering.pca import Components
+from tunesift.operators.partitioning import spread
 from tunesift.session import small_table
 from tunesift.storage import materialize
 
@@ -31,11 +29,15 @@ _NO_VARIANCE = 1e-12
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed ``features``, with ``label`` as an index into the sorted classes."""
+    """Checkpointed ``features``, with ``label`` as an index into the sorted classes.
+
+    ``row_id`` is a hash of the source's column ``key``.
+    """
 
     frame: DataFrame
     classes: tuple[str, ...]
     n_rows: int
+    key: str
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, target: str) -> TrainingSet:
@@ -52,13 +54,13 @@ class TrainingSet:
             raise ValueError(f"the training rows have missing values in features or {target}")
         classes = sorted(label for label, _, _ in tally)
         n_rows = sum(count for _, count, _ in tally)
-        index = position_in(classes, F.col(target))
+        label = position_in(classes, F.col(target)).cast("double").alias("label")
         laid_out = (
             rows.repartition(max(math.ceil(n_rows / ROWS_PER_PARTITION), _MIN_PARTITIONS), key)
             .sortWithinPartitions(key)
-            .select("features", index.cast("double").alias("label"))
+            .select(F.xxhash64(key).alias("row_id"), "features", label)
         )
-        return cls(materialize(laid_out), tuple(classes), n_rows)
+        return cls(materialize(laid_out), tuple(classes), n_rows, key)
 
 
 def _for_spark_ml(frame: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -121,34 +123,31 @@ class Forest:
     """A random forest with its class names; with fewer than two there is nothing to fit."""
 
     classes: tuple[str, ...]
-    model: RandomForestClassificationModel | None
+    key: str
+    model: Trees | None
 
     @classmethod
     def fit(cls, training: TrainingSet, *, seed: int, n_trees: int = 10) -> Forest:
-        """Learn from all rows, with trees that grow as deep as Spark ML lets them."""
+        """Learn from all rows, with fully grown trees that stay on the cluster."""
         if len(training.classes) < 2:
-            return cls(training.classes, None)
-        estimator = RandomForestClassifier(
-            numTrees=n_trees,
-            maxDepth=30,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=seed,
+            return cls(training.classes, training.key, None)
+        rows = spread(training.frame.withColumn("label", F.col("label").cast("int")), "row_id")
+        model = Trees.grow(
+            rows, training.n_rows, n_trees=n_trees, seed=seed, node_rows=NODE_ROWS, to_predict=True
         )
-        model = estimator.fit(_for_spark_ml(training.frame, training.classes))
-        model.setFeaturesCol("_vector").setPredictionCol("_index").setProbabilityCol("")
-        return cls(training.classes, model)
+        return cls(training.classes, training.key, model)
 
     def importances(self, names: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity; none without training rows."""
         if self.model is None:
             return dict.fromkeys(names if self.classes else (), 0.0)
-        return dict(zip(names, self.model.featureImportances.toArray()))
+        return dict(zip(names, self.model.importances()))
 
     def predict(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add the class that the trees favour as ``label``."""
+        """Add the class that the trees favour as ``label``, to rows with a unique ``key``."""
         if self.model is None:
             return rows.withColumn(label, value_at(self.classes, F.lit(0)))
-        vectors = rows.withColumn("_vector", array_to_vector("features"))
-        scored = self.model.transform(vectors)
-        return scored.select(*rows.columns, value_at(self.classes, F.col("_index")).alias(label))
+        votes = materialize(self.model.predict(rows, self.key).toDF(self.key, "_index"))
+        favoured = value_at(self.classes, F.coalesce("_index", F.lit(0)).cast("int"))
+        voted = rows.join(votes.hint("merge"), self.key, "left")
+        return voted.select(*rows.columns, favoured.alias(label))
