@@ -5,8 +5,8 @@ import pytest
 
 from tests.support import brute
 from tests.support.compare import assert_rows
-from tests.support.vectors import SHAPES, blobs, row_ids, vector_table
-from tunesift.operators.clustering import batches
+from tests.support.vectors import SHAPES, blobs, row_ids, vector_table, with_indicators
+from tunesift.operators.clustering import batches, lloyd
 from tunesift.operators.clustering import kmeans as kmeans_module
 from tunesift.operators.clustering.assignment import assign_to_centres
 from tunesift.operators.clustering.kmeans import kmeans
@@ -43,6 +43,19 @@ def test_kmeans_is_as_good_as_a_hundred_plain_runs(spark, monkeypatch, shape):
         assert fit.sse <= 1.05 * brute.best_kmeans_sse(vectors, k)
 
 
+@pytest.mark.parametrize("shape", ["blobs", "lattice"])
+def test_member_sums_skip_rare_columns_and_give_ties_to_the_earlier_centre(shape):
+    vectors = with_indicators(SHAPES[shape])
+    weights = 1 + np.arange(len(vectors)) % 3
+    members = lloyd._Members({"features": vectors, "weight": weights})
+    assert sum(terms.size for _, terms, _ in members._parts) < 0.75 * vectors.size
+    starts = np.stack([vectors[:4], vectors[[4, 5, 5, 6]], 0 * vectors[:4]])
+    terms = np.column_stack([vectors, np.ones(len(vectors)), (vectors**2).sum(axis=1)])
+    for centres, sums in zip(starts, members.sums(starts), strict=True):
+        labels = brute.distances(vectors, centres).round(10).argmin(axis=1)
+        np.testing.assert_allclose(sums, (np.eye(4)[labels].T * weights) @ terms, atol=1e-9)
+
+
 def test_kmeans_does_not_depend_on_partitioning_or_on_the_other_ks(spark):
     points = _points(spark, SHAPES["blobs"])
     swept = kmeans(points, [4, 5], seed=1)[5]
