@@ -127,3 +127,15 @@ def test_fold_merges_many_partitions_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 3)
     numbers = spark.range(1000, numPartitions=20).where("id < 700")
     assert batches.fold(numbers, lambda batch: batch["id"].sum(), np.add) == sum(range(700))
+
+
+def test_a_search_for_centres_converts_each_point_once(spark):
+    points, seen = _points(spark, SHAPES["blobs"]), spark.sparkContext.accumulator(0)
+
+    def counting(batch):
+        seen.add(len(batch["point_id"]))
+        return batch
+
+    watched = Points(batches.map_batches(points.frame, counting, points.frame.schema))
+    _assert_describes(kmeans(watched, [3], seed=1, starts=3)[3], SHAPES["blobs"])
+    assert seen.value == points.count
