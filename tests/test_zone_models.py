@@ -148,3 +148,13 @@ def test_training_refuses_missing_values(spark, row):
     rows = small_table(spark, [row], "key long, target string, features array<double>")
     with pytest.raises(ValueError, match="missing values"):
         TrainingSet.of(rows, "key", "target")
+
+
+def test_the_logistic_fit_rotates_each_row_once(spark, monkeypatch):
+    seen, product = spark.sparkContext.accumulator(0), classifiers.matrix_product
+    counting = F.udf(lambda vector: seen.add(1) or vector, "array<double>")
+    monkeypatch.setattr(classifiers, "matrix_product", lambda *both: counting(product(*both)))
+    songs = [(at, "ab"[at % 2], [at % 2 + at % 3, at % 5]) for at in range(40)]
+    rows = small_table(spark, songs, "key long, target string, features array<double>")
+    classifiers.Logistic.fit(TrainingSet.of(rows, "key", "target"))
+    assert seen.value == len(songs)

@@ -86,7 +86,9 @@ class Logistic:
             return cls(training.classes, np.zeros((len(training.classes), 1)))
         components = Components.fit(training.frame, count=None)
         axes = components.loadings * (components.shares > _NO_VARIANCE)[:, None]
-        rotated = training.frame.withColumn("features", matrix_product(axes, F.col("features")))
+        features = matrix_product(axes, F.col("features")).alias("features")
+        # Spark ML reads its input twice, for its statistics and for its blocks.
+        rotated = materialize(training.frame.select(features, "label"))
         # Spark averages the loss over the rows, so the penalty is divided by their number too.
         model = LogisticRegression(
             family="multinomial", regParam=1 / training.n_rows, standardization=False, maxIter=500
