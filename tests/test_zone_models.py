@@ -158,3 +158,16 @@ def test_the_logistic_fit_rotates_each_row_once(spark, monkeypatch):
     rows = small_table(spark, songs, "key long, target string, features array<double>")
     classifiers.Logistic.fit(TrainingSet.of(rows, "key", "target"))
     assert seen.value == len(songs)
+
+
+def test_the_report_sends_just_the_rows_that_it_scores_to_the_trees(spark, sample_dir, monkeypatch):
+    predict, sent = Forest.predict, []
+
+    def counting(forest, rows, label):
+        sent.append(rows.count())
+        return predict(forest, rows, label)
+
+    monkeypatch.setattr(Forest, "predict", counting)
+    report = zone_models.zone_classification_report(spark, sample_dir)
+    held_out = -(-len(_usable_rows(sample_dir)[0]) // 5)
+    assert sent == [held_out] and report.agg(F.max("support")).first()[0] == held_out
