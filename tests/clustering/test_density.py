@@ -6,6 +6,7 @@ import pytest
 from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.vectors import SHAPES, blobs, column_by_row, vector_table
+from tests.support.work import record_products
 from tunesift.operators.clustering import cells, components, geometry, neighbours, regions
 from tunesift.operators.clustering import dbscan as dbscan_module
 from tunesift.operators.clustering.batches import concatenate, take
@@ -86,6 +87,28 @@ def test_a_large_block_is_linked_exactly_from_a_fraction_of_its_close_pairs(monk
     assert sum(joined) < near[..., -1].sum() / 10
 
 
+def test_a_block_does_not_link_points_that_lie_far_apart(monkeypatch):
+    ids = np.arange(8000)
+    block = {
+        "point_id": ids,
+        "features": np.random.default_rng(0).random((8000, 8)) + 50 * np.eye(8)[ids % 8],
+        "core_layer": np.zeros_like(ids),
+        "components": ids[:, None],
+    }
+    products = record_products(monkeypatch)
+    links = concatenate(dbscan_module._link_block([3.0], block, iter([])))
+    assert np.array_equal(components.unite(ids, links["node"], links["other"]), ids % 8)
+    assert sum(products) < 8000**2 / 4
+
+
+def test_dbscan_stays_exact_when_patches_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(geometry, "TILE_ROWS", 8)
+    monkeypatch.setattr(dbscan_module, "_GUESTS_AT_ONCE", 70)
+    monkeypatch.setattr(dbscan_module, "PAIRS_PER_UPDATE", 200)
+    vectors = np.random.default_rng(3).uniform(0, 30, (1200, 2))
+    _assert_exact_dbscan(spark, vectors, (0.8, 1.05, 1.2, 3.0), block_rows=1200)
+
+
 def test_the_approximation_lies_between_two_exact_results(spark):
     vectors = np.random.default_rng(4).uniform(0, 20, (500, 2))
     rows = vector_table(spark, vectors)
