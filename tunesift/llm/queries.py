@@ -16,7 +16,7 @@ from tunesift.llm.rows import text_of
 from tunesift.llm.search.maxscore import quantized, top_k
 from tunesift.llm.search.neighbours import nearest_neighbours
 from tunesift.llm.search.vectors import usable_vectors
-from tunesift.llm.suffixes.dedup import kept_bytes, with_repeated_spans
+from tunesift.llm.suffixes.dedup import kept_bytes, with_repeated_spans_and_words
 from tunesift.llm.toxicity.model import ToxicityModel
 from tunesift.llm.toxicity.training import fit_toxicity, labelled_texts
 from tunesift.llm.urls.model import UrlModel
@@ -119,14 +119,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents).select("doc_id", "n_shingles", "component_id")
 
 
+def _total_length(starts: str, stops: str) -> Column:
+    lengths = F.zip_with(starts, stops, lambda start, stop: stop - start)
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    A repeated passage of over 50 words can be shorter than that. ``n_passages`` counts the maximal
+    runs that such passages cover, removed or not, and ``n_passage_words`` the words in them.
+    """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    lengths = F.zip_with("span_starts", "span_stops", lambda start, stop: stop - start)
-    return with_repeated_spans(documents).select(
+    return with_repeated_spans_and_words(documents).select(
         "doc_id",
         F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
-        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_removed"),
+        _total_length("span_starts", "span_stops").alias("n_removed"),
         F.size("span_starts").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+        F.size("word_starts").cast("long").alias("n_passages"),
+        _total_length("word_starts", "word_stops").alias("n_passage_words"),
     )

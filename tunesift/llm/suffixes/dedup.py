@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tunesift.functions.binding import let
+from tunesift.llm.arrays import sorted_distinct
 from tunesift.llm.mixing import word_count
-from tunesift.llm.rows import KeyedTexts, named, slices, text_of, unused_name
+from tunesift.llm.rows import KeyedTexts, named, slices, text_of, unused_name, with_computed
 from tunesift.llm.suffixes.external import PriorityQueue, SpillStore, Tape
 from tunesift.llm.suffixes.induced import SEPARATOR, sorted_suffixes
 from tunesift.llm.suffixes.pieces import ALPHABET, HASH_SYMBOLS, contract_pieces, cut_pieces
+from tunesift.llm.words import split_words
 from tunesift.operators.joins import lookup
 from tunesift.session import arrow_schema
 from tunesift.storage import Workspace, release_shuffles, scratch_path, stage
@@ -36,6 +38,7 @@ SHARD_SYMBOLS = 2_500_000
 SORTER_MEMORY_BYTES = 64 * 1024 * 1024
 
 _BLOCK_BYTES = 128 * 1024
+_WORD_BYTES = 8
 _SPANS = "key long, start long, stop long"
 _PIECES = "key long, offset long, start long, length long, anchor long, digest long"
 
@@ -53,20 +56,29 @@ def with_repeated_spans(
     have no spans. A row that is stored twice repeats itself, whatever its id.
     """
     keyed = KeyedTexts(documents, id_column, text_column)
-    data = F.col("text").cast("binary").alias("data")
-    texts = keyed.rows.select("key", F.lit(0).cast("long").alias("offset"), data)
+    return _attached(keyed, _maximal_spans(keyed.rows, min_bytes))
+
+
+def with_repeated_spans_and_words(
+    documents: DataFrame,
+    min_words: int = MIN_REPEAT_WORDS,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Like ``with_repeated_spans``, and add ``word_starts`` and ``word_stops``, counted in words.
+
+    These are the maximal runs of words that lie in a sequence of ``min_words`` which also starts
+    anywhere else, however few bytes it has. White space and the case of A to Z make no difference.
+    Words are compared by 64-bit hashes.
+    """
+    keyed = KeyedTexts(documents, id_column, text_column)
     with Workspace(documents.sparkSession) as workspace:
-        spans = _repeated_ranges(texts, min_bytes, math.ceil(min_bytes * 2 / 3), workspace)
-        edges = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop"))
-        merged = spans.groupBy("key").agg(*edges).selectExpr(
-            "key",
-            "filter(start, (edge, i) -> coalesce(edge > get(stop, i - 1), true)) AS span_starts",
-            "filter(stop, (edge, i) -> coalesce(edge < get(start, i + 1), true)) AS span_stops",
-        )
-        merged = stage(merged)
-    release_shuffles(documents.sparkSession)
-    filled = {name: F.coalesce(name, F.array()) for name in ("span_starts", "span_stops")}
-    return keyed.attach(merged).withColumns(filled)
+        hashed = with_computed(keyed.rows, F.col("text"), "text binary", _word_hashes)
+        words = _maximal_spans(workspace.stage(hashed), min_words, _WORD_BYTES)
+    spans = _maximal_spans(keyed.rows, min_bytes)
+    both = spans.join(words.toDF("key", "word_starts", "word_stops"), "key", "full")
+    return _attached(keyed, stage(both))
 
 
 def with_repeated_passages(
@@ -137,9 +149,40 @@ def _outside_spans(text: Column, adjust) -> Column:
     return let(text.cast("binary"), joined)
 
 
-def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Workspace) -> DataFrame:
+def _word_hashes(texts: pa.Array) -> list[list[bytes]]:
+    """One column: each text as the hashes of its words, ``_WORD_BYTES`` for each."""
+    vocabulary, places, counts = split_words(texts)
+    hashes, stops = vocabulary[places], np.cumsum(counts)
+    return [[hashes[start:stop].tobytes() for start, stop in zip(stops - counts, stops)]]
+
+
+def _attached(keyed: KeyedTexts, spans: DataFrame) -> DataFrame:
+    filled = {name: F.coalesce(name, F.array()) for name in spans.drop("key").columns}
+    return keyed.attach(spans).withColumns(filled)
+
+
+def _maximal_spans(rows: DataFrame, window: int, width: int = 1) -> DataFrame:
+    """The runs that repeats of ``window`` items cover, in texts with ``width`` bytes to an item."""
+    data = F.col("text").cast("binary").alias("data")
+    texts = rows.select("key", F.lit(0).cast("long").alias("offset"), data)
+    with Workspace(rows.sparkSession) as workspace:
+        spans = _repeated_ranges(texts, window, math.ceil(window * 2 / 3), width, workspace)
+        edges = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop"))
+        merged = spans.groupBy("key").agg(*edges).selectExpr(
+            "key",
+            "filter(start, (edge, i) -> coalesce(edge > get(stop, i - 1), true)) AS span_starts",
+            "filter(stop, (edge, i) -> coalesce(edge < get(start, i + 1), true)) AS span_stops",
+        )
+        merged = stage(merged)
+    release_shuffles(rows.sparkSession)
+    return merged
+
+
+def _repeated_ranges(
+    texts: DataFrame, window: int, anchor: int, width: int, workspace: Workspace
+) -> DataFrame:
     """Ranges that cover all repeated windows of ``data``, a text from its ``offset`` on."""
-    pieces = _shared_pieces(texts, window, anchor, workspace)
+    pieces = _shared_pieces(texts, window, anchor, width, workspace)
     place = [F.first(name).alias(name) for name in ("key", "offset", "start", "length")]
     variants = workspace.stage(
         pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *place)
@@ -161,7 +204,7 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
     def fetched(anchors: DataFrame) -> DataFrame:
         wanted = lookup(variants, anchors, ["anchor"], salt_by="digest", how="inner")
         wanted = workspace.stage(wanted.select("key", "offset", "start", "length", "anchor"))
-        data = "substring(data, int(start - offset) + 1, int(length)) AS data"
+        data = f"substring(data, int(start - offset) * {width} + 1, int(length) * {width}) AS data"
         found = lookup(texts, wanted, ["key", "offset"], salt_by="key", how="inner")
         return found.selectExpr("key", "start AS offset", data, "anchor")
 
@@ -169,23 +212,26 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, workspace: Work
     fitting, crowded = loads.where(fits), loads.where(~fits)
     if load := fitting.agg(F.sum("load")).first()[0]:
         shards = fetched(fitting).repartition(math.ceil(load / SHARD_SYMBOLS), "anchor")
-        ranges = ranges.union(_sorted_shards(shards, window, anchor))
+        ranges = ranges.union(_sorted_shards(shards, window, anchor, width))
     if not crowded.isEmpty():
         longer = window - (window - anchor) // 4
         again = workspace.stage(fetched(crowded).drop("anchor"))
-        ranges = ranges.union(_repeated_ranges(again, window, longer, workspace))
+        ranges = ranges.union(_repeated_ranges(again, window, longer, width, workspace))
     return ranges
 
 
-def _shared_pieces(texts: DataFrame, window: int, anchor: int, workspace: Workspace) -> DataFrame:
+def _shared_pieces(
+    texts: DataFrame, window: int, anchor: int, width: int, workspace: Workspace
+) -> DataFrame:
     """Descriptions of the pieces that share their anchor with another piece."""
     schema = arrow_schema(_PIECES)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data", _BLOCK_BYTES):
-            data, sizes = _joined(batch["data"])
-            starts, lengths, anchors = cut_pieces(data, sizes, window, anchor)
-            contents = (data[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist()))
+        for batch in slices(batches, "data", _BLOCK_BYTES * width):
+            data, sizes = _joined(batch["data"], width)
+            starts, lengths, anchors = cut_pieces(data, sizes, window, anchor, width)
+            bounds = zip((starts * width).tolist(), ((starts + lengths) * width).tolist())
+            contents = (data[a:b] for a, b in bounds)
             digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
             owners = np.cumsum(sizes).searchsorted(starts, "right")
             keys, offsets = (batch[name].to_numpy()[owners] for name in ("key", "offset"))
@@ -193,46 +239,57 @@ def _shared_pieces(texts: DataFrame, window: int, anchor: int, workspace: Worksp
             columns = [keys, offsets, starts, lengths, anchors, digests]
             yield pa.record_batch(columns, schema)
 
-    pieces = workspace.stage(texts.where(F.length("data") >= window).mapInArrow(describe, _PIECES))
+    long_enough = texts.where(F.length("data") >= window * width)
+    pieces = workspace.stage(long_enough.mapInArrow(describe, _PIECES))
     anchors = workspace.stage(pieces.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = workspace.stage(lookup(pieces, anchors, ["anchor"], salt_by="key", how="inner"))
     workspace.discard(pieces, anchors)
     return shared
 
 
-def _joined(values: pa.Array) -> tuple[bytes, np.ndarray]:
+def _joined(values: pa.Array, width: int) -> tuple[bytes, np.ndarray]:
     items = values.to_numpy(zero_copy_only=False)
-    return b"".join(items), np.fromiter(map(len, items), np.int64, len(items))
+    return b"".join(items), np.fromiter(map(len, items), np.int64, len(items)) // width
+
+
+def _ranked(text: Tape) -> tuple[Tape, int]:
+    """A shard's 64-bit symbols replaced by their ranks, and how many different ones there are."""
+    seen = (sorted_distinct(block) for _, block in text.blocks())
+    symbols = sorted_distinct(np.concatenate([np.array([SEPARATOR], np.uint64), *seen]))
+    ranks = (symbols.searchsorted(block).astype(np.uint32) for _, block in text.blocks())
+    return Tape(text.store, ranks), len(symbols)
 
 
-def _sorted_shards(shards: DataFrame, window: int, anchor: int) -> DataFrame:
+def _sorted_shards(shards: DataFrame, window: int, anchor: int, width: int) -> DataFrame:
     folder, memory = scratch_path(shards.sparkSession, "suffix-sort"), SORTER_MEMORY_BYTES
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with SpillStore(folder, memory) as store:
-            yield from shard_repeats(batches, window, anchor, store)
+            yield from shard_repeats(batches, window, anchor, store, width)
 
     return shards.mapInArrow(sort, _SPANS)
 
 
 def shard_repeats(
-    batches: Iterable[pa.RecordBatch], window: int, anchor: int, store: SpillStore
+    batches: Iterable[pa.RecordBatch], window: int, anchor: int, store: SpillStore, width: int = 1
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of a shard's pieces whose suffixes share a window with their neighbours."""
     origins, repeated = PriorityQueue(store, 3), PriorityQueue(store, 1)
 
     def blocks() -> Iterator[np.ndarray]:
         written = 0
-        for batch in slices(batches, "data", min(_BLOCK_BYTES, 4 * store.batch_rows)):
-            symbols = contract_pieces(*_joined(batch["data"]), batch["anchor"].to_numpy(), anchor)
+        for batch in slices(batches, "data", min(_BLOCK_BYTES, 4 * store.batch_rows) * width):
+            data, sizes = _joined(batch["data"], width)
+            symbols = contract_pieces(data, sizes, batch["anchor"].to_numpy(), anchor, width)
             firsts = written + np.flatnonzero(np.roll(symbols, 1) == SEPARATOR)
             origins.push(np.stack([firsts, batch["key"].to_numpy(), batch["offset"].to_numpy()]))
             written += len(symbols)
             yield symbols
 
     text, contracted = Tape(store, blocks()), window - anchor + HASH_SYMBOLS
+    text, alphabet = (text, ALPHABET) if width == 1 else _ranked(text)
     last_position, last_matched = -1, False
-    for positions, shared in sorted_suffixes(text, ALPHABET, max_prefix=contracted):
+    for positions, shared in sorted_suffixes(text, alphabet, max_prefix=contracted):
         matched = shared >= contracted
         if matched[0] and not last_matched:
             repeated.push(np.array([[last_position]]))

@@ -3,6 +3,8 @@
 A window's anchor is its first substring of a fixed length with the lowest hash (Roberts and
 others, 2004), so it depends on the window's bytes alone. Consecutive windows with the
 same anchor make one piece, and every window lies in exactly one piece.
+
+With a ``width`` of 8, a text consists of 64-bit items, and all lengths and positions count those.
 """
 
 from __future__ import annotations
@@ -35,19 +37,20 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _substring_hashes(data: bytes, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from each position on, built up by doubling."""
-    covered = 8 if length >= 8 else 1
-    values = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1).astype(np.uint64)
+def _substring_hashes(data: bytes, length: int, width: int) -> np.ndarray:
+    """The hash of the ``length`` items from each position on, built up by doubling."""
+    covered = 8 // width if length >= 8 else 1
+    count = len(data) // width - covered + 1
+    values = np.ndarray(count, f"<u{covered * width}", data, strides=width).astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         values, covered = _scrambled(values[:-step]) + values[step:], covered + step
     return _scrambled(values).view(np.int64)
 
 
-def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Pieces:
+def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int, width: int = 1) -> Pieces:
     """The pieces of texts that lie one after another in ``data``, each at least a window long."""
-    hashes, ends = _substring_hashes(data, anchor), np.cumsum(sizes)
+    hashes, ends = _substring_hashes(data, anchor, width), np.cumsum(sizes)
     anchors, covered = hashes, anchor
     while covered < window:
         step = min(covered - anchor + 1, window - covered)
@@ -63,13 +66,15 @@ def cut_pieces(data: bytes, sizes: np.ndarray, window: int, anchor: int) -> Piec
     return Pieces(starts, stops - starts + window - 1, anchors[starts])
 
 
-def contract_pieces(data: bytes, sizes: np.ndarray, anchors: np.ndarray, anchor: int) -> np.ndarray:
+def contract_pieces(
+    data: bytes, sizes: np.ndarray, anchors: np.ndarray, anchor: int, width: int = 1
+) -> np.ndarray:
     """The symbols of pieces, each with its anchor replaced by the hash and ended by a separator.
 
     The windows that meet in a group all hold the same anchor, so sorting its bytes would tell
     nothing. Two windows are equal if their shorter, contracted forms are.
     """
-    hashes, starts = _substring_hashes(data, anchor), np.cumsum(sizes) - sizes
+    hashes, starts = _substring_hashes(data, anchor, width), np.cumsum(sizes) - sizes
     places = np.flatnonzero(hashes == anchors.repeat(sizes)[: len(hashes)])
     left, skipped = places[places.searchsorted(starts)] - starts, anchor - HASH_SYMBOLS
 
@@ -77,7 +82,7 @@ def contract_pieces(data: bytes, sizes: np.ndarray, anchors: np.ndarray, anchor:
     firsts = np.cumsum(lengths) - lengths
     steps = np.arange(lengths.sum()) - firsts.repeat(lengths)
     sources = starts.repeat(lengths) + steps + skipped * (steps >= left.repeat(lengths))
-    symbols = np.frombuffer(data, np.uint8).take(sources, mode="clip") + np.uint16(1)
+    symbols = np.frombuffer(data, f"<u{width}").take(sources, mode="clip") + np.uint16(1)
     hash_bytes = anchors.view(np.uint8).reshape(-1, HASH_SYMBOLS)
     symbols[(firsts + left)[:, None] + np.arange(HASH_SYMBOLS)] = hash_bytes + np.uint16(257)
     symbols[firsts + lengths - 1] = SEPARATOR
